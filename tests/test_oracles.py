@@ -2,7 +2,7 @@
 
 import pytest
 
-from harvestline.plans import sensor, store
+from harvestline.plans import loggers, samples, sensor, store, workbooks
 from tests.compare import assert_same_rows, data_dir, duckdb_rows
 
 CASES = [
@@ -20,6 +20,19 @@ CASES = [
     (store.orphan_records, store.ORPHAN_RECORDS_SQL),
     (store.records_upsert, store.RECORDS_UPSERT_SQL),
     (store.records_csv_export, store.RECORDS_CSV_EXPORT_SQL),
+    (loggers.channel_map_resolved, loggers.CHANNEL_MAP_RESOLVED_SQL),
+    (samples.plot_ids_resolved, samples.PLOT_IDS_RESOLVED_SQL),
+    (samples.variable_aliases_resolved, samples.VARIABLE_ALIASES_RESOLVED_SQL),
+    (samples.dictionary_first_non_null, samples.DICTIONARY_FIRST_NON_NULL_SQL),
+    (samples.translate_ids, samples.TRANSLATE_IDS_SQL),
+    (samples.scale_units, samples.SCALE_UNITS_SQL),
+    (samples.parse_time_of_day, samples.PARSE_TIME_OF_DAY_SQL),
+    (samples.summarize_replicates, samples.SUMMARIZE_REPLICATES_SQL),
+    (samples.unmatched_sample_ids, samples.UNMATCHED_SAMPLE_IDS_SQL),
+    (workbooks.sheet_catalog, workbooks.SHEET_CATALOG_SQL),
+    (workbooks.build_glossary, workbooks.BUILD_GLOSSARY_SQL),
+    (workbooks.build_glossary_enriched, workbooks.BUILD_GLOSSARY_ENRICHED_SQL),
+    (workbooks.template_gap_report, workbooks.TEMPLATE_GAP_REPORT_SQL),
 ]
 
 
