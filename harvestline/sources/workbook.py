@@ -1,0 +1,169 @@
+"""Decode a corpus of spreadsheet workbooks (Office Open XML) into cells.
+
+Files are listed and read by Spark's ``binaryFile`` source and decoded on
+the executors with ``mapInArrow``, one file at a time, so the work spreads
+across files and no file passes through the driver. Decoding reads cell
+values only: shared and inline strings, numbers, booleans, cached formula
+results, and date or time serials (recognised by their number format).
+
+Output: ``workbook, sheet_idx, sheet, row, col, kind, value`` with 1-based
+positions and every value as text (dates ``yyyy-MM-dd``, times
+``HH:mm:ss``). An empty sheet gives one row with NULL position and value.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import io
+import posixpath
+import re
+import xml.etree.ElementTree as ET
+import zipfile
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+CELL_SCHEMA = "workbook string, sheet_idx int, sheet string, row int, col int, kind string, value string"
+
+_NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "p": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+# Built-in number formats that show a date, or only a time of day.
+DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
+TIME_FORMAT_IDS = {18, 19, 20, 21, 45, 46, 47}
+# Day zero of spreadsheet date serials (1900 system).
+SERIAL_EPOCH = _dt.datetime(1899, 12, 30)
+_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+
+
+def column_number(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _format_kinds(z: zipfile.ZipFile) -> list[str]:
+    """Kind implied by each cell style: 'date', 'time' or 'number'."""
+    if "xl/styles.xml" not in z.namelist():
+        return []
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {}
+    for nf in root.iterfind("m:numFmts/m:numFmt", _NS):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", nf.get("formatCode", "")).lower()
+        custom[int(nf.get("numFmtId"))] = code
+    kinds = []
+    for xf in root.iterfind("m:cellXfs/m:xf", _NS):
+        fid = int(xf.get("numFmtId", "0"))
+        code = custom.get(fid, "")
+        if fid in DATE_FORMAT_IDS or ("y" in code or "d" in code):
+            kinds.append("date")
+        elif fid in TIME_FORMAT_IDS or ("h" in code or "s" in code):
+            kinds.append("time")
+        else:
+            kinds.append("number")
+    return kinds
+
+
+def _serial_text(kind: str, v: str) -> str:
+    serial = float(v)
+    moment = SERIAL_EPOCH + _dt.timedelta(days=serial)
+    if kind == "date":
+        return moment.strftime("%Y-%m-%d")
+    seconds = round((serial % 1) * 86400)
+    return f"{seconds // 3600 % 24:02d}:{seconds // 60 % 60:02d}:{seconds % 60:02d}"
+
+
+def decode_workbook(name: str, data: bytes) -> Iterator[tuple]:
+    """Cells of one workbook file."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels.iterfind("p:Relationship", _NS)}
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in sst.iterfind("m:si", _NS)]
+        styles = _format_kinds(z)
+        for idx, sh in enumerate(wb.iterfind("m:sheets/m:sheet", _NS), 1):
+            target = targets[sh.get(f"{{{_NS['r']}}}id")]
+            path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+            sheet = ET.fromstring(z.read(path))
+            emitted = False
+            for c in sheet.iterfind("m:sheetData/m:row/m:c", _NS):
+                m = _REF.match(c.get("r", ""))
+                if not m:
+                    continue
+                col, row = column_number(m.group(1)), int(m.group(2))
+                t = c.get("t", "n")
+                v = c.find("m:v", _NS)
+                vtext = v.text if v is not None else None
+                if t == "s":
+                    kind, value = "text", shared[int(vtext)] if vtext is not None else None
+                elif t == "inlineStr":
+                    node = c.find("m:is", _NS)
+                    kind, value = "text", _text(node) if node is not None else None
+                elif t in ("str", "e"):
+                    kind, value = "text", vtext
+                elif t == "b":
+                    kind, value = "boolean", vtext
+                else:
+                    style = int(c.get("s", "0"))
+                    kind = styles[style] if style < len(styles) else "number"
+                    if vtext is None:
+                        value = None
+                    elif kind in ("date", "time"):
+                        value = _serial_text(kind, vtext)
+                    else:
+                        value = vtext
+                emitted = True
+                yield (name, idx, sh.get("name"), row, col, kind, value)
+            if not emitted:
+                yield (name, idx, sh.get("name"), None, None, None, None)
+
+
+_ARROW_SCHEMA = pa.schema(
+    [
+        ("workbook", pa.string()),
+        ("sheet_idx", pa.int32()),
+        ("sheet", pa.string()),
+        ("row", pa.int32()),
+        ("col", pa.int32()),
+        ("kind", pa.string()),
+        ("value", pa.string()),
+    ]
+)
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = batch.column("workbook").to_pylist()
+        contents = batch.column("content").to_pylist()
+        for name, data in zip(names, contents):
+            rows = list(decode_workbook(name, data))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], type=f.type) for i, f in enumerate(_ARROW_SCHEMA)],
+                schema=_ARROW_SCHEMA,
+            )
+
+
+def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Cells of every workbook file under ``path``; ``workbook`` is the file name."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", True)
+        .load(path)
+    )
+    named = files.select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("workbook"), "content"
+    )
+    return named.mapInArrow(_decode_batches, CELL_SCHEMA)
