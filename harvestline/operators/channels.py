@@ -211,9 +211,9 @@ def convert_one_logger(
     if unmapped:
         raise ValueError(f"logger {datalogger}: unmapped channels {', '.join(unmapped)}")
     mapping = F.create_map(*[x for c in lg.CHANNELS for x in (F.lit(c), F.lit(resolved[c]).cast("long"))])
-    parsed = lg.with_headers(lines, headers)
+    parsed = lg.strict_lines(lg.with_headers(lines, headers))
     wide = parsed.select(
-        lg.strict_time().alias("time"),
+        lg.parse_time(lg.field(lg.TIME_COLUMN)).alias("time"),
         *[lg.parse_reading(lg.field(c)).alias(c) for c in lg.CHANNELS],
     ).where(within_times("time", start, end))
     long_rows = wide.unpivot(["time"], list(lg.CHANNELS), "channel_name", "value")
