@@ -218,3 +218,24 @@ def convert_one_logger(
     ).where(within_times("time", start, end))
     long_rows = wide.unpivot(["time"], list(lg.CHANNELS), "channel_name", "value")
     return long_rows.select("time", F.element_at(mapping, F.col("channel_name")).alias("dataset_id"), "value")
+
+
+def channel_map_repointed(channel_map: DataFrame) -> DataFrame:
+    """Channels whose map rows name more than one dataset.
+
+    ``datasets`` lists the distinct non-null dataset ids in ascending order,
+    ``dataset_id`` is the one a conversion uses (the highest row wins, even
+    when it is NULL) and ``n_rows`` counts the channel's map rows.
+    """
+    keyed = channel_map.where(F.col("datalogger").isNotNull() & F.col("channel_name").isNotNull())
+    return (
+        keyed.groupBy("datalogger", "channel_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.array_sort(F.collect_set("dataset_id")).alias("datasets"),
+            F.max_by(F.col("dataset_id"), F.col("row_no")).alias("dataset_id"),
+            F.count_distinct(F.coalesce(F.col("dataset_id").cast("string"), F.lit("null"))).alias("n_targets"),
+        )
+        .where(F.col("n_targets") > 1)
+        .select("datalogger", "channel_name", "n_rows", "datasets", "dataset_id")
+    )
