@@ -60,36 +60,50 @@ def _pairs(files: Column) -> Column:
 def file_overlap(lines: DataFrame) -> DataFrame:
     """Pairs of files of one logger that hold the same reading times.
 
-    Readings are first grouped by the exact set of files holding them, so
-    pairs are formed once per distinct file set rather than once per
-    timestamp; ``n_identical`` does the same over identical line text.
+    One grouping per ``(logger, time)`` collects the files holding that
+    reading and which of them hold identical line text. Readings are then
+    counted per distinct set of files, and pairs are formed once per set,
+    not once per timestamp; a timestamp counts at most once per pair.
     """
     parsed = lines_with_time(lines).where(F.col("time").isNotNull())
-    per_file = parsed.select("datalogger", "source_file", "time", "line").distinct()
-
-    def shared(keys: list[str], out: str) -> DataFrame:
-        sets = (
-            per_file.select("datalogger", "source_file", *keys)
-            .distinct()
-            .groupBy("datalogger", *keys)
-            .agg(F.array_sort(F.collect_list("source_file")).alias("files"))
-            .where(F.size("files") > 1)
+    per_time = parsed.groupBy("datalogger", "time").agg(
+        F.array_sort(F.collect_set("source_file")).alias("files"),
+        F.collect_set(F.struct("line", "source_file")).alias("entries"),
+    ).where(F.size("files") > 1)
+    identical = F.array_distinct(
+        F.flatten(
+            F.transform(
+                F.array_distinct(F.transform("entries", lambda e: e["line"])),
+                lambda text: _pairs(
+                    F.array_sort(
+                        F.transform(
+                            F.filter("entries", lambda e: e["line"] == text),
+                            lambda e: e["source_file"],
+                        )
+                    )
+                ),
+            )
         )
-        per_set = sets.groupBy("datalogger", "files").agg(F.count(F.lit(1)).alias("n"))
-        return (
-            per_set.select("datalogger", "n", F.explode(_pairs(F.col("files"))).alias("p"))
-            .groupBy("datalogger", F.col("p.a").alias("file_a"), F.col("p.b").alias("file_b"))
-            .agg(F.sum("n").alias(out))
+    )
+    # Both kinds of pair sets come from the same row, so one scan feeds both.
+    kinds = F.array(
+        F.struct(F.lit(True).alias("all"), _pairs(F.col("files")).alias("pairs")),
+        F.struct(F.lit(False).alias("all"), F.array_sort(identical).alias("pairs")),
+    )
+    sets = (
+        per_time.select("datalogger", F.explode(kinds).alias("s"))
+        .where(F.size("s.pairs") > 0)
+        .groupBy("datalogger", F.col("s.all").alias("all"), F.col("s.pairs").alias("pairs"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        sets.select("datalogger", "all", "n", F.explode("pairs").alias("p"))
+        .groupBy("datalogger", F.col("p.a").alias("file_a"), F.col("p.b").alias("file_b"))
+        .agg(
+            F.sum(F.when(F.col("all"), F.col("n"))).alias("n_shared"),
+            F.coalesce(F.sum(F.when(~F.col("all"), F.col("n"))), F.lit(0).cast("long")).alias("n_identical"),
         )
-
-    n_shared = shared(["time"], "n_shared")
-    n_identical = shared(["time", "line"], "n_identical")
-    return n_shared.join(n_identical, ["datalogger", "file_a", "file_b"], "left").select(
-        "datalogger",
-        "file_a",
-        "file_b",
-        "n_shared",
-        F.coalesce("n_identical", F.lit(0).cast("long")).alias("n_identical"),
+        .where(F.col("n_shared").isNotNull())
     )
 
 

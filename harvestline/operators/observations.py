@@ -9,7 +9,7 @@ reduces inside each task before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ from harvestline.functions.timeofday import day_of, time_of_day_us, within_days
 
 DAILY_KEYS = ("site_id", "level", "date")
 READING_ORDER = ("time", "dataset_id", "loaded_at")
+# Up to this many selected series, their ids are also pushed into the
+# records scan, so a store clustered by series skips unrelated row groups.
+MAX_PUSHED_IDS = 10_000
 
 
 def observations(
@@ -56,7 +59,15 @@ def observations(
     rec = records.select("dataset_id", "time", "value", "loaded_at")
     if first_day is not None and last_day is not None:
         rec = rec.where(within_days("time", first_day, last_day))
-    joined = rec.join(sized_broadcast(ds), "dataset_id", "inner")
+    selective = valuetype_id is not None or site_id is not None or project_id is not None
+    lookup = None
+    if selective:
+        ids = [r[0] for r in ds.select("dataset_id").limit(MAX_PUSHED_IDS + 1).collect()]
+        if len(ids) <= MAX_PUSHED_IDS:
+            # The selection is small: push its ids into the scan and broadcast it.
+            rec = rec.where(F.col("dataset_id").isin(ids))
+            lookup = F.broadcast(ds)
+    joined = rec.join(lookup if lookup is not None else sized_broadcast(ds), "dataset_id", "inner")
     return joined.select(
         "dataset_id",
         "valuetype_id",
@@ -105,54 +116,95 @@ def usable_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def rule_aggregations(rules: DataFrame) -> list[str]:
-    """Distinct aggregate names the rules use (schema-sized, read on the driver)."""
-    rows = rules.where(F.col("aggregation").isNotNull()).select("aggregation").distinct().collect()
-    names = sorted(r["aggregation"] for r in rows)
-    for n in names:
-        check_aggregation(n)
-    return names
+RULE_SCHEMA = "valuetype_id bigint, rule_idx int, variable string, divisor double, aggregation string"
 
 
-def convert_by_rules(obs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every rule's copy of its value type's readings, divided by its factor.
+def collect_rules(rules: DataFrame) -> list[tuple]:
+    """Usable rules as rows on the driver.
 
-    Each rule starts from the raw readings; a NULL divisor means 1.
+    Rules come from value-type comments, a fixed-size dimension, so they are
+    schema-sized; every aggregate name is checked before any job runs.
     """
-    r = usable_rules(rules)
-    joined = obs.join(sized_broadcast(r), "valuetype_id", "inner")
+    rows = [tuple(r) for r in usable_rules(rules).collect()]
+    for r in rows:
+        if r[4] is not None:
+            check_aggregation(r[4])
+        if r[3] is not None and r[3] == 0:
+            raise ValueError(f"rule {r[:2]} divides by 0")
+    return rows
+
+
+def _rule_frame(spark, rows: list[tuple]) -> DataFrame:
+    return F.broadcast(spark.createDataFrame(rows, RULE_SCHEMA))
+
+
+def _convert(obs: DataFrame, rule_rows: list[tuple]) -> DataFrame:
+    """Readings of the rules' value types, once per rule, divided by its factor."""
+    vts = sorted({r[0] for r in rule_rows})
+    sel = obs.where(F.col("valuetype_id").isin(vts))
+    joined = sel.join(_rule_frame(obs.sparkSession, rule_rows), "valuetype_id", "inner")
     return joined.withColumn(
         "value", F.col("value") / F.coalesce(F.col("divisor"), F.lit(1.0))
     )
 
 
+def convert_by_rules(obs: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every rule's copy of its value type's readings, divided by its factor.
+
+    Each rule starts from the raw readings; a NULL divisor means 1.
+    """
+    rows = collect_rules(rules)
+    if not rows:
+        return obs.limit(0).join(
+            obs.sparkSession.createDataFrame([], RULE_SCHEMA), "valuetype_id"
+        )
+    return _convert(obs, rows)
+
+
 def apply_rules_daily(
     obs: DataFrame,
     rules: DataFrame,
     keys: Sequence[str] = DAILY_KEYS,
-    aggregations: Iterable[str] | None = None,
 ) -> DataFrame:
     """All rules in one pass.
 
     Rules with an aggregate give one row per ``keys`` group and rule; the
     aggregate is picked per group from the rule, and only the aggregates the
     rules name are evaluated. Rules without one give a row per reading.
+    Each branch reads only the value types its rules need, and a branch
+    without rules is not planned at all.
     Output: ``valuetype_id, rule_idx, variable, *keys, time_of_day_us, value``.
     """
-    names = list(aggregations) if aggregations is not None else rule_aggregations(usable_rules(rules))
-    converted = convert_by_rules(obs, rules)
-    order = [F.col(c) for c in READING_ORDER]
+    rows = collect_rules(rules)
     rule_cols = ["valuetype_id", "rule_idx", "variable"]
-    daily = (
-        converted.where(F.col("aggregation").isNotNull())
-        .groupBy(*rule_cols, "aggregation", *keys)
-        .agg(
-            _mean_time_of_day(),
-            aggregate_by_name(F.col("aggregation"), names, F.col("value"), order).alias("value"),
+    out_cols = [*rule_cols, *keys, "time_of_day_us", "value"]
+    aggregated = [r for r in rows if r[4] is not None]
+    raw_rules = [r for r in rows if r[4] is None]
+    parts = []
+    if aggregated:
+        names = sorted({r[4] for r in aggregated})
+        order = [F.col(c) for c in READING_ORDER]
+        parts.append(
+            _convert(obs, aggregated)
+            .groupBy(*rule_cols, "aggregation", *keys)
+            .agg(
+                _mean_time_of_day(),
+                aggregate_by_name(F.col("aggregation"), names, F.col("value"), order).alias("value"),
+            )
+            .select(*out_cols)
         )
-        .select(*rule_cols, *keys, "time_of_day_us", "value")
-    )
-    raw = converted.where(F.col("aggregation").isNull()).select(
-        *rule_cols, *keys, "time_of_day_us", "value"
-    )
-    return daily.unionByName(raw)
+    if raw_rules:
+        parts.append(_convert(obs, raw_rules).select(*out_cols))
+    if not parts:
+        return obs.limit(0).select(
+            F.lit(None).cast("bigint").alias("valuetype_id"),
+            F.lit(None).cast("int").alias("rule_idx"),
+            F.lit(None).cast("string").alias("variable"),
+            *keys,
+            "time_of_day_us",
+            "value",
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -9,7 +9,7 @@ built from a pre-reduced ``(dataset_id, date, time)`` table instead of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestline.config import sized_broadcast
@@ -81,24 +81,31 @@ def dataset_coverage(records: DataFrame, datasets: DataFrame) -> DataFrame:
 
 
 def missing_days(records: DataFrame) -> DataFrame:
-    """Days without any reading between a series' first and last day."""
+    """Days without any reading between a series' first and last day.
+
+    The store is reduced to its distinct ``(dataset_id, date)`` pairs; the
+    days strictly between two consecutive days of a series are the gaps. One
+    scan, no join, and a series' window holds at most one row per day.
+    """
     days = records.select("dataset_id", day_of("time").alias("date")).distinct()
-    span = days.groupBy("dataset_id").agg(
-        F.min("date").alias("d0"), F.max("date").alias("d1")
-    )
-    calendar = span.select(
+    w = Window.partitionBy("dataset_id").orderBy("date")
+    prev = F.lag("date").over(w)
+    gaps = days.select("dataset_id", F.date_add(prev, 1).alias("d0"), F.date_sub("date", 1).alias("d1"))
+    return gaps.where(F.col("d0") <= F.col("d1")).select(
         "dataset_id", F.explode(F.sequence("d0", "d1")).alias("date")
     )
-    return calendar.join(days, ["dataset_id", "date"], "left_anti")
 
 
 def duplicate_record_conflicts(records: DataFrame) -> DataFrame:
     """Series times held more than once, repeats told from conflicts.
 
     NULL and NaN are one value, 'missing'; other values compare exactly.
+    Rows are hash-partitioned once on ``(dataset_id, time)``, which serves
+    both the per-value and the per-time grouping, so only one shuffle runs.
     """
     v = nan_to_null("value")
-    per_value = records.groupBy("dataset_id", "time", v.alias("v")).agg(
+    keyed = records.repartition("dataset_id", "time")
+    per_value = keyed.groupBy("dataset_id", "time", v.alias("v")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("loaded_at").alias("l0"),
         F.max("loaded_at").alias("l1"),
