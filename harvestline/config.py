@@ -49,6 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small, reused intermediate once and cut its lineage.
+
+    The rows go to the shared checkpoint folder (reliable, survives lost
+    executors), so later uses read them instead of recomputing the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A location no earlier run used, below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/work/{name}/{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestline.config import sized_broadcast
+from harvestline.config import materialize, sized_broadcast
 from harvestline.operators.lookups import last_wins
 from harvestline.sources import logger as lg
 
@@ -150,8 +150,8 @@ def convert_files(lines: DataFrame, channel_map: DataFrame) -> tuple[DataFrame,
     first reason among bad timestamp, field count, missing column and
     unmapped channel.
     """
-    headers = lg.file_headers(lines)
-    mapped = channel_map_resolved(channel_map).where(F.col("dataset_id").isNotNull())
+    headers = lg.file_headers_once(lines)
+    mapped = materialize(channel_map_resolved(channel_map).where(F.col("dataset_id").isNotNull()))
     parsed = lg.with_headers(lines, headers)
     line_checks = parsed.groupBy("source_file").agg(
         F.max(~lg.field_count_ok()).alias("bad_count"),
@@ -178,6 +178,8 @@ def convert_files(lines: DataFrame, channel_map: DataFrame) -> tuple[DataFrame,
             .alias("reason"),
         )
     )
+    # One small verdict per file, computed once for both outputs.
+    checks = materialize(checks)
     quarantine = checks.where(F.col("reason").isNotNull())
     accepted = checks.where(F.col("reason").isNull()).select("source_file")
     good = parsed.join(sized_broadcast(accepted), "source_file", "left_semi")
@@ -206,7 +208,7 @@ def convert_one_logger(
     """
     from harvestline.functions.timeofday import within_times
 
-    headers = lg.file_headers(lines).where(F.col("datalogger") == F.lit(datalogger))
+    headers = materialize(lg.file_headers(lines).where(F.col("datalogger") == F.lit(datalogger)))
     needed = F.array(*[F.lit(c) for c in (lg.TIME_COLUMN, *lg.CHANNELS)])
     lacking = headers.where(
         F.exists(needed, lambda n: ~F.array_contains(F.coalesce(F.col("header"), F.array().cast("array<string>")), n))

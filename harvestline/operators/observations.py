@@ -38,6 +38,7 @@ def observations(
     valuetype_id: int | None = None,
     site_id: int | None = None,
     project_id: int | None = None,
+    dataset_ids: list[int] | None = None,
 ) -> DataFrame:
     """Readings of the selected series over whole days.
 
@@ -45,7 +46,8 @@ def observations(
     included); ``None`` for either leaves the range open. Series are picked
     by value type, site and project when given. Records of unknown series are
     left out, series without readings give nothing, every record row counts
-    and NaN readings become NULL.
+    and NaN readings become NULL. ``dataset_ids``, when known from an earlier
+    call (see :func:`selected_ids`), saves looking the selection up again.
     """
     ds = datasets
     if valuetype_id is not None:
@@ -61,9 +63,9 @@ def observations(
         rec = rec.where(within_days("time", first_day, last_day))
     selective = valuetype_id is not None or site_id is not None or project_id is not None
     lookup = None
-    if selective:
-        ids = [r[0] for r in ds.select("dataset_id").limit(MAX_PUSHED_IDS + 1).collect()]
-        if len(ids) <= MAX_PUSHED_IDS:
+    if selective or dataset_ids is not None:
+        ids = dataset_ids if dataset_ids is not None else selected_ids(ds)
+        if ids is not None and len(ids) <= MAX_PUSHED_IDS:
             # The selection is small: push its ids into the scan and broadcast it.
             rec = rec.where(F.col("dataset_id").isin(ids))
             lookup = F.broadcast(ds)
@@ -81,6 +83,12 @@ def observations(
     )
 
 
+def selected_ids(datasets: DataFrame) -> list[int] | None:
+    """Ids of the selected series, or ``None`` when there are too many to push."""
+    ids = [r[0] for r in datasets.select("dataset_id").limit(MAX_PUSHED_IDS + 1).collect()]
+    return ids if len(ids) <= MAX_PUSHED_IDS else None
+
+
 def _mean_time_of_day():
     # Integer floor of the mean, the same under any partitioning.
     return F.expr("sum(time_of_day_us) div count(1)").alias("time_of_day_us")
@@ -119,13 +127,14 @@ def usable_rules(rules: DataFrame) -> DataFrame:
 RULE_SCHEMA = "valuetype_id bigint, rule_idx int, variable string, divisor double, aggregation string"
 
 
-def collect_rules(rules: DataFrame) -> list[tuple]:
+def collect_rules(rules: DataFrame | list[tuple]) -> list[tuple]:
     """Usable rules as rows on the driver.
 
     Rules come from value-type comments, a fixed-size dimension, so they are
-    schema-sized; every aggregate name is checked before any job runs.
+    schema-sized; every aggregate name is checked before any job runs. An
+    already collected list is checked and returned.
     """
-    rows = [tuple(r) for r in usable_rules(rules).collect()]
+    rows = rules if isinstance(rules, list) else [tuple(r) for r in usable_rules(rules).collect()]
     for r in rows:
         if r[4] is not None:
             check_aggregation(r[4])

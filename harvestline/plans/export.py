@@ -214,14 +214,20 @@ def backfill(
     if not done:
         pub.publish(spark, _unique_start(spark, root, workbook, sheet), out, name)
         done = [1]
-    rules = rule_ops.extract_rules(tables.valuetypes(spark, root)).where(
-        (F.col("valuetype_id") == F.lit(valuetype_id)) & (F.col("rule_idx") == F.lit(rule_idx))
+    rules = obs_ops.collect_rules(
+        rule_ops.extract_rules(tables.valuetypes(spark, root)).where(
+            (F.col("valuetype_id") == F.lit(valuetype_id)) & (F.col("rule_idx") == F.lit(rule_idx))
+        )
     )
-    variable = rules.select("variable").first()["variable"]
+    if not rules:
+        raise ValueError(f"value type {valuetype_id} has no usable rule {rule_idx}")
+    variable = rules[0][2]
+    datasets = tables.datasets(spark, root)
+    ids = obs_ops.selected_ids(datasets.where(F.col("valuetype_id") == F.lit(valuetype_id)))
     for i in range(done[-1] - 1, len(windows)):
         w0, w1 = windows[i]
         obs = obs_ops.observations(
-            tables.records(spark, root), tables.datasets(spark, root), w0, w1, valuetype_id=valuetype_id
+            tables.records(spark, root), datasets, w0, w1, valuetype_id=valuetype_id, dataset_ids=ids
         )
         daily = obs_ops.apply_rules_daily(obs, rules).select(
             F.col("site_id").alias(SOIL_KEYS[0]),
