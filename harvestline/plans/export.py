@@ -128,6 +128,7 @@ def export_by_valuetype(
     last_day: str = "2024-05-31",
     workbook: str = "template_00_01.xlsx",
     mode: str = "fill",
+    time_in_key: bool = True,
 ) -> DataFrame:
     """One quantity of all sites of a project exported into template sheets."""
     rules = rule_ops.extract_rules(tables.valuetypes(spark, root)).where(
@@ -137,7 +138,7 @@ def export_by_valuetype(
         tables.records(spark, root), tables.datasets(spark, root), first_day, last_day,
         valuetype_id=valuetype_id, project_id=project_id,
     )
-    merged = export_rules(obs, rules, tables.workbook_cells(spark, root), workbook, mode)
+    merged = export_rules(obs, rules, tables.workbook_cells(spark, root), workbook, mode, time_in_key)
     return publish_export(spark, merged, new_work_dir(spark, "export"), workbook)
 
 
@@ -150,6 +151,7 @@ def export_by_site(
     last_day: str = "2024-07-08",
     workbook: str = "template_00_01.xlsx",
     mode: str = "fill",
+    time_in_key: bool = True,
 ) -> DataFrame:
     """All quantities of one site exported into template sheets.
 
@@ -161,7 +163,7 @@ def export_by_site(
         tables.records(spark, root), tables.datasets(spark, root), first_day, last_day,
         site_id=site_id, project_id=project_id,
     )
-    merged = export_rules(obs, rules, tables.workbook_cells(spark, root), workbook, mode)
+    merged = export_rules(obs, rules, tables.workbook_cells(spark, root), workbook, mode, time_in_key)
     return publish_export(spark, merged, new_work_dir(spark, "export"), workbook)
 
 

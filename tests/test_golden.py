@@ -307,3 +307,14 @@ def test_convert_files_quarantines_whole_file(spark):
     records, quarantine = ch.convert_files(lines, cmap)
     assert records.count() == 0
     assert rows(quarantine, "source_file", "reason") == [("f1", "missing_column")]
+
+
+def test_unit_conflicts(spark):
+    from harvestline.operators.glossary import unit_conflicts
+
+    g = spark.createDataFrame(
+        [("w1", 1, 1, "rain", "mm"), ("w1", 2, 1, "rain", "cm"), ("w2", 1, 3, "rain", "mm"),
+         ("w1", 1, 2, "temp", "degC"), ("w2", 1, 2, "temp", "degC"), ("w1", 1, 4, "wind", None)],
+        "workbook string, sheet_idx int, col int, variable_name string, unit_or_type string",
+    )
+    assert rows(unit_conflicts(g)) == [("rain", ["cm", "mm"], 3)]
