@@ -8,6 +8,8 @@ validation are rejected whole with a reason instead of stopping the run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +23,16 @@ def channel_map_resolved(channel_map: DataFrame) -> DataFrame:
     return last_wins(channel_map, ["datalogger", "channel_name"], ["dataset_id"])
 
 
-def unpivot_channels(scan: DataFrame) -> DataFrame:
+def unpivot_channels(scan: DataFrame, channels: Sequence[str] = lg.CHANNELS) -> DataFrame:
     """Wide scan rows to one row per line and channel, NULL readings kept."""
     wide = scan.select(
         "source_file",
         "line_no",
         "time",
-        *[F.col(f"ch{i}").alias(c) for i, c in enumerate(lg.CHANNELS, 1)],
+        *[F.col(f"ch{i}").alias(c) for i, c in enumerate(channels, 1)],
     )
     return wide.unpivot(
-        ["source_file", "line_no", "time"], list(lg.CHANNELS), "channel_name", "value"
+        ["source_file", "line_no", "time"], list(channels), "channel_name", "value"
     )
 
 
@@ -114,9 +116,9 @@ def lines_with_time(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_channels(headers: DataFrame) -> DataFrame:
+def header_channels(headers: DataFrame, channels: Sequence[str] = lg.CHANNELS) -> DataFrame:
     """``(datalogger, source_file, channel_name)`` for the channels a header names."""
-    wanted = F.array(*[F.lit(c) for c in lg.CHANNELS])
+    wanted = F.array(*[F.lit(c) for c in channels])
     return headers.select(
         "datalogger",
         "source_file",
@@ -124,10 +126,12 @@ def header_channels(headers: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_channels(lines: DataFrame, channel_map: DataFrame) -> DataFrame:
+def unmapped_channels(
+    lines: DataFrame, channel_map: DataFrame, channels: Sequence[str] = lg.CHANNELS
+) -> DataFrame:
     """Header channels with no dataset in their logger's channel map."""
     mapped = channel_map_resolved(channel_map).where(F.col("dataset_id").isNotNull())
-    chans = header_channels(lg.file_headers(lines))
+    chans = header_channels(lg.file_headers(lines), channels)
     missing = chans.join(
         sized_broadcast(mapped.select("datalogger", "channel_name")),
         ["datalogger", "channel_name"],
@@ -141,7 +145,9 @@ def unmapped_channels(lines: DataFrame, channel_map: DataFrame) -> DataFrame:
 REJECT_REASONS = ("bad_timestamp", "field_count", "missing_column", "unmapped_channel")
 
 
-def convert_files(lines: DataFrame, channel_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+def convert_files(
+    lines: DataFrame, channel_map: DataFrame, channels: Sequence[str] = lg.CHANNELS
+) -> tuple[DataFrame, DataFrame]:
     """Convert logger files to records, rejecting invalid files whole.
 
     Returns ``(records, quarantine)``: records ``(time, dataset_id, value)``
@@ -157,10 +163,10 @@ def convert_files(lines: DataFrame, channel_map: DataFrame) -> tuple[DataFrame,
         F.max(~lg.field_count_ok()).alias("bad_count"),
         F.max(lg.field_count_ok() & ~lg.time_ok()).alias("bad_time"),
     )
-    needed = F.array(*[F.lit(c) for c in (lg.TIME_COLUMN, *lg.CHANNELS)])
+    needed = F.array(*[F.lit(c) for c in (lg.TIME_COLUMN, *channels)])
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     per_file_map = (
-        headers.select("source_file", "datalogger", F.explode(F.array(*[F.lit(c) for c in lg.CHANNELS])).alias("channel_name"))
+        headers.select("source_file", "datalogger", F.explode(F.array(*[F.lit(c) for c in channels])).alias("channel_name"))
         .join(sized_broadcast(mapped), ["datalogger", "channel_name"], "left")
         .groupBy("source_file")
         .agg(F.max(F.col("dataset_id").isNull()).alias("unmapped"))
@@ -186,9 +192,9 @@ def convert_files(lines: DataFrame, channel_map: DataFrame) -> tuple[DataFrame,
     wide = good.select(
         "datalogger",
         lg.parse_time(lg.field(lg.TIME_COLUMN)).alias("time"),
-        *[lg.parse_reading(lg.field(c)).alias(c) for c in lg.CHANNELS],
+        *[lg.parse_reading(lg.field(c)).alias(c) for c in channels],
     )
-    long_rows = wide.unpivot(["datalogger", "time"], list(lg.CHANNELS), "channel_name", "value")
+    long_rows = wide.unpivot(["datalogger", "time"], list(channels), "channel_name", "value")
     records = (
         long_rows.join(sized_broadcast(mapped), ["datalogger", "channel_name"], "inner")
         .select("time", "dataset_id", "value")
@@ -198,7 +204,12 @@ def convert_files(lines: DataFrame, channel_map: DataFrame) -> tuple[DataFrame,
 
 
 def convert_one_logger(
-    lines: DataFrame, channel_map: DataFrame, datalogger: str, start, end
+    lines: DataFrame,
+    channel_map: DataFrame,
+    datalogger: str,
+    start,
+    end,
+    channels: Sequence[str] = lg.CHANNELS,
 ) -> DataFrame:
     """Records of one logger's files within ``start <= time <= end``.
 
@@ -209,7 +220,7 @@ def convert_one_logger(
     from harvestline.functions.timeofday import within_times
 
     headers = materialize(lg.file_headers(lines).where(F.col("datalogger") == F.lit(datalogger)))
-    needed = F.array(*[F.lit(c) for c in (lg.TIME_COLUMN, *lg.CHANNELS)])
+    needed = F.array(*[F.lit(c) for c in (lg.TIME_COLUMN, *channels)])
     lacking = headers.where(
         F.exists(needed, lambda n: ~F.array_contains(F.coalesce(F.col("header"), F.array().cast("array<string>")), n))
     ).select("source_file").limit(20).collect()
@@ -220,19 +231,19 @@ def convert_one_logger(
     resolved = {
         r["channel_name"]: r["dataset_id"]
         for r in channel_map_resolved(channel_map.where(F.col("datalogger") == F.lit(datalogger)))
-        .where(F.col("channel_name").isin(*lg.CHANNELS))
+        .where(F.col("channel_name").isin(*channels))
         .collect()
     }
-    unmapped = [c for c in lg.CHANNELS if resolved.get(c) is None]
+    unmapped = [c for c in channels if resolved.get(c) is None]
     if unmapped:
         raise ValueError(f"logger {datalogger}: unmapped channels {', '.join(unmapped)}")
-    mapping = F.create_map(*[x for c in lg.CHANNELS for x in (F.lit(c), F.lit(resolved[c]).cast("long"))])
+    mapping = F.create_map(*[x for c in channels for x in (F.lit(c), F.lit(resolved[c]).cast("long"))])
     parsed = lg.strict_lines(lg.with_headers(lines, headers))
     wide = parsed.select(
         lg.parse_time(lg.field(lg.TIME_COLUMN)).alias("time"),
-        *[lg.parse_reading(lg.field(c)).alias(c) for c in lg.CHANNELS],
+        *[lg.parse_reading(lg.field(c)).alias(c) for c in channels],
     ).where(within_times("time", start, end))
-    long_rows = wide.unpivot(["time"], list(lg.CHANNELS), "channel_name", "value")
+    long_rows = wide.unpivot(["time"], list(channels), "channel_name", "value")
     return long_rows.select("time", F.element_at(mapping, F.col("channel_name")).alias("dataset_id"), "value")
 
 

@@ -126,3 +126,18 @@ def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def project_common_columns(df: DataFrame, template_columns: Sequence[str]) -> DataFrame:
+    """Only the columns the template also has, in ``df``'s order (exact names)."""
+    keep = set(template_columns)
+    return df.select(*[F.col(_q(c)) for c in df.columns if c in keep])
+
+
+def order_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows in key order, missing keys last: the order a published sheet shows.
+
+    A global sort is a range-partitioned shuffle, so it is applied only when
+    publishing, never between steps.
+    """
+    return df.orderBy(*[F.asc_nulls_last(F.col(_q(k))) for k in keys])

@@ -17,7 +17,7 @@ from harvestline.config import new_work_dir
 from harvestline.functions.timeofday import format_hms
 from harvestline.operators import observations as obs_ops
 from harvestline.operators import rules as rule_ops
-from harvestline.operators.merge import MODES, merge_cells
+from harvestline.operators.merge import MODES, merge_cells, order_by_keys
 from harvestline.sources import publish as pub
 from harvestline.sources import tables
 from harvestline.sources.sheets import NAME_ROW, row_cells, sheet_table
@@ -102,7 +102,7 @@ def export_rules(
         existing = (
             sheet_table(wb_cells, sheet).where(F.col("workbook") == F.lit(workbook)).drop("workbook", "_row")
         )
-        out[sheet] = merge_cells(existing, wide, key_cols, mode)
+        out[sheet] = order_by_keys(merge_cells(existing, wide, key_cols, mode), key_cols)
     return out
 
 

@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 from harvestline.config import new_work_dir
 from harvestline.operators import lookups
 from harvestline.operators import samples as smp
-from harvestline.operators.merge import common_keys, conform_to_schema, merge_cells
+from harvestline.operators.merge import (
+    common_keys,
+    conform_to_schema,
+    merge_cells,
+    order_by_keys,
+    project_common_columns,
+)
 from harvestline.sources import publish as pub
 from harvestline.sources import tables
 from harvestline.sources.sheets import NAME_ROW, row_cells, sheet_table
@@ -203,10 +209,12 @@ def dropped_sample_columns(spark: SparkSession, root: str, sheet: str = "FINAL_G
     )
 
 
-def _publish_sheet(spark: SparkSession, df: DataFrame, workbook: str, sheet: str) -> DataFrame:
+def _publish_sheet(
+    spark: SparkSession, df: DataFrame, workbook: str, sheet: str, keys
+) -> DataFrame:
     out = new_work_dir(spark, "sheets")
     name = f"{workbook}__{sheet}"
-    pub.publish(spark, df, out, name)
+    pub.publish(spark, order_by_keys(df, keys), out, name)
     return pub.read_latest(spark, out, name)
 
 
@@ -233,7 +241,7 @@ def import_samples_summarized(
     summary = smp.summarize_replicates(rows, keys, measures, time_column=time_col)
     incoming = conform_to_schema(summary, schema)
     merged = merge_cells(existing, incoming, keys, mode)
-    return _publish_sheet(spark, merged, workbook, sheet)
+    return _publish_sheet(spark, merged, workbook, sheet, keys)
 
 
 IMPORT_SAMPLES_SUMMARIZED_SQL = """
@@ -318,7 +326,7 @@ def import_samples(
     factors = dict(factors or {"plant_ht": 0.01})
     existing, schema = template_sheet(spark, root, workbook, sheet)
     rows = smp.scale_units(_renamed_translated(spark, root, (sample_sheet,)), factors)
-    incoming = rows.select(*[c for c in rows.columns if c in set(schema.names) | {"RP"}])
+    incoming = project_common_columns(rows, [*schema.names, "RP"])
     keys = common_keys(existing, incoming, SAMPLE_KEY_ROLES)
     merged = merge_cells(existing, conform_to_schema(incoming, schema), keys, mode)
-    return _publish_sheet(spark, merged, workbook, sheet)
+    return _publish_sheet(spark, merged, workbook, sheet, keys)

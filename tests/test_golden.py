@@ -219,19 +219,21 @@ def _logger(spark, channels=("SEVolt_Avg(1)", "SEVolt_Avg(2)")):
     return lines
 
 
-def test_logger_two_channel_conversion(spark, monkeypatch):
-    monkeypatch.setattr(lg, "CHANNELS", ("SEVolt_Avg(1)", "SEVolt_Avg(2)"))
+TWO = ("SEVolt_Avg(1)", "SEVolt_Avg(2)")
+
+
+def test_logger_two_channel_conversion(spark):
     cmap = spark.createDataFrame(
         [("T2", "SEVolt_Avg(1)", 101, 1), ("T2", "SEVolt_Avg(2)", 102, 2)],
         "datalogger string, channel_name string, dataset_id long, row_no long",
     )
-    out = ch.convert_one_logger(_logger(spark), cmap, "T2", "2026-05-14 10:00:00", "2026-05-14 10:01:00")
+    out = ch.convert_one_logger(_logger(spark), cmap, "T2", "2026-05-14 10:00:00", "2026-05-14 10:01:00", TWO)
     assert rows(out) == [
         (T(2026, 5, 14, 10, 0), 101, 1.5), (T(2026, 5, 14, 10, 0), 102, None),
         (T(2026, 5, 14, 10, 1), 101, 2.5), (T(2026, 5, 14, 10, 1), 102, 2.6),
     ]
     with pytest.raises(ValueError, match=r"SEVolt_Avg\(2\)"):
-        ch.convert_one_logger(_logger(spark), cmap.where("dataset_id = 101"), "T2", "2026-05-14 10:00:00", "2026-05-14 10:01:00")
+        ch.convert_one_logger(_logger(spark), cmap.where("dataset_id = 101"), "T2", "2026-05-14 10:00:00", "2026-05-14 10:01:00", TWO)
 
 
 def test_logger_scan_fails_on_malformed_line(spark):
