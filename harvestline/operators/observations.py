@@ -22,6 +22,7 @@ from harvestline.functions.aggregates import (
 )
 from harvestline.functions.missing import nan_to_null
 from harvestline.functions.timeofday import day_of, time_of_day_us, within_days
+from harvestline.operators.quantiles import exact_median
 
 DAILY_KEYS = ("site_id", "level", "date")
 READING_ORDER = ("time", "dataset_id", "loaded_at")
@@ -91,7 +92,7 @@ def selected_ids(datasets: DataFrame) -> list[int] | None:
 
 def _mean_time_of_day():
     # Integer floor of the mean, the same under any partitioning.
-    return F.expr("sum(time_of_day_us) div count(1)").alias("time_of_day_us")
+    return F.expr("sum(time_of_day_us) div count(1)")
 
 
 def aggregate_daily(
@@ -111,9 +112,14 @@ def aggregate_daily(
     if divisor is not None and divisor == 0:
         raise ValueError("a divisor of 0 is not allowed")
     v = F.col("value") / F.lit(float(divisor if divisor is not None else 1.0))
+    if aggregation == "median":
+        converted = obs.withColumn("value", v)
+        return exact_median(converted, keys, extra={"time_of_day_us": _mean_time_of_day()}).select(
+            *keys, "time_of_day_us", F.col("median").alias("value")
+        )
     order = [F.col(c) for c in READING_ORDER]
     return obs.groupBy(*keys).agg(
-        _mean_time_of_day(),
+        _mean_time_of_day().alias("time_of_day_us"),
         aggregate(aggregation, v, order).alias("value"),
     )
 
@@ -187,9 +193,17 @@ def apply_rules_daily(
     rows = collect_rules(rules)
     rule_cols = ["valuetype_id", "rule_idx", "variable"]
     out_cols = [*rule_cols, *keys, "time_of_day_us", "value"]
-    aggregated = [r for r in rows if r[4] is not None]
+    aggregated = [r for r in rows if r[4] is not None and r[4] != "median"]
+    medians = [r for r in rows if r[4] == "median"]
     raw_rules = [r for r in rows if r[4] is None]
     parts = []
+    if medians:
+        # Exact medians in two map-side passes, safe for a hot series.
+        parts.append(
+            exact_median(
+                _convert(obs, medians), [*rule_cols, *keys], extra={"time_of_day_us": _mean_time_of_day()}
+            ).select(*rule_cols, *keys, "time_of_day_us", F.col("median").alias("value"))
+        )
     if aggregated:
         names = sorted({r[4] for r in aggregated})
         order = [F.col(c) for c in READING_ORDER]
@@ -197,7 +211,7 @@ def apply_rules_daily(
             _convert(obs, aggregated)
             .groupBy(*rule_cols, "aggregation", *keys)
             .agg(
-                _mean_time_of_day(),
+                _mean_time_of_day().alias("time_of_day_us"),
                 aggregate_by_name(F.col("aggregation"), names, F.col("value"), order).alias("value"),
             )
             .select(*out_cols)
