@@ -42,19 +42,14 @@ def daily_rollup(records: DataFrame) -> DataFrame:
 def dataset_coverage(records: DataFrame, datasets: DataFrame) -> DataFrame:
     """How much data the store holds for every catalogued series.
 
-    Three reductions: per reading time, per day, per series. Rows are
-    hash-partitioned once on ``(dataset_id, date)``, which serves both the
-    per-time and the per-day grouping, so the full-size data shuffles once
-    (a series-day is bounded by the sensor's cadence, so no task gets more
-    than one day of one series per key). Series without records get zero
-    counts.
+    Three reductions: per reading time, per day, per series. Only the first
+    shuffle carries full-size data, and it is keyed by time as well, so a
+    hot series spreads over all tasks; the later ones move map-side partial
+    aggregates. Series without records get zero counts.
     """
     v = nan_to_null("value")
-    keyed = records.select("dataset_id", day_of("time").alias("date"), "time", v.alias("v")).repartition(
-        "dataset_id", "date"
-    )
-    per_time = keyed.groupBy("dataset_id", "date", "time").agg(
-        F.count(F.lit(1)).alias("n"), F.count("v").alias("nv")
+    per_time = records.groupBy("dataset_id", day_of("time").alias("date"), "time").agg(
+        F.count(F.lit(1)).alias("n"), F.count(v).alias("nv")
     )
     per_day = per_time.groupBy("dataset_id", "date").agg(
         F.sum("n").alias("n"),
