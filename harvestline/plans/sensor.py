@@ -19,7 +19,7 @@ from harvestline.operators import rules as rule_ops
 from harvestline.operators import merge as merge_ops
 from harvestline.operators.merge import merge_cells
 from harvestline.sources import tables
-from harvestline.sources.sheets import row_cells, sheet_table
+from harvestline.sources.sheets import NAME_ROW, row_cells, sheet_table
 
 # Standard names the templates use for the roles of a daily sensor value.
 SOIL_ROLES = {
@@ -40,7 +40,7 @@ def _routed_variables(
     """Variables routed to ``sheet`` of ``workbook``, in the sheet's column order."""
     cells = tables.workbook_cells(spark, root).where(F.col("workbook") == F.lit(workbook))
     routes = rule_ops.route_variable(_rules(spark, root), cells).where(F.col("sheet") == F.lit(sheet))
-    cols = row_cells(cells.where(F.col("sheet") == F.lit(sheet)), 4).select(
+    cols = row_cells(cells.where(F.col("sheet") == F.lit(sheet)), NAME_ROW).select(
         F.col("value").alias("variable"), "col"
     )
     rows = (
