@@ -6,10 +6,11 @@ so a stopped job resumes at the first unprocessed file. Every sink write
 is idempotent per micro-batch: a batch replayed after a failure rewrites
 exactly what it wrote before.
 
-Tables are partitioned by the reading's calendar date, so a micro-batch
-only rewrites the days it touches; a late row rewrites its own day. Before
-a partition is overwritten the merged rows are checkpointed, which cuts the
-lineage to the files being replaced.
+Tables are partitioned by the reading's calendar date (the store also by a
+hash bucket of the key), so a micro-batch only rewrites the partitions it
+touches; a late row rewrites its own day's bucket. Before a partition is
+overwritten the merged rows are checkpointed, which cuts the lineage to the
+files being replaced.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ RECORDS_SCHEMA = StructType(
     ]
 )
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Buckets per day in the store; a key always falls in the same bucket.
+STORE_BUCKETS = 16
 
 
 def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -51,39 +54,49 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and len(fs.listStatus(p)) > 0
 
 
-def _replace_days(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    """Overwrite the date partitions present in ``rows``, keep all others."""
+def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, by=("date",)) -> None:
+    """Overwrite the partitions present in ``rows``, keep all others."""
     checkpoint_root(spark)
     cut = rows.checkpoint(eager=True)
     (
         cut.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        .partitionBy(*by)
         .parquet(table)
     )
 
 
+def _bucket(n: int = STORE_BUCKETS):
+    return F.pmod(F.xxhash64("dataset_id", "time"), F.lit(n)).cast("int")
+
+
 def _touched_days(df: DataFrame) -> list:
     """Calendar days a micro-batch touches (a handful per batch)."""
     return [r["date"] for r in df.select("date").distinct().collect()]
 
 
 def upsert_into_store(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Merge one batch into the store: per series and time the latest value wins."""
-    b = batch.withColumn("date", day_of("time"))
-    days = _touched_days(b)
-    if not days:
+    """Merge one batch into the store: per series and time the latest value wins.
+
+    Only the ``(date, bucket)`` partitions holding a key of the batch are
+    read and rewritten.
+    """
+    b = rec_ops.latest_per_key(batch).withColumn("date", day_of("time")).withColumn("bucket", _bucket())
+    touched = b.select("date", "bucket").distinct().collect()
+    if not touched:
         return
-    parts = [b.drop("date")]
+    merged = b.drop("date", "bucket")
     if _exists(spark, table):
-        parts.append(
-            spark.read.parquet(table).where(F.col("date").isin(days)).select(*RECORDS_SCHEMA.names)
+        pairs = spark.createDataFrame(touched, "date date, bucket int")
+        current = (
+            spark.read.parquet(table)
+            .where(F.col("date").isin(sorted({r[0] for r in touched})) & F.col("bucket").isin(sorted({r[1] for r in touched})))
+            .join(F.broadcast(pairs), ["date", "bucket"], "left_semi")
+            .select(*RECORDS_SCHEMA.names)
         )
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    out = rec_ops.latest_per_key(merged).withColumn("date", day_of("time"))
-    _replace_days(spark, out, table)
+        merged = merged.unionByName(current)
+    out = rec_ops.latest_per_key(merged).withColumn("date", day_of("time")).withColumn("bucket", _bucket())
+    _replace_partitions(spark, out, table, ("date", "bucket"))
 
 
 def start_upsert(
@@ -155,7 +168,7 @@ def replace_daily_rows(spark: SparkSession, updated: DataFrame, table: str) -> N
             .select(*DAILY_COLUMNS)
         )
         merged = rows.unionByName(kept)
-    _replace_days(spark, merged, table)
+    _replace_partitions(spark, merged, table)
 
 
 def start_daily(
