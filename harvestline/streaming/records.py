@@ -34,8 +34,11 @@ RECORDS_SCHEMA = StructType(
     ]
 )
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Buckets per day in the store; a key always falls in the same bucket.
+# Default buckets per day in the store; a key always falls in the same
+# bucket, so a table keeps the count it was created with.
 STORE_BUCKETS = 16
+# Aim for about this many bytes per (day, bucket) partition.
+TARGET_PARTITION_BYTES = 512 * 1024 * 1024
 
 
 def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -55,11 +58,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, by=("date",)) -> None:
-    """Overwrite the partitions present in ``rows``, keep all others."""
+    """Overwrite the partitions present in ``rows``, keep all others.
+
+    Rows are clustered by the partition columns first, so each partition is
+    written by one task as one file instead of one file per task.
+    """
     checkpoint_root(spark)
     cut = rows.checkpoint(eager=True)
     (
-        cut.write.mode("overwrite")
+        cut.repartition(*by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(table)
@@ -70,18 +77,33 @@ def _bucket(n: int = STORE_BUCKETS):
     return F.pmod(F.xxhash64("dataset_id", "time"), F.lit(n)).cast("int")
 
 
+def buckets_for(spark: SparkSession, source: str, days: int) -> int:
+    """Bucket count for a store fed from ``source`` spanning ``days`` days.
+
+    Sized from the source's bytes on storage so that one (day, bucket)
+    partition holds about ``TARGET_PARTITION_BYTES``.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(source)
+    size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+    per_day = size / max(days, 1)
+    return max(1, int(-(-per_day // TARGET_PARTITION_BYTES)))
+
+
 def _touched_days(df: DataFrame) -> list:
     """Calendar days a micro-batch touches (a handful per batch)."""
     return [r["date"] for r in df.select("date").distinct().collect()]
 
 
-def upsert_into_store(spark: SparkSession, batch: DataFrame, table: str) -> None:
+def upsert_into_store(
+    spark: SparkSession, batch: DataFrame, table: str, buckets: int = STORE_BUCKETS
+) -> None:
     """Merge one batch into the store: per series and time the latest value wins.
 
     Only the ``(date, bucket)`` partitions holding a key of the batch are
     read and rewritten.
     """
-    b = rec_ops.latest_per_key(batch).withColumn("date", day_of("time")).withColumn("bucket", _bucket())
+    b = rec_ops.latest_per_key(batch).withColumn("date", day_of("time")).withColumn("bucket", _bucket(buckets))
     touched = b.select("date", "bucket").distinct().collect()
     if not touched:
         return
@@ -95,17 +117,26 @@ def upsert_into_store(spark: SparkSession, batch: DataFrame, table: str) -> None
             .select(*RECORDS_SCHEMA.names)
         )
         merged = merged.unionByName(current)
-    out = rec_ops.latest_per_key(merged).withColumn("date", day_of("time")).withColumn("bucket", _bucket())
+    out = rec_ops.latest_per_key(merged).withColumn("date", day_of("time")).withColumn("bucket", _bucket(buckets))
     _replace_partitions(spark, out, table, ("date", "bucket"))
 
 
 def start_upsert(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    buckets: int = STORE_BUCKETS,
 ) -> StreamingQuery:
-    """Upsert every arriving file into ``table``; processes what has landed, then stops."""
+    """Upsert every arriving file into ``table``; processes what has landed, then stops.
+
+    ``buckets`` must stay the same for the life of a table (see
+    :func:`buckets_for`).
+    """
     stream = read_arrivals(spark, landing, files_per_batch)
     return (
-        stream.writeStream.foreachBatch(lambda df, _id: upsert_into_store(spark, df, table))
+        stream.writeStream.foreachBatch(lambda df, _id: upsert_into_store(spark, df, table, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
