@@ -10,11 +10,14 @@ output and a restart from the checkpoint neither loses nor repeats a file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from harvestline.operators.channels import convert_files
+from harvestline.sources.logger import CHANNELS
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -30,9 +33,14 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 
 def convert_batch(
-    spark: SparkSession, files: DataFrame, batch_id: int, channel_map: DataFrame, out: str
+    spark: SparkSession,
+    files: DataFrame,
+    batch_id: int,
+    channel_map: DataFrame,
+    out: str,
+    channels: Sequence[str] = CHANNELS,
 ) -> None:
-    records, quarantine = convert_files(file_lines(files), channel_map)
+    records, quarantine = convert_files(file_lines(files), channel_map, channels)
     out = out.rstrip("/")
     records.write.mode("overwrite").parquet(f"{out}/records/batch={batch_id}")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
@@ -45,6 +53,7 @@ def start_ingest(
     out: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    channels: Sequence[str] = CHANNELS,
 ) -> StreamingQuery:
     """Convert every file that has landed, then stop; resumable from ``checkpoint``."""
     files = (
@@ -55,7 +64,9 @@ def start_ingest(
         .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("content"))
     )
     return (
-        files.writeStream.foreachBatch(lambda df, i: convert_batch(spark, df, i, channel_map, out))
+        files.writeStream.foreachBatch(
+            lambda df, i: convert_batch(spark, df, i, channel_map, out, channels)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -74,3 +74,46 @@ def test_stream_survives_restart(spark, tmp_path, kind):
         return sorted(str(tuple(r)) for r in df.collect())
 
     assert norm(got) == norm(want.select(*got.columns) if kind != "dedup" else want)
+
+
+# Logger files are made up for the test: two overlapping downloads of one
+# logger, one file with a truncated line, and one logger without a map.
+LOGGER_FILES = {
+    "a1.dat": ['"ENV","L1"', '"TIMESTAMP","RECORD","SEVolt_Avg(1)","SEVolt_Avg(2)"', '"TS","RN","mV","mV"',
+               '"","","Avg","Avg"', '"2024-05-01 10:00:00",1,1.5,"NAN"', '"2024-05-01 10:01:00",2,2.5,2.6'],
+    "a2.dat": ['"ENV","L1"', '"TIMESTAMP","RECORD","SEVolt_Avg(2)","SEVolt_Avg(1)"', '"TS","RN","mV","mV"',
+               '"","","Avg","Avg"', '"2024-05-01 10:01:00",2,2.6,2.5', '"2024-05-01 10:02:00",3,NAN,3.5'],
+    "a3.dat": ['"ENV","L1"', '"TIMESTAMP","RECORD","SEVolt_Avg(1)","SEVolt_Avg(2)"', '"TS","RN","mV","mV"',
+               '"","","Avg","Avg"', '"2024-05-01 11:00:00",9,9.5,9.6', '"2024-05-01 11:0'],
+    "b1.dat": ['"ENV","L2"', '"TIMESTAMP","RECORD","SEVolt_Avg(1)","SEVolt_Avg(2)"', '"TS","RN","mV","mV"',
+               '"","","Avg","Avg"', '"2024-05-01 10:00:00",1,7.0,8.0'],
+}
+
+
+def test_logger_stream_survives_restart(spark, tmp_path):
+    from harvestline.operators import channels as ch
+    from harvestline.streaming import loggers as stream_loggers
+
+    two = ("SEVolt_Avg(1)", "SEVolt_Avg(2)")
+    cmap = spark.createDataFrame(
+        [("L1", "SEVolt_Avg(1)", 101, 1), ("L1", "SEVolt_Avg(2)", 102, 2), ("L2", "SEVolt_Avg(1)", 201, 3)],
+        "datalogger string, channel_name string, dataset_id long, row_no long",
+    )
+    landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    os.makedirs(landing)
+    for i, (name, lines) in enumerate(sorted(LOGGER_FILES.items())):
+        with open(os.path.join(landing, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+        os.utime(os.path.join(landing, name), (1_000_000 + i, 1_000_000 + i))
+        if i in (1, 3):
+            q = stream_loggers.start_ingest(spark, landing, cmap, out, cp, channels=two)
+            q.awaitTermination()
+            assert q.exception() is None
+    got = sorted(str(tuple(r)) for r in stream_loggers.read_records(spark, out).collect())
+    rows = [(name, n + 1, line) for name, lines in LOGGER_FILES.items() for n, line in enumerate(lines)]
+    lines_df = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    want, _ = ch.convert_files(lines_df, cmap, two)
+    assert got == sorted(str(tuple(r)) for r in want.collect())
+    assert len(got) == 6
+    reasons = sorted(r["reason"] for r in stream_loggers.read_quarantine(spark, out).collect())
+    assert reasons == ["field_count", "unmapped_channel"]
