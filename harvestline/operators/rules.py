@@ -64,20 +64,22 @@ def skipped_rules(
     obs_valuetypes: DataFrame,
     cells: DataFrame,
     workbook: str,
-    date_column: str,
+    date_column: str | Sequence[str],
     name_row: int = NAME_ROW,
 ) -> DataFrame:
     """Rules an export would skip, with the first reason that applies.
 
     ``obs_valuetypes`` holds the value types that have readings in the
     export's window. Reasons, in order: ``bad_rule``, ``no_data``,
-    ``no_sheet``, ``no_date_column``.
+    ``no_sheet``, ``no_date_column`` (the routed sheet names none of
+    ``date_column``).
     """
+    date_columns = [date_column] if isinstance(date_column, str) else list(date_column)
     wb_cells = cells.where(F.col("workbook") == F.lit(workbook))
     routes = route_variable(rules, wb_cells, name_row).select("variable", "sheet_idx")
     has_date = (
         row_cells(wb_cells, name_row)
-        .where(F.col("value") == F.lit(date_column))
+        .where(F.col("value").isin(*date_columns))
         .select("sheet_idx")
         .distinct()
         .withColumn("has_date", F.lit(True))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestline.config import new_work_dir
-from harvestline.functions.timeofday import format_hms
+from harvestline.functions.timeofday import format_hms, within_days
 from harvestline.operators import observations as obs_ops
 from harvestline.operators import rules as rule_ops
 from harvestline.operators.merge import MODES, merge_cells, order_by_keys
@@ -106,8 +106,30 @@ def export_rules(
     return out
 
 
-def publish_export(spark: SparkSession, merged: dict[str, DataFrame], out: str, workbook: str) -> DataFrame:
-    """Publish each merged sheet as a new version; return them stacked by name."""
+def skipped_for(
+    spark: SparkSession,
+    root: str,
+    rules: DataFrame,
+    obs: DataFrame,
+    workbook: str,
+    date_columns=DATE_COLUMNS,
+) -> DataFrame:
+    """The export's rules that would be skipped, with the reason."""
+    with_data = obs.select("valuetype_id").distinct()
+    return rule_ops.skipped_rules(rules, with_data, tables.workbook_cells(spark, root), workbook, date_columns)
+
+
+def publish_export(
+    spark: SparkSession,
+    merged: dict[str, DataFrame],
+    out: str,
+    workbook: str,
+    skipped: DataFrame | None = None,
+) -> DataFrame:
+    """Publish each merged sheet as a new version, and the skip report beside
+    them; return the sheets stacked by name."""
+    if skipped is not None:
+        pub.publish(spark, skipped, out, f"{workbook}__skipped_rules")
     result = None
     for sheet, df in merged.items():
         name = f"{workbook}__{sheet}"
@@ -139,7 +161,8 @@ def export_by_valuetype(
         valuetype_id=valuetype_id, project_id=project_id,
     )
     merged = export_rules(obs, rules, tables.workbook_cells(spark, root), workbook, mode, time_in_key)
-    return publish_export(spark, merged, new_work_dir(spark, "export"), workbook)
+    skipped = skipped_for(spark, root, rules, obs, workbook)
+    return publish_export(spark, merged, new_work_dir(spark, "export"), workbook, skipped)
 
 
 def export_by_site(
@@ -164,7 +187,31 @@ def export_by_site(
         site_id=site_id, project_id=project_id,
     )
     merged = export_rules(obs, rules, tables.workbook_cells(spark, root), workbook, mode, time_in_key)
-    return publish_export(spark, merged, new_work_dir(spark, "export"), workbook)
+    skipped = skipped_for(spark, root, rules, obs, workbook)
+    return publish_export(spark, merged, new_work_dir(spark, "export"), workbook, skipped)
+
+
+def export_skipped_by_site(
+    spark: SparkSession,
+    root: str,
+    site_id: int = 100,
+    project_id: int | None = None,
+    first_day: str = "2024-07-01",
+    last_day: str = "2024-07-08",
+    workbook: str = "template_00_01.xlsx",
+    date_columns=DATE_COLUMNS,
+) -> DataFrame:
+    """Rules a site export would skip: unusable rule, no readings at the site
+    in the window, no target sheet, or no date column there."""
+    rules = rule_ops.extract_rules(tables.valuetypes(spark, root))
+    ds = tables.datasets(spark, root).where(F.col("site_id") == F.lit(site_id))
+    if project_id is not None:
+        ds = ds.where(F.col("project_id") == F.lit(project_id))
+    seen = tables.records(spark, root).where(within_days("time", first_day, last_day)).select("dataset_id").distinct()
+    with_data = ds.join(seen, "dataset_id", "left_semi").select("valuetype_id")
+    return rule_ops.skipped_rules(
+        rules, with_data, tables.workbook_cells(spark, root), workbook, date_columns
+    )
 
 
 # ------------------------------------------------------------ backfill
