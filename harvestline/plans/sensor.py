@@ -499,3 +499,84 @@ FROM existing t FULL JOIN incoming i
 def infer_merge_keys(spark: SparkSession, root: str) -> DataFrame:
     """Key columns a sensor export would merge on, for every template sheet."""
     return merge_ops.infer_merge_keys(tables.workbook_cells(spark, root))
+
+
+# Rules parsed with the same grammar in plain SQL (RE2: ``$`` stops before a
+# line feed only, ``\s`` covers blanks, tabs, CR and LF).
+_RULES_CTE = r"""
+m AS (
+  SELECT valuetype_id,
+    regexp_extract_all(coalesce(comment, ''), '(?m)ICASA:\s*([^*\n,]+)(?:\*(\d+(?:\.\d+)?))?(?:,\s*(\S+))?\s*$', 1) AS v,
+    regexp_extract_all(coalesce(comment, ''), '(?m)ICASA:\s*([^*\n,]+)(?:\*(\d+(?:\.\d+)?))?(?:,\s*(\S+))?\s*$', 2) AS f,
+    regexp_extract_all(coalesce(comment, ''), '(?m)ICASA:\s*([^*\n,]+)(?:\*(\d+(?:\.\d+)?))?(?:,\s*(\S+))?\s*$', 3) AS a
+  FROM valuetypes
+), x AS (
+  SELECT valuetype_id, generate_subscripts(v, 1) - 1 AS i, unnest(v) AS v, unnest(f) AS f, unnest(a) AS a FROM m
+), rules AS (
+  SELECT valuetype_id, CAST(i AS INTEGER) AS rule_idx,
+         regexp_replace(v, '^\s+|\s+$', '', 'g') AS variable,
+         CAST(nullif(f, '') AS DOUBLE) AS divisor, nullif(a, '') AS aggregation,
+         CASE WHEN CAST(nullif(f, '') AS DOUBLE) = 0 THEN 'zero_factor'
+              WHEN nullif(a, '') IS NOT NULL AND a NOT IN ('mean', 'min', 'max', 'sum', 'median', 'std', 'var',
+                   'count', 'size', 'nunique', 'prod', 'sem', 'first', 'last') THEN 'unknown_aggregate' END AS problem
+  FROM x
+)"""
+
+EXTRACT_RULES_SQL = "WITH" + _RULES_CTE + "\nSELECT * FROM rules"
+
+
+def _converted_sql(where: str) -> str:
+    return "WITH" + _RULES_CTE + f""", o AS (
+  SELECT d.valuetype_id, d.site_id, d.level, r.dataset_id, r.time, r.loaded_at, CAST(r.time AS DATE) AS date,
+         epoch_us(r.time) - epoch_us(CAST(CAST(r.time AS DATE) AS TIMESTAMP)) AS tod,
+         CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS v
+  FROM records r JOIN datasets d ON r.dataset_id = d.dataset_id
+  WHERE {where}
+), c AS (
+  SELECT u.valuetype_id, u.rule_idx, u.variable, u.aggregation, o.site_id, o.level, o.date, o.tod,
+         o.time, o.dataset_id, o.loaded_at, o.v / coalesce(u.divisor, 1.0) AS x
+  FROM o JOIN rules u ON o.valuetype_id = u.valuetype_id WHERE u.problem IS NULL
+), daily AS (
+  SELECT valuetype_id, rule_idx, variable, site_id, level, date,
+    CAST(floor(sum(tod) / count(*)) AS BIGINT) AS time_of_day_us,
+    CASE aggregation WHEN 'mean' THEN avg(x) WHEN 'min' THEN min(x) WHEN 'max' THEN max(x)
+      WHEN 'sum' THEN coalesce(sum(x), 0.0) WHEN 'median' THEN median(x) WHEN 'std' THEN stddev_samp(x)
+      WHEN 'var' THEN var_samp(x) WHEN 'count' THEN count(x) WHEN 'size' THEN count(*)
+      WHEN 'nunique' THEN count(DISTINCT x) WHEN 'prod' THEN coalesce(product(x), 1.0)
+      WHEN 'sem' THEN stddev_samp(x) / sqrt(count(x))
+      WHEN 'first' THEN arg_min(x, (time, dataset_id, loaded_at, x))
+      WHEN 'last' THEN arg_max(x, (time, dataset_id, loaded_at, -x)) END AS value
+  FROM c WHERE aggregation IS NOT NULL
+  GROUP BY valuetype_id, rule_idx, variable, aggregation, site_id, level, date
+  UNION ALL
+  SELECT valuetype_id, rule_idx, variable, site_id, level, date, tod, x FROM c WHERE aggregation IS NULL
+)"""
+
+
+_JUNE_WEEK = "r.time >= TIMESTAMP '2024-06-01 00:00:00' AND r.time < TIMESTAMP '2024-06-08 00:00:00'"
+
+APPLY_RULES_DAILY_SQL = _converted_sql(_JUNE_WEEK) + """
+SELECT valuetype_id, rule_idx, variable, site_id, level, date, time_of_day_us, value FROM daily
+"""
+
+SITE_RULES_DAILY_SQL = _converted_sql(
+    "d.site_id = 100 AND r.time >= TIMESTAMP '2024-07-01 00:00:00' AND r.time < TIMESTAMP '2024-07-09 00:00:00'"
+) + """
+SELECT valuetype_id, rule_idx, variable, level, date, time_of_day_us, value FROM daily
+"""
+
+CONVERT_UNITS_SQL = _converted_sql(
+    "d.valuetype_id = 12 AND r.time >= TIMESTAMP '2024-05-01 00:00:00' AND r.time < TIMESTAMP '2024-05-04 00:00:00'"
+) + """
+SELECT rule_idx, variable, dataset_id, time, x AS value FROM c
+"""
+
+RULES_SEQUENTIAL_MERGE_SQL = _converted_sql(
+    "r.time >= TIMESTAMP '2024-06-01 00:00:00' AND r.time < TIMESTAMP '2024-07-01 00:00:00'"
+) + """
+SELECT site_id, level, date,
+       arg_min(value, (valuetype_id, rule_idx)) AS value_fill,
+       arg_max(value, (valuetype_id, rule_idx)) AS value_overwrite
+FROM daily WHERE variable = 'soil_moist'
+GROUP BY site_id, level, date
+"""

@@ -11,6 +11,11 @@ CASES = [
     (sensor.aggregate_daily, sensor.AGGREGATE_DAILY_SQL),
     (sensor.soil_depth_profile, sensor.SOIL_DEPTH_PROFILE_SQL),
     (sensor.daily_fill_slice, sensor.DAILY_FILL_SLICE_SQL),
+    (sensor.extract_rules, sensor.EXTRACT_RULES_SQL),
+    (sensor.apply_rules_daily, sensor.APPLY_RULES_DAILY_SQL),
+    (sensor.site_rules_daily, sensor.SITE_RULES_DAILY_SQL),
+    (sensor.convert_units, sensor.CONVERT_UNITS_SQL),
+    (sensor.rules_sequential_merge, sensor.RULES_SEQUENTIAL_MERGE_SQL),
     (store.normalize_missing, store.NORMALIZE_MISSING_SQL),
     (store.daily_rollup, store.DAILY_ROLLUP_SQL),
     (store.dataset_coverage, store.DATASET_COVERAGE_SQL),
