@@ -19,6 +19,7 @@ from harvestline.operators import rules as rule_ops
 from harvestline.operators import merge as merge_ops
 from harvestline.operators.merge import merge_cells
 from harvestline.sources import tables
+from harvestline.plans.workbooks import sheet_cells_sql
 from harvestline.sources.sheets import NAME_ROW, row_cells, sheet_table
 
 # Standard names the templates use for the roles of a daily sensor value.
@@ -580,3 +581,83 @@ SELECT site_id, level, date,
 FROM daily WHERE variable = 'soil_moist'
 GROUP BY site_id, level, date
 """
+
+
+_ROUTES_CTE = r""", names AS (
+  SELECT DISTINCT workbook, sheet_idx, sheet, value AS variable FROM workbook_cells WHERE "row" = 4
+), routes AS (
+  SELECT n.workbook, n.variable, max(n.sheet_idx) AS sheet_idx, arg_max(n.sheet, n.sheet_idx) AS sheet
+  FROM names n WHERE n.variable IN (SELECT variable FROM rules WHERE problem IS NULL)
+  GROUP BY n.workbook, n.variable
+)"""
+
+ROUTE_VARIABLE_SQL = "WITH" + _RULES_CTE + _ROUTES_CTE + """
+SELECT workbook, variable, sheet_idx, sheet FROM routes
+"""
+
+SKIPPED_RULES_SQL = "WITH" + _RULES_CTE + _ROUTES_CTE + """, with_data AS (
+  SELECT DISTINCT d.valuetype_id FROM records r JOIN datasets d ON r.dataset_id = d.dataset_id
+  WHERE d.project_id = 11
+    AND r.time >= TIMESTAMP '2024-06-01 00:00:00' AND r.time < TIMESTAMP '2024-06-11 00:00:00'
+), dated AS (
+  SELECT DISTINCT sheet_idx FROM names
+  WHERE workbook = 'template_00_00.xlsx' AND variable = 'date_of_measurement'
+), judged AS (
+  SELECT u.valuetype_id, u.rule_idx, u.variable,
+    CASE WHEN u.problem IS NOT NULL THEN 'bad_rule'
+         WHEN u.valuetype_id NOT IN (SELECT valuetype_id FROM with_data) THEN 'no_data'
+         WHEN rt.sheet_idx IS NULL THEN 'no_sheet'
+         WHEN rt.sheet_idx NOT IN (SELECT sheet_idx FROM dated) THEN 'no_date_column' END AS reason
+  FROM rules u LEFT JOIN routes rt ON rt.variable = u.variable AND rt.workbook = 'template_00_00.xlsx'
+)
+SELECT * FROM judged WHERE reason IS NOT NULL
+"""
+
+SITE_VARIABLE_CATALOG_SQL = "WITH" + _RULES_CTE + _ROUTES_CTE + """
+SELECT d.site_id, u.variable, rt.sheet, count(DISTINCT d.dataset_id) AS n_datasets
+FROM datasets d JOIN rules u ON u.valuetype_id = d.valuetype_id AND u.problem IS NULL
+LEFT JOIN routes rt ON rt.variable = u.variable AND rt.workbook = 'template_00_01.xlsx'
+GROUP BY d.site_id, u.variable, rt.sheet
+"""
+
+
+def _soil_extra_merge_sql(mode: str) -> str:
+    t, i = ("t", "i") if mode == "fill" else ("i", "t")
+    return _converted_sql(
+        "d.valuetype_id = 20 AND r.time >= TIMESTAMP '2024-04-01 00:00:00' AND r.time < TIMESTAMP '2024-10-01 00:00:00'"
+    ) + ", " + sheet_cells_sql("SOIL_EXTRA", "AND c.workbook = 'template_00_00.xlsx'") + f""", existing AS (
+  SELECT f."row",
+    TRY_CAST(max(CASE WHEN name = 'sampling_location_number' THEN value END) AS BIGINT) AS site,
+    CASE WHEN regexp_matches(max(CASE WHEN name = 'date_of_measurement' THEN value END), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+         THEN TRY_CAST(max(CASE WHEN name = 'date_of_measurement' THEN value END) AS DATE) END AS date,
+    TRY_CAST(max(CASE WHEN name = 'layer_top_depth' THEN value END) AS DOUBLE) AS level,
+    TRY_CAST(max(CASE WHEN name = 'soil_temp' THEN value END) AS DOUBLE) AS soil_temp,
+    TRY_CAST(max(CASE WHEN name = 'gw_depth' THEN value END) AS DOUBLE) AS gw_depth
+  FROM filled f LEFT JOIN cells c ON c.workbook = f.workbook AND c."row" = f."row"
+  WHERE f.workbook = 'template_00_00.xlsx'
+  GROUP BY f."row"
+), incoming AS (
+  SELECT site_id AS site, date, level, value AS soil_temp FROM daily WHERE valuetype_id = 20 AND rule_idx = 0
+)
+SELECT coalesce(t.site, i.site) AS sampling_location_number, coalesce(t.date, i.date) AS date_of_measurement,
+       coalesce(t.level, i.level) AS layer_top_depth, coalesce({t}.soil_temp, {i}.soil_temp) AS soil_temp,
+       t.gw_depth
+FROM existing t FULL JOIN incoming i
+  ON t.site IS NOT DISTINCT FROM i.site AND t.date IS NOT DISTINCT FROM i.date
+ AND t.level IS NOT DISTINCT FROM i.level
+"""
+
+
+MERGE_FILL_SQL = _soil_extra_merge_sql("fill")
+MERGE_OVERWRITE_SQL = _soil_extra_merge_sql("overwrite")
+
+INFER_MERGE_KEYS_SQL = """
+WITH sheets AS (SELECT DISTINCT workbook, sheet_idx, sheet FROM workbook_cells),
+names AS (SELECT workbook, sheet_idx, list(DISTINCT value) AS names FROM workbook_cells WHERE "row" = 4 GROUP BY ALL)
+SELECT s.workbook, s.sheet_idx, s.sheet,
+  list_filter(['sampling_location_number', 'date_of_measurement', 'time_of_measurement', 'layer_top_depth'],
+              lambda x: list_contains(coalesce(n.names, []), x)) AS key_columns,
+  len(list_filter(['sampling_location_number', 'date_of_measurement', 'time_of_measurement', 'layer_top_depth'],
+              lambda x: list_contains(coalesce(n.names, []), x))) > 0 AS usable
+FROM sheets s LEFT JOIN names n ON n.workbook = s.workbook AND n.sheet_idx = s.sheet_idx
+"""

@@ -16,6 +16,13 @@ CASES = [
     (sensor.site_rules_daily, sensor.SITE_RULES_DAILY_SQL),
     (sensor.convert_units, sensor.CONVERT_UNITS_SQL),
     (sensor.rules_sequential_merge, sensor.RULES_SEQUENTIAL_MERGE_SQL),
+    (sensor.route_variable, sensor.ROUTE_VARIABLE_SQL),
+    (sensor.skipped_rules, sensor.SKIPPED_RULES_SQL),
+    (sensor.site_variable_catalog, sensor.SITE_VARIABLE_CATALOG_SQL),
+    (sensor.merge_fill, sensor.MERGE_FILL_SQL),
+    (sensor.merge_overwrite, sensor.MERGE_OVERWRITE_SQL),
+    (sensor.infer_merge_keys, sensor.INFER_MERGE_KEYS_SQL),
+    (workbooks.sheet_table, workbooks.SHEET_TABLE_SQL),
     (store.normalize_missing, store.NORMALIZE_MISSING_SQL),
     (store.daily_rollup, store.DAILY_ROLLUP_SQL),
     (store.dataset_coverage, store.DATASET_COVERAGE_SQL),
