@@ -661,3 +661,50 @@ SELECT s.workbook, s.sheet_idx, s.sheet,
               lambda x: list_contains(coalesce(n.names, []), x))) > 0 AS usable
 FROM sheets s LEFT JOIN names n ON n.workbook = s.workbook AND n.sheet_idx = s.sheet_idx
 """
+
+
+SHEET_MATRIX_SQL = _converted_sql(_JUNE_WEEK) + _ROUTES_CTE + """, routed AS (
+  SELECT d.* FROM daily d JOIN rules u ON u.valuetype_id = d.valuetype_id AND u.rule_idx = d.rule_idx
+  JOIN routes rt ON rt.variable = d.variable
+  WHERE u.aggregation IS NOT NULL AND rt.workbook = 'template_00_01.xlsx' AND rt.sheet = 'SOIL_LAYERS'
+)
+SELECT site_id AS sampling_location_number, level AS layer_top_depth, date AS date_of_measurement,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'soil_moist') AS soil_moist,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'soil_temp_max') AS soil_temp_max,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'soil_temp_min') AS soil_temp_min,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'sw_tension') AS sw_tension,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'sw_tension_max') AS sw_tension_max
+FROM routed GROUP BY site_id, level, date
+"""
+
+WEATHER_DAILY_MATRIX_SQL = "WITH" + _RULES_CTE + _ROUTES_CTE + """, o AS (
+  SELECT d.valuetype_id, d.site_id, CAST(r.time AS DATE) AS date, r.time, r.dataset_id, r.loaded_at,
+         CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS v
+  FROM records r JOIN datasets d ON r.dataset_id = d.dataset_id
+  WHERE r.time >= TIMESTAMP '2024-06-01 00:00:00' AND r.time < TIMESTAMP '2024-07-01 00:00:00'
+), u AS (
+  SELECT rules.* FROM rules JOIN routes rt ON rt.variable = rules.variable
+  WHERE rules.problem IS NULL AND rules.aggregation IS NOT NULL
+    AND rt.workbook = 'template_00_01.xlsx' AND rt.sheet = 'WEATHER_DAILY'
+), daily AS (
+  SELECT u.valuetype_id, u.rule_idx, u.variable, o.site_id, o.date,
+    CASE u.aggregation WHEN 'mean' THEN avg(o.v / coalesce(u.divisor, 1.0))
+      WHEN 'min' THEN min(o.v / coalesce(u.divisor, 1.0)) WHEN 'max' THEN max(o.v / coalesce(u.divisor, 1.0))
+      WHEN 'sum' THEN coalesce(sum(o.v / coalesce(u.divisor, 1.0)), 0.0)
+      WHEN 'median' THEN median(o.v / coalesce(u.divisor, 1.0))
+      WHEN 'count' THEN count(o.v) END AS value
+  FROM o JOIN u ON o.valuetype_id = u.valuetype_id
+  GROUP BY u.valuetype_id, u.rule_idx, u.variable, u.aggregation, o.site_id, o.date
+)
+SELECT site_id AS weather_station_id, date AS weather_date,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'air_t_max') AS air_t_max,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'air_t_min') AS air_t_min,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'air_t_mean') AS air_t_mean,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'rain_sum') AS rain_sum,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'rad_sum') AS rad_sum,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'rh_mean') AS rh_mean,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'wind_max') AS wind_max,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'press_mean') AS press_mean,
+  arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'evap_sum') AS evap_sum
+FROM daily GROUP BY site_id, date
+"""

@@ -57,3 +57,17 @@ def test_matches_sql(spark, job, sql, scale):
     cols, expected = duckdb_rows(sql, root)
     assert df.columns == cols
     assert_same_rows(df.collect(), expected)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (sensor.sheet_matrix, sensor.SHEET_MATRIX_SQL),
+    (sensor.weather_daily_matrix, sensor.WEATHER_DAILY_MATRIX_SQL),
+], ids=["sheet_matrix", "weather_daily_matrix"])
+def test_wide_layouts_match_sql(spark, job, sql):
+    # The variable columns depend on the template's name row, so these are
+    # stated for the regular table sets only.
+    root = data_dir("sf0.01")
+    df = job(spark, root)
+    cols, expected = duckdb_rows(sql, root)
+    assert df.columns == cols
+    assert_same_rows(df.collect(), expected)
