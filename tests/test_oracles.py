@@ -46,6 +46,8 @@ CASES = [
     (workbooks.build_glossary, workbooks.BUILD_GLOSSARY_SQL),
     (workbooks.build_glossary_enriched, workbooks.BUILD_GLOSSARY_ENRICHED_SQL),
     (workbooks.template_gap_report, workbooks.TEMPLATE_GAP_REPORT_SQL),
+    (workbooks.glossary_unit_conflicts, workbooks.GLOSSARY_UNIT_CONFLICTS_SQL),
+    (workbooks.publish_table, workbooks.PUBLISH_TABLE_SQL),
 ]
 
 
