@@ -70,6 +70,15 @@ def rename_by_mapping(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# With the given alias table: height_cm, straw_dm_g, grain_dm_g and n_pct
+# take standard names; every other column keeps its own.
+RENAME_BY_MAPPING_SQL = """
+SELECT workbook, sheet, row_no, plot_code, treatment_number, date_of_measurement, time_of_measurement, RP,
+       height_cm AS plant_ht, straw_dm_g AS straw_dm, grain_dm_g AS grain_yld, n_pct AS n_conc, remark
+FROM field_samples
+"""
+
+
 def translate_ids(spark: SparkSession, root: str, sheets=("Straw", "Height")) -> DataFrame:
     """Own sample ids of the id-keyed sheets translated to treatment numbers."""
     rows = tables.field_samples(spark, root).where(F.col("sheet").isin(*sheets))
@@ -183,6 +192,31 @@ def conform_to_template(
     return conform_to_schema(_renamed_translated(spark, root, sheets), schema)
 
 
+CONFORM_TO_TEMPLATE_SQL = """
+WITH ids AS (SELECT own_id, arg_max_null(treatment_number, row_no) AS tn
+             FROM plot_ids WHERE own_id IS NOT NULL GROUP BY own_id)
+SELECT ids.tn AS treatment_number, s.date_of_measurement, s.time_of_measurement,
+       s.height_cm AS plant_ht, CAST(NULL AS DOUBLE) AS plant_ht_stdev, s.straw_dm_g AS straw_dm,
+       CAST(NULL AS DOUBLE) AS straw_dm_stdev, s.grain_dm_g AS grain_yld, s.n_pct AS n_conc,
+       CAST(NULL AS BIGINT) AS number_of_samples
+FROM field_samples s LEFT JOIN ids ON s.plot_code = ids.own_id
+WHERE s.sheet IN ('Straw', 'Height')
+"""
+
+DROPPED_SAMPLE_COLUMNS_SQL = """
+WITH cols(own_name, standard_name) AS (VALUES
+  ('workbook', 'workbook'), ('sheet', 'sheet'), ('row_no', 'row_no'), ('plot_code', 'plot_code'),
+  ('treatment_number', 'treatment_number'), ('date_of_measurement', 'date_of_measurement'),
+  ('time_of_measurement', 'time_of_measurement'), ('RP', 'RP'), ('height_cm', 'plant_ht'),
+  ('straw_dm_g', 'straw_dm'), ('grain_dm_g', 'grain_yld'), ('n_pct', 'n_conc'), ('remark', 'remark')),
+wbs AS (SELECT DISTINCT workbook FROM workbook_cells WHERE sheet = 'FINAL_GROWTH')
+SELECT w.workbook, c.own_name, c.standard_name,
+       EXISTS (SELECT 1 FROM workbook_cells x WHERE x.workbook = w.workbook AND x.sheet = 'FINAL_GROWTH'
+               AND x."row" = 4 AND x.value = c.standard_name) AS kept
+FROM wbs w, cols c
+"""
+
+
 def dropped_sample_columns(spark: SparkSession, root: str, sheet: str = "FINAL_GROWTH") -> DataFrame:
     """Which sample columns an import keeps or drops, per growth template."""
     fs = tables.field_samples(spark, root)

@@ -33,6 +33,11 @@ CASES = [
     (store.records_upsert, store.RECORDS_UPSERT_SQL),
     (store.records_csv_export, store.RECORDS_CSV_EXPORT_SQL),
     (loggers.channel_map_resolved, loggers.CHANNEL_MAP_RESOLVED_SQL),
+    (loggers.channel_map_repointed, loggers.CHANNEL_MAP_REPOINTED_SQL),
+    (samples.rename_by_mapping, samples.RENAME_BY_MAPPING_SQL),
+    (samples.conform_to_template, samples.CONFORM_TO_TEMPLATE_SQL),
+    (samples.dropped_sample_columns, samples.DROPPED_SAMPLE_COLUMNS_SQL),
+    (workbooks.sheet_text_export, workbooks.SHEET_TEXT_EXPORT_SQL),
     (samples.plot_ids_resolved, samples.PLOT_IDS_RESOLVED_SQL),
     (samples.variable_aliases_resolved, samples.VARIABLE_ALIASES_RESOLVED_SQL),
     (samples.dictionary_first_non_null, samples.DICTIONARY_FIRST_NON_NULL_SQL),
