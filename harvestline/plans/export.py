@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from harvestline.config import new_work_dir
 from harvestline.functions.timeofday import format_hms, within_days
 from harvestline.operators import observations as obs_ops
+from harvestline.plans import sensor
+from harvestline.plans.workbooks import sheet_cells_sql
 from harvestline.operators import rules as rule_ops
 from harvestline.operators.merge import MODES, merge_cells, order_by_keys
 from harvestline.sources import publish as pub
@@ -292,3 +294,51 @@ def backfill(
 def export_incremental_rerun(spark: SparkSession, root: str) -> DataFrame:
     """Week-by-week backfill of the SOIL_EXTRA sheet with daily soil temperature."""
     return backfill(spark, root, new_work_dir(spark, "backfill"))
+
+
+# The backfill's result equals one fill merge of the whole range into the
+# starting sheet (one row per key, the lowest sheet row winning).
+EXPORT_INCREMENTAL_RERUN_SQL = sensor.converted_rules_sql(
+    "d.valuetype_id = 20 AND r.time >= TIMESTAMP '2024-04-01 00:00:00' AND r.time < TIMESTAMP '2024-09-30 00:00:00'"
+) + ", " + sheet_cells_sql("SOIL_EXTRA", "AND c.workbook = 'template_00_00.xlsx'") + """, rows AS (
+  SELECT f."row",
+    TRY_CAST(max(CASE WHEN name = 'sampling_location_number' THEN value END) AS BIGINT) AS site,
+    CASE WHEN regexp_matches(max(CASE WHEN name = 'date_of_measurement' THEN value END), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN TRY_CAST(max(CASE WHEN name = 'date_of_measurement' THEN value END) AS DATE) END AS date,
+    TRY_CAST(max(CASE WHEN name = 'layer_top_depth' THEN value END) AS DOUBLE) AS level,
+    TRY_CAST(max(CASE WHEN name = 'soil_temp' THEN value END) AS DOUBLE) AS soil_temp,
+    TRY_CAST(max(CASE WHEN name = 'gw_depth' THEN value END) AS DOUBLE) AS gw_depth
+  FROM filled f LEFT JOIN cells c ON c.workbook = f.workbook AND c."row" = f."row"
+  WHERE f.workbook = 'template_00_00.xlsx'
+  GROUP BY f."row"
+), start AS (
+  SELECT site, date, level, arg_min(soil_temp, "row") AS soil_temp, arg_min(gw_depth, "row") AS gw_depth
+  FROM (SELECT *, row_number() OVER (PARTITION BY site, date, level ORDER BY "row") AS k FROM rows)
+  WHERE k = 1 GROUP BY site, date, level
+), incoming AS (
+  SELECT site_id AS site, date, level, value AS soil_temp FROM daily WHERE valuetype_id = 20 AND rule_idx = 0
+)
+SELECT coalesce(t.site, i.site) AS sampling_location_number, coalesce(t.date, i.date) AS date_of_measurement,
+       coalesce(t.level, i.level) AS layer_top_depth, coalesce(t.soil_temp, i.soil_temp) AS soil_temp, t.gw_depth
+FROM start t FULL JOIN incoming i
+  ON t.site IS NOT DISTINCT FROM i.site AND t.date IS NOT DISTINCT FROM i.date
+ AND t.level IS NOT DISTINCT FROM i.level
+"""
+
+EXPORT_SKIPPED_BY_SITE_SQL = "WITH" + sensor.RULES_CTE + sensor.ROUTES_CTE + """, with_data AS (
+  SELECT DISTINCT d.valuetype_id FROM records r JOIN datasets d ON r.dataset_id = d.dataset_id
+  WHERE d.site_id = 100
+    AND r.time >= TIMESTAMP '2024-07-01 00:00:00' AND r.time < TIMESTAMP '2024-07-09 00:00:00'
+), dated AS (
+  SELECT DISTINCT sheet_idx FROM names
+  WHERE workbook = 'template_00_01.xlsx' AND variable IN ('date_of_measurement', 'weather_date')
+), judged AS (
+  SELECT u.valuetype_id, u.rule_idx, u.variable,
+    CASE WHEN u.problem IS NOT NULL THEN 'bad_rule'
+         WHEN u.valuetype_id NOT IN (SELECT valuetype_id FROM with_data) THEN 'no_data'
+         WHEN rt.sheet_idx IS NULL THEN 'no_sheet'
+         WHEN rt.sheet_idx NOT IN (SELECT sheet_idx FROM dated) THEN 'no_date_column' END AS reason
+  FROM rules u LEFT JOIN routes rt ON rt.variable = u.variable AND rt.workbook = 'template_00_01.xlsx'
+)
+SELECT * FROM judged WHERE reason IS NOT NULL
+"""

@@ -504,7 +504,7 @@ def infer_merge_keys(spark: SparkSession, root: str) -> DataFrame:
 
 # Rules parsed with the same grammar in plain SQL (RE2: ``$`` stops before a
 # line feed only, ``\s`` covers blanks, tabs, CR and LF).
-_RULES_CTE = r"""
+RULES_CTE = r"""
 m AS (
   SELECT valuetype_id,
     regexp_extract_all(coalesce(comment, ''), '(?m)ICASA:\s*([^*\n,]+)(?:\*(\d+(?:\.\d+)?))?(?:,\s*(\S+))?\s*$', 1) AS v,
@@ -523,11 +523,11 @@ m AS (
   FROM x
 )"""
 
-EXTRACT_RULES_SQL = "WITH" + _RULES_CTE + "\nSELECT * FROM rules"
+EXTRACT_RULES_SQL = "WITH" + RULES_CTE + "\nSELECT * FROM rules"
 
 
-def _converted_sql(where: str) -> str:
-    return "WITH" + _RULES_CTE + f""", o AS (
+def converted_rules_sql(where: str) -> str:
+    return "WITH" + RULES_CTE + f""", o AS (
   SELECT d.valuetype_id, d.site_id, d.level, r.dataset_id, r.time, r.loaded_at, CAST(r.time AS DATE) AS date,
          epoch_us(r.time) - epoch_us(CAST(CAST(r.time AS DATE) AS TIMESTAMP)) AS tod,
          CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS v
@@ -556,23 +556,23 @@ def _converted_sql(where: str) -> str:
 
 _JUNE_WEEK = "r.time >= TIMESTAMP '2024-06-01 00:00:00' AND r.time < TIMESTAMP '2024-06-08 00:00:00'"
 
-APPLY_RULES_DAILY_SQL = _converted_sql(_JUNE_WEEK) + """
+APPLY_RULES_DAILY_SQL = converted_rules_sql(_JUNE_WEEK) + """
 SELECT valuetype_id, rule_idx, variable, site_id, level, date, time_of_day_us, value FROM daily
 """
 
-SITE_RULES_DAILY_SQL = _converted_sql(
+SITE_RULES_DAILY_SQL = converted_rules_sql(
     "d.site_id = 100 AND r.time >= TIMESTAMP '2024-07-01 00:00:00' AND r.time < TIMESTAMP '2024-07-09 00:00:00'"
 ) + """
 SELECT valuetype_id, rule_idx, variable, level, date, time_of_day_us, value FROM daily
 """
 
-CONVERT_UNITS_SQL = _converted_sql(
+CONVERT_UNITS_SQL = converted_rules_sql(
     "d.valuetype_id = 12 AND r.time >= TIMESTAMP '2024-05-01 00:00:00' AND r.time < TIMESTAMP '2024-05-04 00:00:00'"
 ) + """
 SELECT rule_idx, variable, dataset_id, time, x AS value FROM c
 """
 
-RULES_SEQUENTIAL_MERGE_SQL = _converted_sql(
+RULES_SEQUENTIAL_MERGE_SQL = converted_rules_sql(
     "r.time >= TIMESTAMP '2024-06-01 00:00:00' AND r.time < TIMESTAMP '2024-07-01 00:00:00'"
 ) + """
 SELECT site_id, level, date,
@@ -583,7 +583,7 @@ GROUP BY site_id, level, date
 """
 
 
-_ROUTES_CTE = r""", names AS (
+ROUTES_CTE = r""", names AS (
   SELECT DISTINCT workbook, sheet_idx, sheet, value AS variable FROM workbook_cells WHERE "row" = 4
 ), routes AS (
   SELECT n.workbook, n.variable, max(n.sheet_idx) AS sheet_idx, arg_max(n.sheet, n.sheet_idx) AS sheet
@@ -591,11 +591,11 @@ _ROUTES_CTE = r""", names AS (
   GROUP BY n.workbook, n.variable
 )"""
 
-ROUTE_VARIABLE_SQL = "WITH" + _RULES_CTE + _ROUTES_CTE + """
+ROUTE_VARIABLE_SQL = "WITH" + RULES_CTE + ROUTES_CTE + """
 SELECT workbook, variable, sheet_idx, sheet FROM routes
 """
 
-SKIPPED_RULES_SQL = "WITH" + _RULES_CTE + _ROUTES_CTE + """, with_data AS (
+SKIPPED_RULES_SQL = "WITH" + RULES_CTE + ROUTES_CTE + """, with_data AS (
   SELECT DISTINCT d.valuetype_id FROM records r JOIN datasets d ON r.dataset_id = d.dataset_id
   WHERE d.project_id = 11
     AND r.time >= TIMESTAMP '2024-06-01 00:00:00' AND r.time < TIMESTAMP '2024-06-11 00:00:00'
@@ -613,7 +613,7 @@ SKIPPED_RULES_SQL = "WITH" + _RULES_CTE + _ROUTES_CTE + """, with_data AS (
 SELECT * FROM judged WHERE reason IS NOT NULL
 """
 
-SITE_VARIABLE_CATALOG_SQL = "WITH" + _RULES_CTE + _ROUTES_CTE + """
+SITE_VARIABLE_CATALOG_SQL = "WITH" + RULES_CTE + ROUTES_CTE + """
 SELECT d.site_id, u.variable, rt.sheet, count(DISTINCT d.dataset_id) AS n_datasets
 FROM datasets d JOIN rules u ON u.valuetype_id = d.valuetype_id AND u.problem IS NULL
 LEFT JOIN routes rt ON rt.variable = u.variable AND rt.workbook = 'template_00_01.xlsx'
@@ -623,7 +623,7 @@ GROUP BY d.site_id, u.variable, rt.sheet
 
 def _soil_extra_merge_sql(mode: str) -> str:
     t, i = ("t", "i") if mode == "fill" else ("i", "t")
-    return _converted_sql(
+    return converted_rules_sql(
         "d.valuetype_id = 20 AND r.time >= TIMESTAMP '2024-04-01 00:00:00' AND r.time < TIMESTAMP '2024-10-01 00:00:00'"
     ) + ", " + sheet_cells_sql("SOIL_EXTRA", "AND c.workbook = 'template_00_00.xlsx'") + f""", existing AS (
   SELECT f."row",
@@ -663,7 +663,7 @@ FROM sheets s LEFT JOIN names n ON n.workbook = s.workbook AND n.sheet_idx = s.s
 """
 
 
-SHEET_MATRIX_SQL = _converted_sql(_JUNE_WEEK) + _ROUTES_CTE + """, routed AS (
+SHEET_MATRIX_SQL = converted_rules_sql(_JUNE_WEEK) + ROUTES_CTE + """, routed AS (
   SELECT d.* FROM daily d JOIN rules u ON u.valuetype_id = d.valuetype_id AND u.rule_idx = d.rule_idx
   JOIN routes rt ON rt.variable = d.variable
   WHERE u.aggregation IS NOT NULL AND rt.workbook = 'template_00_01.xlsx' AND rt.sheet = 'SOIL_LAYERS'
@@ -677,7 +677,7 @@ SELECT site_id AS sampling_location_number, level AS layer_top_depth, date AS da
 FROM routed GROUP BY site_id, level, date
 """
 
-WEATHER_DAILY_MATRIX_SQL = "WITH" + _RULES_CTE + _ROUTES_CTE + """, o AS (
+WEATHER_DAILY_MATRIX_SQL = "WITH" + RULES_CTE + ROUTES_CTE + """, o AS (
   SELECT d.valuetype_id, d.site_id, CAST(r.time AS DATE) AS date, r.time, r.dataset_id, r.loaded_at,
          CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS v
   FROM records r JOIN datasets d ON r.dataset_id = d.dataset_id

@@ -2,7 +2,7 @@
 
 import pytest
 
-from harvestline.plans import loggers, samples, sensor, store, workbooks
+from harvestline.plans import export, loggers, samples, sensor, store, workbooks
 from tests.compare import assert_same_rows, data_dir, duckdb_rows
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     (sensor.skipped_rules, sensor.SKIPPED_RULES_SQL),
     (sensor.site_variable_catalog, sensor.SITE_VARIABLE_CATALOG_SQL),
     (sensor.merge_fill, sensor.MERGE_FILL_SQL),
+    (export.export_skipped_by_site, export.EXPORT_SKIPPED_BY_SITE_SQL),
     (sensor.merge_overwrite, sensor.MERGE_OVERWRITE_SQL),
     (sensor.infer_merge_keys, sensor.INFER_MERGE_KEYS_SQL),
     (workbooks.sheet_table, workbooks.SHEET_TABLE_SQL),
@@ -78,3 +79,11 @@ def test_wide_layouts_match_sql(spark, job, sql):
     cols, expected = duckdb_rows(sql, root)
     assert df.columns == cols
     assert_same_rows(df.collect(), expected)
+
+
+def test_backfill_matches_single_merge_sql(spark):
+    root = data_dir("sf0.01")
+    df = export.export_incremental_rerun(spark, root)
+    cols, expected = duckdb_rows(export.EXPORT_INCREMENTAL_RERUN_SQL, root)
+    assert df.columns == cols
+    assert_same_rows(df.collect(), expected)
