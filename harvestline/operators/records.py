@@ -102,12 +102,12 @@ def duplicate_record_conflicts(records: DataFrame) -> DataFrame:
     """Series times held more than once, repeats told from conflicts.
 
     NULL and NaN are one value, 'missing'; other values compare exactly.
-    Rows are hash-partitioned once on ``(dataset_id, time)``, which serves
-    both the per-value and the per-time grouping, so only one shuffle runs.
+    The first grouping includes the value, so copies of one reading are
+    collapsed inside each task before anything is shuffled, even when one
+    reading is repeated across a large share of the store.
     """
     v = nan_to_null("value")
-    keyed = records.repartition("dataset_id", "time")
-    per_value = keyed.groupBy("dataset_id", "time", v.alias("v")).agg(
+    per_value = records.groupBy("dataset_id", "time", v.alias("v")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("loaded_at").alias("l0"),
         F.max("loaded_at").alias("l1"),
