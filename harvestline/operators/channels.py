@@ -184,7 +184,7 @@ def convert_files(
             .alias("reason"),
         )
     )
-    # One small verdict per file, computed once for both outputs.
+    # One small validation result per file, computed once for both outputs.
     checks = materialize(checks)
     quarantine = checks.where(F.col("reason").isNotNull())
     accepted = checks.where(F.col("reason").isNull()).select("source_file")

@@ -312,9 +312,9 @@ EXPORT_INCREMENTAL_RERUN_SQL = sensor.converted_rules_sql(
   WHERE f.workbook = 'template_00_00.xlsx'
   GROUP BY f."row"
 ), start AS (
-  SELECT site, date, level, arg_min(soil_temp, "row") AS soil_temp, arg_min(gw_depth, "row") AS gw_depth
+  SELECT site, date, level, soil_temp, gw_depth
   FROM (SELECT *, row_number() OVER (PARTITION BY site, date, level ORDER BY "row") AS k FROM rows)
-  WHERE k = 1 GROUP BY site, date, level
+  WHERE k = 1
 ), incoming AS (
   SELECT site_id AS site, date, level, value AS soil_temp FROM daily WHERE valuetype_id = 20 AND rule_idx = 0
 )
@@ -332,7 +332,7 @@ EXPORT_SKIPPED_BY_SITE_SQL = "WITH" + sensor.RULES_CTE + sensor.ROUTES_CTE + """
 ), dated AS (
   SELECT DISTINCT sheet_idx FROM names
   WHERE workbook = 'template_00_01.xlsx' AND variable IN ('date_of_measurement', 'weather_date')
-), judged AS (
+), classified AS (
   SELECT u.valuetype_id, u.rule_idx, u.variable,
     CASE WHEN u.problem IS NOT NULL THEN 'bad_rule'
          WHEN u.valuetype_id NOT IN (SELECT valuetype_id FROM with_data) THEN 'no_data'
@@ -340,5 +340,5 @@ EXPORT_SKIPPED_BY_SITE_SQL = "WITH" + sensor.RULES_CTE + sensor.ROUTES_CTE + """
          WHEN rt.sheet_idx NOT IN (SELECT sheet_idx FROM dated) THEN 'no_date_column' END AS reason
   FROM rules u LEFT JOIN routes rt ON rt.variable = u.variable AND rt.workbook = 'template_00_01.xlsx'
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM classified WHERE reason IS NOT NULL
 """

@@ -602,7 +602,7 @@ SKIPPED_RULES_SQL = "WITH" + RULES_CTE + ROUTES_CTE + """, with_data AS (
 ), dated AS (
   SELECT DISTINCT sheet_idx FROM names
   WHERE workbook = 'template_00_00.xlsx' AND variable = 'date_of_measurement'
-), judged AS (
+), classified AS (
   SELECT u.valuetype_id, u.rule_idx, u.variable,
     CASE WHEN u.problem IS NOT NULL THEN 'bad_rule'
          WHEN u.valuetype_id NOT IN (SELECT valuetype_id FROM with_data) THEN 'no_data'
@@ -610,7 +610,7 @@ SKIPPED_RULES_SQL = "WITH" + RULES_CTE + ROUTES_CTE + """, with_data AS (
          WHEN rt.sheet_idx NOT IN (SELECT sheet_idx FROM dated) THEN 'no_date_column' END AS reason
   FROM rules u LEFT JOIN routes rt ON rt.variable = u.variable AND rt.workbook = 'template_00_00.xlsx'
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM classified WHERE reason IS NOT NULL
 """
 
 SITE_VARIABLE_CATALOG_SQL = "WITH" + RULES_CTE + ROUTES_CTE + """
