@@ -76,3 +76,20 @@ def test_enrichment_keeps_row_count(spark, names, dict_rows):
     d = spark.createDataFrame([(n, c, c, i) for i, (n, c) in enumerate(dict_rows)],
                               "variable_name string, code_query string, description string, row_no long")
     assert enrich_glossary(g, d).count() == len(names)
+
+
+def test_daily_aggregates_ignore_partitioning(spark):
+    from harvestline.functions.aggregates import AGGREGATIONS
+    from harvestline.operators.observations import aggregate_daily, observations
+    from harvestline.sources import tables
+    from tests.compare import assert_same_rows, data_dir
+
+    root = data_dir("odd")
+    obs = observations(tables.records(spark, root), tables.datasets(spark, root), "2024-06-01", "2024-06-30",
+                       valuetype_id=1)
+    for name in AGGREGATIONS:
+        base = aggregate_daily(obs, name, 10.0).collect()
+        assert base, f"no rows for {name}"
+        for n in (1, 7):
+            shuffled = aggregate_daily(obs.repartition(n, "time"), name, 10.0).collect()
+            assert_same_rows(shuffled, base)
