@@ -94,3 +94,29 @@ def test_rules_for_one_variable_merge_in_rule_order(spark):
 def test_published_order_puts_missing_keys_last(spark):
     df = spark.createDataFrame([(None, 1.0), (2, 2.0), (1, 3.0)], "k long, v double")
     assert [r["k"] for r in order_by_keys(df, ["k"]).collect()] == [1, 2, None]
+
+
+def test_export_routes_rules_into_their_sheets(spark):
+    from harvestline.plans.export import export_rules
+
+    # Template cells and readings are made up for the test.
+    cells = spark.createDataFrame(
+        [("w", 1, "SOIL", 4, 1, "text", "sampling_location_number"), ("w", 1, "SOIL", 4, 2, "text", "date_of_measurement"),
+         ("w", 1, "SOIL", 4, 3, "text", "layer_top_depth"), ("w", 1, "SOIL", 4, 4, "text", "moist"),
+         ("w", 1, "SOIL", 5, 1, "number", "5"), ("w", 1, "SOIL", 5, 2, "date", "2024-06-01"),
+         ("w", 1, "SOIL", 5, 3, "number", "10"), ("w", 1, "SOIL", 5, 4, "number", "0.5"),
+         ("w", 2, "WX", 4, 1, "text", "weather_station_id"), ("w", 2, "WX", 4, 2, "text", "weather_date"),
+         ("w", 2, "WX", 4, 3, "text", "rain"), ("w", 2, "WX", 5, 1, "number", "5"),
+         ("w", 2, "WX", 5, 2, "date", "2024-06-01")], CELLS)
+    vt = spark.createDataFrame([(1, "ICASA: moist*100, mean"), (2, "ICASA: rain, sum")], "valuetype_id long, comment string")
+    recs = spark.createDataFrame(
+        [(1, T(2024, 6, 1, 1), 20.0, T(2024, 6, 1, 2)), (1, T(2024, 6, 2, 1), 40.0, T(2024, 6, 2, 2)),
+         (2, T(2024, 6, 1, 1), 1.0, T(2024, 6, 1, 2)), (3, T(2024, 6, 1, 2), 2.0, T(2024, 6, 1, 3))], REC)
+    ds = spark.createDataFrame([(1, 7, 5, 1, 10.0), (2, 7, 5, 2, 0.5), (3, 7, 5, 2, 1.5)], DS)
+    obs = obs_ops.observations(recs, ds, "2024-06-01", "2024-06-02")
+    out = export_rules(obs, rule_ops.extract_rules(vt), cells, "w", "fill")
+    assert sorted(out) == ["SOIL", "WX"]
+    assert _rows(out["SOIL"]) == [(5, D(2024, 6, 1), 10.0, 0.5), (5, D(2024, 6, 2), 10.0, 0.4)]
+    assert _rows(out["WX"]) == [(5, D(2024, 6, 1), 3.0)]
+    over = export_rules(obs, rule_ops.extract_rules(vt), cells, "w", "overwrite")
+    assert _rows(over["SOIL"]) == [(5, D(2024, 6, 1), 10.0, 0.2), (5, D(2024, 6, 2), 10.0, 0.4)]
