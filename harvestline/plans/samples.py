@@ -342,6 +342,61 @@ FROM existing t FULL JOIN incoming i
 """
 
 
+IMPORT_SAMPLES_SQL = """
+WITH alias AS (
+  SELECT own_name, arg_max_null(standard_name, row_no) AS standard_name
+  FROM variable_aliases WHERE own_name IS NOT NULL GROUP BY own_name
+), ids AS (
+  SELECT own_id, arg_max_null(treatment_number, row_no) AS tn
+  FROM plot_ids WHERE own_id IS NOT NULL GROUP BY own_id
+), sheet_rows AS (
+  SELECT ids.tn AS treatment_number, s.date_of_measurement, s.time_of_measurement,
+         s.height_cm * 0.01 AS plant_ht, s.straw_dm_g AS straw_dm, s.grain_dm_g AS grain_yld,
+         s.n_pct AS n_conc
+  FROM field_samples s LEFT JOIN ids ON s.plot_code = ids.own_id
+  WHERE s.sheet = 'Straw'
+), incoming AS (
+  SELECT treatment_number, date_of_measurement, time_of_measurement, plant_ht,
+         CAST(NULL AS DOUBLE) AS plant_ht_stdev, straw_dm, CAST(NULL AS DOUBLE) AS straw_dm_stdev,
+         grain_yld, n_conc, CAST(NULL AS BIGINT) AS number_of_samples
+  FROM sheet_rows
+), cells AS (
+  SELECT DISTINCT c."row", c.col, c.value, h.value AS name
+  FROM workbook_cells c JOIN workbook_cells h
+    ON h.workbook = c.workbook AND h.sheet_idx = c.sheet_idx AND h.col = c.col AND h."row" = 4
+  WHERE c.sheet = 'FINAL_GROWTH' AND c.workbook = 'template_00_00.xlsx' AND c."row" > 4
+    AND c.value IS NOT NULL AND c.value <> ''
+), existing AS (
+  SELECT "row",
+    TRY_CAST(max(CASE WHEN name = 'treatment_number' THEN value END) AS BIGINT) AS treatment_number,
+    CASE WHEN regexp_matches(max(CASE WHEN name = 'date_of_measurement' THEN value END), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN TRY_CAST(max(CASE WHEN name = 'date_of_measurement' THEN value END) AS DATE) END AS date_of_measurement,
+    max(CASE WHEN name = 'time_of_measurement' THEN value END) AS time_of_measurement,
+    TRY_CAST(max(CASE WHEN name = 'plant_ht' THEN value END) AS DOUBLE) AS plant_ht,
+    TRY_CAST(max(CASE WHEN name = 'plant_ht_stdev' THEN value END) AS DOUBLE) AS plant_ht_stdev,
+    TRY_CAST(max(CASE WHEN name = 'straw_dm' THEN value END) AS DOUBLE) AS straw_dm,
+    TRY_CAST(max(CASE WHEN name = 'straw_dm_stdev' THEN value END) AS DOUBLE) AS straw_dm_stdev,
+    TRY_CAST(max(CASE WHEN name = 'grain_yld' THEN value END) AS DOUBLE) AS grain_yld,
+    TRY_CAST(max(CASE WHEN name = 'n_conc' THEN value END) AS DOUBLE) AS n_conc,
+    TRY_CAST(max(CASE WHEN name = 'number_of_samples' THEN value END) AS BIGINT) AS number_of_samples
+  FROM cells GROUP BY "row"
+)
+SELECT coalesce(t.treatment_number, i.treatment_number) AS treatment_number,
+       coalesce(t.date_of_measurement, i.date_of_measurement) AS date_of_measurement,
+       coalesce(t.time_of_measurement, i.time_of_measurement) AS time_of_measurement,
+       coalesce(t.plant_ht, i.plant_ht) AS plant_ht,
+       coalesce(t.plant_ht_stdev, i.plant_ht_stdev) AS plant_ht_stdev,
+       coalesce(t.straw_dm, i.straw_dm) AS straw_dm,
+       coalesce(t.straw_dm_stdev, i.straw_dm_stdev) AS straw_dm_stdev,
+       coalesce(t.grain_yld, i.grain_yld) AS grain_yld,
+       coalesce(t.n_conc, i.n_conc) AS n_conc,
+       coalesce(t.number_of_samples, i.number_of_samples) AS number_of_samples
+FROM existing t FULL JOIN incoming i
+  ON t.treatment_number IS NOT DISTINCT FROM i.treatment_number
+ AND t.date_of_measurement IS NOT DISTINCT FROM i.date_of_measurement
+"""
+
+
 def import_samples(
     spark: SparkSession,
     root: str,

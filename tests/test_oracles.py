@@ -48,6 +48,7 @@ CASES = [
     (samples.summarize_replicates, samples.SUMMARIZE_REPLICATES_SQL),
     (samples.unmatched_sample_ids, samples.UNMATCHED_SAMPLE_IDS_SQL),
     (samples.import_samples_summarized, samples.IMPORT_SAMPLES_SUMMARIZED_SQL),
+    (samples.import_samples, samples.IMPORT_SAMPLES_SQL),
     (workbooks.sheet_catalog, workbooks.SHEET_CATALOG_SQL),
     (workbooks.build_glossary, workbooks.BUILD_GLOSSARY_SQL),
     (workbooks.build_glossary_enriched, workbooks.BUILD_GLOSSARY_ENRICHED_SQL),
