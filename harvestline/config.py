@@ -54,9 +54,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The rows go to the shared checkpoint folder (reliable, survives lost
     executors), so later uses read them instead of recomputing the plan.
+    They are cached while the checkpoint is written, so the plan runs once.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

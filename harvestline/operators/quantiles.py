@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestline.config import sized_broadcast
+from harvestline.config import materialize, sized_broadcast
 
 SKETCH_ACCURACY = 10_000
 WINDOW = 0.001
@@ -55,6 +55,9 @@ def exact_median(
         F.when(F.col("_n") > SMALL_GROUP, F.col("_b")[1]).alias("_hi"),
         *extra,
     )
+    # One row per group, computed once and reused by the join and the
+    # groups without values.
+    stats = materialize(stats)
     # Keys may be NULL (a missing level is its own group): join null-safely.
     renamed = stats.select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_n", "_lo", "_hi", *extra

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
-from harvestline.config import checkpoint_root
+from harvestline.config import materialize
 from harvestline.functions.missing import nan_to_null
 from harvestline.functions.timeofday import day_of
 from harvestline.operators import records as rec_ops
@@ -63,8 +63,7 @@ def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, by=("d
     Rows are clustered by the partition columns first, so each partition is
     written by one task as one file instead of one file per task.
     """
-    checkpoint_root(spark)
-    cut = rows.checkpoint(eager=True)
+    cut = materialize(rows)
     (
         cut.repartition(*by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
