@@ -1,9 +1,10 @@
 """Health and maintenance of the record store.
 
 The store is ``records(dataset_id, time, value, loaded_at)``: it holds exact
-repeats, re-uploads, corrections and late rows. Every report here is a
-``groupBy`` with map-side partial aggregation; exact distinct counts are
-built from a pre-reduced ``(dataset_id, date, time)`` table instead of
+repeats, re-uploads, corrections and late rows. The reports group with
+map-side partial aggregation, so repeated rows and hot series are reduced
+inside each task before a shuffle; exact distinct counts are built from a
+pre-reduced ``(dataset_id, date, time)`` table instead of
 ``count(DISTINCT ...)`` so no row is expanded per distinct column.
 """
 
