@@ -266,3 +266,35 @@ def channel_map_repointed(channel_map: DataFrame) -> DataFrame:
         .where(F.col("n_targets") > 1)
         .select("datalogger", "channel_name", "n_rows", "datasets", "dataset_id")
     )
+
+
+def time_gaps(lines: DataFrame, step_seconds: int = 60) -> DataFrame:
+    """Runs of missing readings inside each logger file.
+
+    Consecutive distinct reading times of a file (lines whose time parses)
+    more than ``step_seconds`` apart form a gap: ``gap_start`` and
+    ``gap_end`` are the readings around it and ``n_missing`` the number of
+    readings the cadence expected between them. The window holds one file,
+    whose size is bounded by a download.
+    """
+    from pyspark.sql import Window
+
+    times = (
+        lines_with_time(lines)
+        .where(F.col("time").isNotNull())
+        .select("datalogger", "source_file", "time")
+        .distinct()
+    )
+    prev = F.lag("time").over(Window.partitionBy("source_file").orderBy("time"))
+    stepped = times.select("datalogger", "source_file", prev.alias("gap_start"), F.col("time").alias("gap_end"))
+    return (
+        stepped.withColumn("delta", F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gap_end")))
+        .where(F.col("delta") > F.lit(step_seconds))
+        .select(
+            "datalogger",
+            "source_file",
+            "gap_start",
+            "gap_end",
+            (F.ceil(F.col("delta") / F.lit(step_seconds)) - 1).cast("long").alias("n_missing"),
+        )
+    )
