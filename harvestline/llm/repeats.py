@@ -85,70 +85,97 @@ def _common_prefix(a: bytes, b: bytes) -> int:
     return low
 
 
-def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Every maximal repeat of at least ``length`` bytes among ``texts``.
+def _suffix_runs(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int]]]:
+    """The suffix array's runs of two or more suffixes that share ``length`` bytes.
 
-    Yields its length and all occurrences as (text number, start). Suffixes are
-    sorted, and a stack turns the common prefixes of neighbours into intervals.
-    An interval whose occurrences all follow the same byte is left out, because
-    the repeat that begins one byte earlier has the same occurrences.
+    Suffixes are (text number, start). Those whose first ``length`` bytes have a
+    hash of their own are left out before sorting.
     """
+    hashes = [SliceHashes(np.frombuffer(t, np.uint8)).windows(length) for t in texts]
+    _, place, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    again = count[place] > 1
+    owners = np.repeat(np.arange(len(texts)), [len(h) for h in hashes])
+    starts = np.concatenate([np.arange(len(h)) for h in hashes])
     array = sorted(
-        ((t, s) for t, text in enumerate(texts) for s in range(len(text) - length + 1)),
-        key=lambda at: texts[at[0]][at[1] : at[1] + length],
+        zip(owners[again].tolist(), starts[again].tolist()), key=lambda at: texts[at[0]][at[1] :]
     )
-    # Only suffixes that share `length` bytes matter; each such run is put in
-    # full order before it is scanned.
     first = 0
-    while first < len(array):
-        t, s = array[first]
-        head = texts[t][s : s + length]
-        last = first + 1
-        while last < len(array) and texts[array[last][0]].startswith(head, array[last][1]):
-            last += 1
-        if last - first > 1:
-            run = sorted(array[first:last], key=lambda at: texts[at[0]][at[1] + length :])
-            yield from _intervals(texts, run, length)
-        first = last
-
-
-def _intervals(
-    texts: list[bytes], run: list[tuple[int, int]], length: int
-) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    suffixes = [texts[t][s + length :] for t, s in run]
+    for i in range(1, len(array) + 1):
+        if i < len(array):
+            (t, s), (u, v) = array[first], array[i]
+            if texts[t][s : s + length] == texts[u][v : v + length]:
+                continue
+        if i - first > 1:
+            yield array[first:i]
+        first = i
+
+
+def _intervals(texts: list[bytes], run: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Common-prefix intervals ``(prefix, first, last + 1)`` of a run, inner ones first.
+
+    An interval whose suffixes all follow the same byte is left out: the repeat
+    that begins one byte earlier has the same occurrences.
+    """
     before = [texts[t][s - 1 : s] if s else None for t, s in run]
-    # changes[i]: how often the byte before the suffix differs from its neighbour's.
+    # How often the byte before a suffix has differed from its neighbour's so far.
     changes = [0]
     for x, y in zip(before, before[1:]):
         changes.append(changes[-1] + (x != y or x is None))
     stack: list[tuple[int, int]] = []
     for i in range(1, len(run) + 1):
-        common = _common_prefix(suffixes[i - 1], suffixes[i]) if i < len(run) else -1
+        common = -1
+        if i < len(run):
+            (t, s), (u, v) = run[i - 1], run[i]
+            common = _common_prefix(texts[t][s:], texts[u][v:])
         left = i - 1
         while stack and stack[-1][0] > common:
-            depth, left = stack.pop()
+            prefix, left = stack.pop()
             if changes[i - 1] > changes[left]:
-                yield length + depth, run[left:i]
+                yield prefix, left, i
         if common >= 0 and (not stack or stack[-1][0] < common):
             stack.append((common, left))
 
 
+def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Every maximal repeat of at least ``length`` bytes among ``texts``.
+
+    Yields its length and all occurrences as (text number, start).
+    """
+    for run in _suffix_runs(texts, length):
+        for prefix, first, end in _intervals(texts, run):
+            yield prefix, run[first:end]
+
+
+def longest_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
+    """(text number, start, length) of the longest maximal repeat at each place.
+
+    Inner intervals come first, so a place is passed over once it is taken.
+    """
+    for run in _suffix_runs(texts, length):
+        free = list(range(len(run) + 1))
+        for prefix, first, end in _intervals(texts, run):
+            i = first
+            while i < end:
+                if free[i] == i:
+                    yield *run[i], prefix
+                    free[i] = end
+                    i += 1
+                else:
+                    i = free[i]
+
+
 def _repeats_in_arrays(edges: DataFrame, length: int) -> DataFrame:
     buckets = F.lit(max(1, -(-edges.count() // ARRAY_ZONES)))
 
     def scan(table: pa.Table) -> pa.Table:
-        texts = table["text"].to_pylist()
-        spans: dict[tuple[int, int], int] = {}
-        for n, places in maximal_repeats(texts, length):
-            for place in places:
-                spans[place] = max(n, spans.get(place, 0))
-        numbers = np.array([t for t, _ in spans], np.int64)
-        starts = table["start"].to_numpy()[numbers] + np.array([s for _, s in spans], np.int64)
+        found = list(longest_repeats(table["text"].to_pylist(), length))
+        places, starts, lengths = np.array(found, np.int64).reshape(-1, 3).T
+        starts = table["start"].to_numpy()[places] + starts
         return pa.table(
             {
-                "row": table["row"].take(pa.array(numbers)),
+                "row": table["row"].take(pa.array(places)),
                 "start": pa.array(starts, pa.int64()),
-                "end": pa.array(starts + np.array(list(spans.values()), np.int64), pa.int64()),
+                "end": pa.array(starts + lengths, pa.int64()),
             }
         )
 
