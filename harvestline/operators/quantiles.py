@@ -34,6 +34,20 @@ WINDOW = 0.001
 SMALL_GROUP = 100_000
 
 
+def _ranked(counts: str, rank: Column) -> Column:
+    """The value at ``rank`` (from 1) of a sorted array of ``(_v, _c)`` counts."""
+    start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast("double").alias("value"))
+    return F.aggregate(
+        counts,
+        start,
+        lambda a, x: F.struct(
+            (a["seen"] + x["_c"]).alias("seen"),
+            F.coalesce(a["value"], F.when(a["seen"] + x["_c"] >= rank, x["_v"].cast("double"))).alias("value"),
+        ),
+        lambda a: a["value"],
+    )
+
+
 def exact_median(
     df: DataFrame,
     keys: Sequence[str],
@@ -67,17 +81,25 @@ def exact_median(
     tagged = values.join(sized_broadcast(renamed), cond, "inner")
     inside = F.col("_lo").isNull() | F.col("_v").between(F.col("_lo"), F.col("_hi"))
     below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
-    picked = tagged.groupBy(*keys).agg(
+    # Repeated values collapse before they meet in a list.
+    counted = tagged.groupBy(*keys, F.when(inside, F.col("_v")).alias("_v")).agg(
         F.first("_n").alias("_n"),
         *[F.first(n).alias(n) for n in extra],
         F.count(F.when(below, F.lit(1))).alias("_below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_w"),
+        F.count(F.lit(1)).alias("_c"),
+    )
+    picked = counted.groupBy(*keys).agg(
+        F.first("_n").alias("_n"),
+        *[F.first(n).alias(n) for n in extra],
+        F.sum("_below").alias("_below"),
+        F.sort_array(F.collect_list(F.when(F.col("_v").isNotNull(), F.struct("_v", "_c")))).alias("_w"),
     )
-    k1 = F.floor((F.col("_n") - 1) / 2).cast("int") - F.col("_below").cast("int") + 1
-    k2 = F.floor(F.col("_n") / 2).cast("int") - F.col("_below").cast("int") + 1
-    ok = (k1 >= 1) & (k2 <= F.size("_w"))
+    k1 = F.floor((F.col("_n") - 1) / 2) - F.col("_below") + 1
+    k2 = F.floor(F.col("_n") / 2) - F.col("_below") + 1
+    held = F.aggregate("_w", F.lit(0).cast("long"), lambda a, x: a + x["_c"])
+    ok = (k1 >= 1) & (k2 <= held)
     median = F.when(
-        ok, (F.element_at("_w", k1) + F.element_at("_w", k2)) / 2
+        ok, (_ranked("_w", k1) + _ranked("_w", k2)) / 2
     ).otherwise(F.raise_error(F.lit("median bracket missed the middle values")))
     out = picked.select(*keys, median.alias("median"), *extra)
     empty = stats.where(F.col("_n") == 0).select(

@@ -1,7 +1,7 @@
 """Rule-driven export of sensor readings into template sheets.
 
-One export reads the rules of the selected value types, fetches their
-readings over whole days in one scan, converts and rolls them up per rule,
+One export reads the rules of the selected value types and their readings
+over whole days, converts and rolls them up per rule,
 routes every variable to the last sheet of the target workbook that names
 it, lays each sheet's variables out wide and merges them into the sheet's
 existing rows (filling gaps or overwriting). Each merged sheet is published
@@ -10,6 +10,9 @@ as a new version; rules that cannot be exported are reported with a reason.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +35,12 @@ LEVEL_COLUMN = "layer_top_depth"
 
 
 def _sheet_roles(header: list[str]) -> dict[str, str] | None:
-    """Template names of the roles a sheet has; ``None`` without site or date."""
+    """Template names of the roles a sheet has; ``None`` without a date."""
     site = next((c for c in SITE_COLUMNS if c in header), None)
     date = next((c for c in DATE_COLUMNS if c in header), None)
-    if site is None or date is None:
+    if date is None:
         return None
-    roles = {"site_id": site, "date": date}
+    roles = {"date": date} if site is None else {"site_id": site, "date": date}
     if LEVEL_COLUMN in header:
         roles["level"] = LEVEL_COLUMN
     if TIME_COLUMN in header:
@@ -57,9 +60,12 @@ def export_rules(
 
     Sheets without a level column pool levels; with a time column and
     ``time_in_key`` the rule's mean time of day is part of the merge key.
+    A sheet without a site column merges on the keys it has, each site's
+    values staying rows of their own.
     Several rules feeding one variable are applied in ``(valuetype_id,
     rule_idx)`` order: the first non-null value wins under fill, the last
-    under overwrite.
+    under overwrite. Rules without an aggregate are merged after the others,
+    one by one, and keep every reading as a row.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -81,30 +87,41 @@ def export_rules(
             continue
         variables = [v for v in header if v in variables]
         sheet_rules = usable.where(F.col("variable").isin(*variables))
-        keys = [k for k in ("site_id", "level", "date") if k in roles]
+        keys = [k for k in ("site_id", "level", "date") if k in roles or k == "site_id"]
         daily = obs_ops.apply_rules_daily(obs, sheet_rules, keys=keys)
         named = daily.select(
             "valuetype_id",
             "rule_idx",
             "variable",
             "value",
-            *[F.col(k).alias(roles[k]) for k in keys],
+            *[F.col(k).alias(roles.get(k, k)) for k in keys],
             *(
                 [format_hms("time_of_day_us").alias(roles["time"])]
                 if "time" in roles and time_in_key
                 else []
             ),
         )
-        key_cols = [roles[k] for k in keys] + ([roles["time"]] if "time" in roles and time_in_key else [])
+        key_cols = [roles[k] for k in keys if k in roles]
+        key_cols += [roles["time"]] if "time" in roles and time_in_key else []
+        single = sheet_rules.where(F.col("aggregation").isNull()).select("valuetype_id", "rule_idx", "variable")
+        single = single.orderBy("valuetype_id", "rule_idx").collect()
         order = [F.col("valuetype_id"), F.col("rule_idx")]
         pick = rule_ops.first_non_null_by if mode == "fill" else rule_ops.last_non_null_by
-        wide = named.groupBy(*key_cols).agg(
+        by_rule = [
+            (F.col("valuetype_id") == r["valuetype_id"]) & (F.col("rule_idx") == r["rule_idx"]) for r in single
+        ]
+        pooled = named.where(~reduce(lambda a, b: a | b, by_rule, F.lit(False)))
+        wide = pooled.groupBy(*{*key_cols, *([] if "site_id" in roles else ["site_id"])}).agg(
             *[pick(F.when(F.col("variable") == F.lit(v), F.col("value")), order).alias(v) for v in variables]
         )
         existing = (
             sheet_table(wb_cells, sheet).where(F.col("workbook") == F.lit(workbook)).drop("workbook", "_row")
         )
-        out[sheet] = order_by_keys(merge_cells(existing, wide, key_cols, mode), key_cols)
+        merged = merge_cells(existing, wide, key_cols, mode)
+        for rule, own in zip(single, by_rule):
+            readings = named.where(own).select(*key_cols, F.col("value").alias(rule["variable"]))
+            merged = merge_cells(merged, readings, key_cols, mode)
+        out[sheet] = order_by_keys(merged, key_cols)
     return out
 
 
@@ -230,8 +247,6 @@ def _unique_start(spark: SparkSession, root: str, workbook: str, sheet: str) ->
 
 
 def weekly_windows(first_day: str, last_day: str, days: int = 7) -> list[tuple[str, str]]:
-    import datetime as dt
-
     start = dt.date.fromisoformat(first_day)
     end = dt.date.fromisoformat(last_day)
     out = []
@@ -256,15 +271,17 @@ def backfill(
 ) -> DataFrame:
     """Merge one window of daily values at a time into the sheet.
 
-    Version 1 of ``name`` is the starting sheet and version ``i + 1`` the
-    result after window ``i``. A stopped backfill resumes after the last
-    completed version; re-running a window changes nothing.
+    The first version of ``name`` is the starting sheet, and each window adds
+    one. The last day merged is published beside it once its version is
+    complete, and a stopped backfill resumes on the day after. A window that is
+    merged again changes nothing.
     """
-    windows = weekly_windows(first_day, last_day)
-    done = pub.completed_versions(spark, out, name)
-    if not done:
+    progress = f"{name}__merged"
+    if not pub.completed_versions(spark, out, name):
         pub.publish(spark, _unique_start(spark, root, workbook, sheet), out, name)
-        done = [1]
+    if pub.completed_versions(spark, out, progress):
+        merged = pub.read_latest(spark, out, progress).first()["last_day"]
+        first_day = (merged + dt.timedelta(days=1)).isoformat()
     rules = obs_ops.collect_rules(
         rule_ops.extract_rules(tables.valuetypes(spark, root)).where(
             (F.col("valuetype_id") == F.lit(valuetype_id)) & (F.col("rule_idx") == F.lit(rule_idx))
@@ -275,8 +292,7 @@ def backfill(
     variable = rules[0][2]
     datasets = tables.datasets(spark, root)
     ids = obs_ops.selected_ids(datasets.where(F.col("valuetype_id") == F.lit(valuetype_id)))
-    for i in range(done[-1] - 1, len(windows)):
-        w0, w1 = windows[i]
+    for w0, w1 in weekly_windows(first_day, last_day):
         obs = obs_ops.observations(
             tables.records(spark, root), datasets, w0, w1, valuetype_id=valuetype_id, dataset_ids=ids
         )
@@ -288,6 +304,8 @@ def backfill(
         )
         current = pub.read_latest(spark, out, name)
         pub.publish(spark, merge_cells(current, daily, list(SOIL_KEYS), "fill"), out, name)
+        through = spark.range(1).select(F.lit(w1).cast("date").alias("last_day"))
+        pub.publish(spark, through, out, progress)
     return pub.read_latest(spark, out, name)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from harvestline.sources.sheets import NAME_ROW, row_cells, sheet_table
 
 # Keys a sample import can merge on, in key order.
 SAMPLE_KEY_ROLES = ("treatment_number", "date_of_measurement", "RP")
+# Sheets whose rows name plots by own ids instead of treatment numbers.
+ID_SHEETS = ("Straw", "Height")
 MEASURES = ("height_cm", "straw_dm_g", "grain_dm_g", "n_pct")
 
 
@@ -174,10 +176,15 @@ def template_sheet(
     return existing, existing.schema
 
 
-def _renamed_translated(spark: SparkSession, root: str, sheets) -> DataFrame:
+def _renamed_translated(spark: SparkSession, root: str, sheets, id_sheets=ID_SHEETS) -> DataFrame:
+    """Sample rows with standard names; own ids are translated on ``id_sheets``
+    and the other sheets keep the treatment number that they carry."""
     rows = tables.field_samples(spark, root).where(F.col("sheet").isin(*sheets))
     renamed = smp.rename_by_mapping(rows, smp.aliases_resolved(tables.variable_aliases(spark, root)))
-    return smp.translate_ids(renamed, smp.ids_resolved(tables.plot_ids(spark, root)))
+    carried = renamed.withColumn("_carried", F.col("treatment_number"))
+    translated = smp.translate_ids(carried, smp.ids_resolved(tables.plot_ids(spark, root)))
+    number = F.when(F.col("sheet").isin(*id_sheets), F.col("treatment_number")).otherwise(F.col("_carried"))
+    return translated.withColumn("treatment_number", number).drop("_carried")
 
 
 def conform_to_template(
@@ -260,6 +267,7 @@ def import_samples_summarized(
     sample_sheet: str = "Height",
     factors: Mapping[str, float] | None = None,
     mode: str = "fill",
+    id_sheets: Sequence[str] = ID_SHEETS,
 ) -> DataFrame:
     """Replicates of one sample sheet summarised and merged into a template sheet.
 
@@ -267,7 +275,7 @@ def import_samples_summarized(
     """
     factors = dict(factors or {"plant_ht": 0.01})
     existing, schema = template_sheet(spark, root, workbook, sheet)
-    rows = smp.scale_units(_renamed_translated(spark, root, (sample_sheet,)), factors)
+    rows = smp.scale_units(_renamed_translated(spark, root, (sample_sheet,), id_sheets), factors)
     value_cols = [f.name for f in schema.fields if f.name in rows.columns]
     keys = [k for k in ("treatment_number", "date_of_measurement") if k in value_cols]
     time_col = "time_of_measurement" if "time_of_measurement" in value_cols else None
@@ -405,6 +413,7 @@ def import_samples(
     sample_sheet: str = "Straw",
     factors: Mapping[str, float] | None = None,
     mode: str = "fill",
+    id_sheets: Sequence[str] = ID_SHEETS,
 ) -> DataFrame:
     """One sample sheet copied row by row into a template sheet.
 
@@ -414,7 +423,7 @@ def import_samples(
     """
     factors = dict(factors or {"plant_ht": 0.01})
     existing, schema = template_sheet(spark, root, workbook, sheet)
-    rows = smp.scale_units(_renamed_translated(spark, root, (sample_sheet,)), factors)
+    rows = smp.scale_units(_renamed_translated(spark, root, (sample_sheet,), id_sheets), factors)
     incoming = project_common_columns(rows, [*schema.names, "RP"])
     keys = common_keys(existing, incoming, SAMPLE_KEY_ROLES)
     merged = merge_cells(existing, conform_to_schema(incoming, schema), keys, mode)
