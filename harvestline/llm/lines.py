@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestline.llm.columns import ascii_lower, content_key
+from harvestline.llm.storage import stored
 
 BLANKS = " \t\n\x0b\f\r"
 
@@ -39,7 +40,7 @@ def drop_frequent_lines(
     hashed = F.transform(
         keys, lambda k: F.when(F.char_length(k) >= min_chars, F.unhex(F.md5(k)))
     )
-    per_row = rows.select("_row", hashed.alias("_hashes"))
+    per_row = stored(rows.select("_row", hashed.alias("_hashes")), "line_hashes")
     counted = (
         per_row.select(F.explode(F.array_distinct("_hashes")).alias("_hash"))
         .where("_hash IS NOT NULL")
