@@ -9,21 +9,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have and still be broadcast.
-# Dimension tables (datasets, channel maps, id tables, rules) sit far below
-# this at any realistic scale; beyond it the join falls back to a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest lookup side, as text, that may still be broadcast. Dimension tables
+# (datasets, channel maps, id tables, rules) sit far below this at any
+# realistic scale; beyond it the join falls back to a shuffle.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows.
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Return ``broadcast(df)`` when the rows of ``df`` are small altogether.
 
-    The row count is taken with one small job over the lookup side, so the
-    broadcast is backed by a measured bound rather than a guess. Larger
-    inputs are returned unchanged and Spark plans a shuffle join.
+    One small job over the lookup side measures the rows written as JSON, so
+    wide rows and long arrays count by their size. Larger inputs are returned
+    unchanged and Spark plans a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    row = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    size = df.select(row.alias("bytes")).agg(F.sum("bytes")).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

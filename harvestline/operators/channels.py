@@ -62,50 +62,34 @@ def _pairs(files: Column) -> Column:
 def file_overlap(lines: DataFrame) -> DataFrame:
     """Pairs of files of one logger that hold the same reading times.
 
-    One grouping per ``(logger, time)`` collects the files holding that
-    reading and which of them hold identical line text. Readings are then
-    counted per distinct set of files, and pairs are formed once per set,
-    not once per timestamp; a timestamp counts at most once per pair.
+    One grouping per ``(logger, time)`` notes which files hold that reading,
+    those with identical line text together. Readings are counted per such
+    pattern and pairs are formed once per pattern, not once per timestamp; a
+    timestamp counts at most once per pair.
     """
     parsed = lines_with_time(lines).where(F.col("time").isNotNull())
-    per_time = parsed.groupBy("datalogger", "time").agg(
-        F.array_sort(F.collect_set("source_file")).alias("files"),
-        F.collect_set(F.struct("line", "source_file")).alias("entries"),
-    ).where(F.size("files") > 1)
-    identical = F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.array_distinct(F.transform("entries", lambda e: e["line"])),
-                lambda text: _pairs(
-                    F.array_sort(
-                        F.transform(
-                            F.filter("entries", lambda e: e["line"] == text),
-                            lambda e: e["source_file"],
-                        )
-                    )
-                ),
-            )
-        )
-    )
-    # Both kinds of pair sets come from the same row, so one scan feeds both.
-    kinds = F.array(
-        F.struct(F.lit(True).alias("all"), _pairs(F.col("files")).alias("pairs")),
-        F.struct(F.lit(False).alias("all"), F.array_sort(identical).alias("pairs")),
+    alike = F.transform(
+        F.array_distinct(F.transform("entries", lambda e: e["line"])),
+        lambda text: F.array_sort(
+            F.transform(F.filter("entries", lambda e: e["line"] == text), lambda e: e["source_file"])
+        ),
     )
-    sets = (
-        per_time.select("datalogger", F.explode(kinds).alias("s"))
-        .where(F.size("s.pairs") > 0)
-        .groupBy("datalogger", F.col("s.all").alias("all"), F.col("s.pairs").alias("pairs"))
+    patterns = (
+        parsed.groupBy("datalogger", "time")
+        .agg(F.collect_set(F.struct("line", "source_file")).alias("entries"))
+        .select("datalogger", F.array_sort(F.array_distinct(alike)).alias("alike"))
+        .groupBy("datalogger", "alike")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return (
-        sets.select("datalogger", "all", "n", F.explode("pairs").alias("p"))
-        .groupBy("datalogger", F.col("p.a").alias("file_a"), F.col("p.b").alias("file_b"))
-        .agg(
-            F.sum(F.when(F.col("all"), F.col("n"))).alias("n_shared"),
-            F.coalesce(F.sum(F.when(~F.col("all"), F.col("n"))), F.lit(0).cast("long")).alias("n_identical"),
-        )
-        .where(F.col("n_shared").isNotNull())
+    pairs = patterns.select(
+        "datalogger",
+        "n",
+        F.flatten(F.transform("alike", _pairs)).alias("identical"),
+        F.explode(_pairs(F.array_sort(F.array_distinct(F.flatten("alike"))))).alias("p"),
+    )
+    return pairs.groupBy("datalogger", F.col("p.a").alias("file_a"), F.col("p.b").alias("file_b")).agg(
+        F.sum("n").alias("n_shared"),
+        F.sum(F.when(F.array_contains("identical", F.col("p")), F.col("n")).otherwise(0)).alias("n_identical"),
     )
 
 
@@ -163,8 +147,6 @@ def convert_files(
         F.max(~lg.field_count_ok()).alias("bad_count"),
         F.max(lg.field_count_ok() & ~lg.time_ok()).alias("bad_time"),
     )
-    needed = F.array(*[F.lit(c) for c in (lg.TIME_COLUMN, *channels)])
-    header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     per_file_map = (
         headers.select("source_file", "datalogger", F.explode(F.array(*[F.lit(c) for c in channels])).alias("channel_name"))
         .join(sized_broadcast(mapped), ["datalogger", "channel_name"], "left")
@@ -179,7 +161,7 @@ def convert_files(
             "datalogger",
             F.when(F.col("bad_time"), F.lit("bad_timestamp"))
             .when(F.col("bad_count"), F.lit("field_count"))
-            .when(F.exists(needed, lambda n: ~F.array_contains(header, n)), F.lit("missing_column"))
+            .when(lg.lacks_column(channels), F.lit("missing_column"))
             .when(F.col("unmapped"), F.lit("unmapped_channel"))
             .alias("reason"),
         )
@@ -220,10 +202,7 @@ def convert_one_logger(
     from harvestline.functions.timeofday import within_times
 
     headers = materialize(lg.file_headers(lines).where(F.col("datalogger") == F.lit(datalogger)))
-    needed = F.array(*[F.lit(c) for c in (lg.TIME_COLUMN, *channels)])
-    lacking = headers.where(
-        F.exists(needed, lambda n: ~F.array_contains(F.coalesce(F.col("header"), F.array().cast("array<string>")), n))
-    ).select("source_file").limit(20).collect()
+    lacking = headers.where(lg.lacks_column(channels)).select("source_file").limit(20).collect()
     if lacking:
         raise ValueError(
             "files lack a required column: " + ", ".join(r["source_file"] for r in lacking)

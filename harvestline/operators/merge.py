@@ -9,14 +9,15 @@ an incoming non-null value wins, and an incoming NULL never erases a cell.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from harvestline.sources.sheets import NAME_ROW, row_cells
+from harvestline.functions.missing import non_blank
+from harvestline.sources.sheets import NAME_ROW, cast_cell, row_cells
 
 MODES = ("fill", "overwrite")
 
@@ -29,6 +30,15 @@ SENSOR_KEY_ROLES = (
 )
 
 
+# Key columns of the sheets that several people fill in: entity, date, level.
+SHARED_SHEETS = {
+    "FINAL_GROWTH": ("treatment_number", "date_of_measurement", None),
+    "WEATHER_DAILY": ("weather_station_id", "weather_date", None),
+    "SOIL_LAYERS": ("sampling_location_number", "date_of_measurement", "layer_top_depth"),
+    "SOIL_EXTRA": ("sampling_location_number", "date_of_measurement", "layer_top_depth"),
+}
+
+
 def _q(name: str) -> str:
     return f"`{name}`"
 
@@ -141,3 +151,48 @@ def order_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     publishing, never between steps.
     """
     return df.orderBy(*[F.asc_nulls_last(F.col(_q(k))) for k in keys])
+
+
+def combine_workbooks(
+    cells: DataFrame, sheets: Mapping[str, Sequence[str | None]] = SHARED_SHEETS, name_row: int = NAME_ROW
+) -> DataFrame:
+    """One value per sheet name, key and variable over all workbooks.
+
+    The first non-blank cell by workbook, row and column gives ``value``;
+    ``n_values`` counts the distinct texts, so more than one tells that the
+    workbooks disagree. A missing key column or cell is a NULL key, and NULL
+    keys belong together. Only single sheet rows are gathered in one place.
+    """
+    cells = cells.where(F.col("sheet").isin(*sheets))
+    names = row_cells(cells, name_row).select("workbook", "sheet_idx", "col", F.col("value").alias("variable"))
+    data = cells.where((F.col("row") > name_row) & non_blank("value")).join(
+        names.where(non_blank("variable")), ["workbook", "sheet_idx", "col"]
+    )
+
+    def is_key(place: int):
+        named = [
+            (F.col("sheet") == sheet) & (F.col("variable") == keys[place])
+            for sheet, keys in sheets.items()
+            if keys[place]
+        ]
+        return reduce(lambda a, b: a | b, named, F.lit(False))
+
+    def key(place: int, type_name: str):
+        return cast_cell(F.max(F.when(is_key(place), F.col("value"))), type_name)
+
+    cell = F.struct("workbook", "row", "col", "value", "variable")
+    rows = data.groupBy("workbook", "sheet_idx", "sheet", "row").agg(
+        key(0, "bigint").alias("entity_id"),
+        key(1, "date").alias("date"),
+        key(2, "double").alias("level"),
+        F.collect_list(F.when(~(is_key(0) | is_key(1) | is_key(2)), cell)).alias("found"),
+    )
+    found = rows.select("sheet", "entity_id", "date", "level", F.explode("found").alias("c"))
+    return (
+        found.groupBy("sheet", "entity_id", "date", "level", F.col("c.variable").alias("variable"))
+        .agg(F.min("c").alias("first"), F.count_distinct("c.value").alias("n_values"))
+        .select(
+            "sheet", "entity_id", "date", "level", "variable",
+            F.col("first.value").alias("value"), F.col("first.workbook").alias("workbook"), "n_values",
+        )
+    )

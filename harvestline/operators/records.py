@@ -187,3 +187,27 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("dataset_id", "time", "value").agg(
         F.min("loaded_at").alias("loaded_at")
     )
+
+
+def compare_with_store(readings: DataFrame, records: DataFrame) -> DataFrame:
+    """Readings ``(time, dataset_id, value)`` against what the store holds.
+
+    ``store_value`` is the store's latest value of that series and time.
+    ``status`` is ``new`` where the store has no row, ``same`` for equal
+    values (two missing ones too) and ``differs`` otherwise. Only the
+    readings' own series and time range are looked up in the store.
+    """
+    series = sized_broadcast(readings.select("dataset_id").distinct())
+    first, last = readings.agg(F.min("time"), F.max("time")).first()
+    held = records.where(F.col("time").between(F.lit(first), F.lit(last))).join(series, "dataset_id", "left_semi")
+    store = latest_per_key(held).select(
+        "dataset_id", "time", F.col("value").alias("store_value"), F.lit(True).alias("held")
+    )
+    status = (
+        F.when(F.col("held").isNull(), F.lit("new"))
+        .when(F.col("value").eqNullSafe(F.col("store_value")), F.lit("same"))
+        .otherwise(F.lit("differs"))
+    )
+    return readings.join(store, ["dataset_id", "time"], "left").select(
+        "time", "dataset_id", "value", "store_value", status.alias("status")
+    )

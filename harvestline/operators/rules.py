@@ -3,15 +3,20 @@ report the ones an export would skip, and lay rule results out wide."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestline.config import sized_broadcast
 from harvestline.functions.aggregates import AGGREGATIONS
+from harvestline.functions.missing import non_blank
 from harvestline.functions.rules import rule_matches, strip_blanks
-from harvestline.sources.sheets import NAME_ROW, row_cells
+from harvestline.sources.sheets import NAME_ROW, header_pairs, row_cells
+
+# Divisors that turn a value type's unit into a template's unit. Radiation is
+# a mean power held for a day.
+UNIT_DIVISORS = {("%", "m3/m3"): 100.0, ("hPa", "kPa"): 10.0, ("W/m2", "MJ/m2"): 11.574}
 
 
 def extract_rules(valuetypes: DataFrame) -> DataFrame:
@@ -140,3 +145,39 @@ def sequential_merge(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
         first_non_null_by(F.col("value"), order).alias("value_fill"),
         last_non_null_by(F.col("value"), order).alias("value_overwrite"),
     )
+
+
+def rule_unit_conflicts(
+    rules: DataFrame,
+    valuetypes: DataFrame,
+    cells: DataFrame,
+    divisors: Mapping[tuple[str, str], float] = UNIT_DIVISORS,
+) -> DataFrame:
+    """Usable rules whose divisor does not lead to the template column's unit.
+
+    One row per rule and workbook that has a sheet for its variable, if the
+    rule's divisor (1 when it has none) is not the expected one, or none is
+    known. Equal units expect 1, the pairs in ``divisors`` theirs. Units
+    compare exactly as stored.
+    """
+    columns = (
+        header_pairs(cells)
+        .groupBy("workbook", "sheet_idx", F.col("variable_name").alias("variable"))
+        .agg(F.min_by("unit_or_type", "col").alias("template_unit"))
+    )
+    targets = route_variable(rules, cells).join(columns, ["workbook", "sheet_idx", "variable"], "left")
+    unit, template = F.col("unit"), F.col("template_unit")
+    expected = F.when(non_blank(unit) & (unit == template), F.lit(1.0))
+    for (source, target), divisor in divisors.items():
+        expected = expected.when((unit == source) & (template == target), F.lit(divisor))
+    return (
+        rules.where(F.col("problem").isNull())
+        .join(sized_broadcast(valuetypes.select("valuetype_id", "unit")), "valuetype_id")
+        .join(sized_broadcast(targets), "variable")
+        .withColumn("expected_divisor", expected)
+        .where(~F.coalesce(F.col("divisor"), F.lit(1.0)).eqNullSafe(F.col("expected_divisor")))
+        .select(
+            "workbook", "valuetype_id", "rule_idx", "variable", "sheet",
+            "unit", "template_unit", "divisor", "expected_divisor",
+        )
+    )

@@ -20,9 +20,9 @@ from harvestline.config import new_work_dir
 from harvestline.functions.timeofday import format_hms, within_days
 from harvestline.operators import observations as obs_ops
 from harvestline.plans import sensor
-from harvestline.plans.workbooks import sheet_cells_sql
+from harvestline.plans.workbooks import sheet_cells_sql, sheet_time_us
 from harvestline.operators import rules as rule_ops
-from harvestline.operators.merge import MODES, merge_cells, order_by_keys
+from harvestline.operators.merge import MODES, common_keys, merge_cells, order_by_keys
 from harvestline.sources import publish as pub
 from harvestline.sources import tables
 from harvestline.sources.sheets import NAME_ROW, row_cells, sheet_table
@@ -233,6 +233,136 @@ def export_skipped_by_site(
     )
 
 
+def _existing_rows(spark: SparkSession, root: str, workbook: str, sheet: str) -> DataFrame:
+    """A template sheet's rows, with every column that any workbook has there."""
+    rows = sheet_table(tables.workbook_cells(spark, root), sheet)
+    return rows.where(F.col("workbook") == F.lit(workbook)).drop("workbook", "_row")
+
+
+def _published(spark: SparkSession, merged: DataFrame, keys: list[str], workbook: str, sheet: str) -> DataFrame:
+    out, name = new_work_dir(spark, "export"), f"{workbook}__{sheet}"
+    pub.publish(spark, order_by_keys(merged, keys), out, name)
+    return pub.read_latest(spark, out, name)
+
+
+def export_single_readings(
+    spark: SparkSession,
+    root: str,
+    valuetype_id: int = 1,
+    variable: str = "soil_moist",
+    divisor: float = 100.0,
+    first_day: str = "2024-04-01",
+    last_day: str = "2024-09-30",
+    workbook: str = "template_00_00.xlsx",
+    sheet: str = "SOIL_LAYERS",
+    site: str = "sampling_location_number",
+    date: str = "date_of_measurement",
+    time: str = "time_of_measurement",
+    level: str = "layer_top_depth",
+) -> DataFrame:
+    """Every reading of one quantity as a row of its own in a template sheet.
+
+    ``site``, ``date``, ``time`` and ``level`` name the sheet's key columns.
+    Times are microseconds since midnight, so readings within one second
+    stay apart. Existing values win, readings fill gaps and add rows.
+    """
+    obs = obs_ops.observations(
+        tables.records(spark, root), tables.datasets(spark, root), first_day, last_day, valuetype_id=valuetype_id
+    )
+    readings = obs.select(
+        F.col("site_id").alias(site),
+        F.col("date").alias(date),
+        F.col("time_of_day_us").alias(time),
+        F.col("level").alias(level),
+        (F.col("value") / F.lit(divisor)).alias(variable),
+    )
+    existing = _existing_rows(spark, root, workbook, sheet).withColumn(time, sheet_time_us(F.col(time)))
+    keys = [site, date, time, level]
+    existing = existing.select(*keys, *[c for c in existing.columns if c not in keys])
+    return _published(spark, merge_cells(existing, readings, keys), keys, workbook, sheet)
+
+
+EXPORT_SINGLE_READINGS_SQL = "WITH " + sheet_cells_sql("SOIL_LAYERS", "AND c.workbook = 'template_00_00.xlsx'") + """,
+texts AS (
+  SELECT f."row", max(value) FILTER (name = 'sampling_location_number') AS site,
+         max(value) FILTER (name = 'date_of_measurement') AS day, max(value) FILTER (name = 'time_of_measurement') AS clock,
+         max(value) FILTER (name = 'layer_top_depth') AS level, max(value) FILTER (name = 'soil_moist') AS soil_moist
+  FROM filled f LEFT JOIN cells c ON c.workbook = f.workbook AND c."row" = f."row"
+  WHERE f.workbook = 'template_00_00.xlsx' GROUP BY f."row"
+), existing AS (
+  SELECT TRY_CAST(site AS BIGINT) AS s, TRY_CAST(day AS DATE) AS d, epoch_us(TRY_CAST(clock AS TIME)) AS t,
+         TRY_CAST(level AS DOUBLE) AS l, TRY_CAST(soil_moist AS DOUBLE) AS v FROM texts
+), incoming AS (
+  SELECT d.site_id AS s, CAST(r.time AS DATE) AS d,
+         epoch_us(r.time) - epoch_us(CAST(CAST(r.time AS DATE) AS TIMESTAMP)) AS t, d.level AS l,
+         CASE WHEN isnan(r.value) THEN NULL ELSE r.value END / 100 AS v
+  FROM records r JOIN datasets d USING (dataset_id)
+  WHERE d.valuetype_id = 1 AND r.time >= TIMESTAMP '2024-04-01' AND r.time < TIMESTAMP '2024-10-01'
+)
+SELECT coalesce(e.s, i.s) AS sampling_location_number, coalesce(e.d, i.d) AS date_of_measurement,
+       coalesce(e.t, i.t) AS time_of_measurement, coalesce(e.l, i.l) AS layer_top_depth,
+       coalesce(e.v, i.v) AS soil_moist
+FROM existing e FULL JOIN incoming i
+  ON e.s IS NOT DISTINCT FROM i.s AND e.d IS NOT DISTINCT FROM i.d
+ AND e.t IS NOT DISTINCT FROM i.t AND e.l IS NOT DISTINCT FROM i.l
+"""
+
+
+def export_station_sheet(
+    spark: SparkSession,
+    root: str,
+    site_id: int = 100,
+    variables: tuple[str, ...] = ("soil_temp", "gw_depth"),
+    first_day: str = "2024-04-01",
+    last_day: str = "2024-09-30",
+    workbook: str = "template_00_00.xlsx",
+    sheet: str = "SOIL_EXTRA",
+    site: str = "weather_station_id",
+    date: str = "date_of_measurement",
+    time: str = "time_of_measurement",
+    level: str = "layer_top_depth",
+) -> DataFrame:
+    """One station's daily values in a sheet that holds this station alone.
+
+    The sheet's site column, if it has one, is left out, and the rest merges
+    on the key columns that both sides share; a sheet without any is an error.
+    """
+    rules = sensor.extract_rules(spark, root).where(
+        F.col("problem").isNull() & F.col("aggregation").isNotNull() & F.col("variable").isin(*variables)
+    )
+    obs = obs_ops.observations(
+        tables.records(spark, root), tables.datasets(spark, root), first_day, last_day, site_id=site_id
+    )
+    daily = rule_ops.rules_to_wide(obs_ops.apply_rules_daily(obs, rules), ["date", "level"], variables)
+    incoming = daily.withColumnsRenamed({"date": date, "level": level})
+    existing = _existing_rows(spark, root, workbook, sheet).drop(*SITE_COLUMNS, site)
+    keys = common_keys(existing, incoming, [site, date, time, level])
+    return _published(spark, merge_cells(existing, incoming, keys), keys, workbook, sheet)
+
+
+EXPORT_STATION_SHEET_SQL = sensor.converted_rules_sql(
+    "d.site_id = 100 AND r.time >= TIMESTAMP '2024-04-01' AND r.time < TIMESTAMP '2024-10-01'"
+) + ", " + sheet_cells_sql("SOIL_EXTRA", "AND c.workbook = 'template_00_00.xlsx'") + """,
+existing AS (
+  SELECT f."row", TRY_CAST(max(value) FILTER (name = 'date_of_measurement') AS DATE) AS d,
+         TRY_CAST(max(value) FILTER (name = 'layer_top_depth') AS DOUBLE) AS l,
+         TRY_CAST(max(value) FILTER (name = 'soil_temp') AS DOUBLE) AS soil_temp,
+         TRY_CAST(max(value) FILTER (name = 'gw_depth') AS DOUBLE) AS gw_depth
+  FROM filled f LEFT JOIN cells c ON c.workbook = f.workbook AND c."row" = f."row"
+  WHERE f.workbook = 'template_00_00.xlsx' GROUP BY f."row"
+), incoming AS (
+  SELECT date AS d, level AS l,
+         arg_min(value, (valuetype_id, rule_idx)) FILTER (variable = 'soil_temp') AS soil_temp,
+         arg_min(value, (valuetype_id, rule_idx)) FILTER (variable = 'gw_depth') AS gw_depth
+  FROM daily WHERE (valuetype_id, rule_idx) IN (SELECT (valuetype_id, rule_idx) FROM rules WHERE aggregation IS NOT NULL)
+    AND variable IN ('soil_temp', 'gw_depth') GROUP BY date, level
+)
+SELECT coalesce(e.d, i.d) AS date_of_measurement, coalesce(e.l, i.l) AS layer_top_depth,
+       coalesce(e.soil_temp, i.soil_temp) AS soil_temp, coalesce(e.gw_depth, i.gw_depth) AS gw_depth
+FROM existing e FULL JOIN incoming i ON e.d IS NOT DISTINCT FROM i.d AND e.l IS NOT DISTINCT FROM i.l
+"""
+
+
 # ------------------------------------------------------------ backfill
 
 SOIL_KEYS = ("sampling_location_number", "date_of_measurement", "layer_top_depth")

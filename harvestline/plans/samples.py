@@ -18,6 +18,7 @@ from harvestline.operators.merge import (
     order_by_keys,
     project_common_columns,
 )
+from harvestline.operators.rules import first_non_null_by
 from harvestline.sources import publish as pub
 from harvestline.sources import tables
 from harvestline.sources.sheets import NAME_ROW, row_cells, sheet_table
@@ -179,7 +180,9 @@ def template_sheet(
 def _renamed_translated(spark: SparkSession, root: str, sheets, id_sheets=ID_SHEETS) -> DataFrame:
     """Sample rows with standard names; own ids are translated on ``id_sheets``
     and the other sheets keep the treatment number that they carry."""
-    rows = tables.field_samples(spark, root).where(F.col("sheet").isin(*sheets))
+    rows = tables.field_samples(spark, root)
+    if sheets is not None:
+        rows = rows.where(F.col("sheet").isin(*sheets))
     renamed = smp.rename_by_mapping(rows, smp.aliases_resolved(tables.variable_aliases(spark, root)))
     carried = renamed.withColumn("_carried", F.col("treatment_number"))
     translated = smp.translate_ids(carried, smp.ids_resolved(tables.plot_ids(spark, root)))
@@ -259,6 +262,16 @@ def _publish_sheet(
     return pub.read_latest(spark, out, name)
 
 
+def _summarized(rows: DataFrame, schema: StructType, per: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """Means and deviations of the template's measures by treatment and date
+    (and by ``per``), and the template's own key columns."""
+    value_cols = [f.name for f in schema.fields if f.name in rows.columns]
+    keys = [k for k in ("treatment_number", "date_of_measurement") if k in value_cols]
+    time_col = "time_of_measurement" if "time_of_measurement" in value_cols else None
+    measures = [c for c in value_cols if c not in keys and c != time_col and c != "RP"]
+    return smp.summarize_replicates(rows, [*per, *keys], measures, time_column=time_col), keys
+
+
 def import_samples_summarized(
     spark: SparkSession,
     root: str,
@@ -276,11 +289,7 @@ def import_samples_summarized(
     factors = dict(factors or {"plant_ht": 0.01})
     existing, schema = template_sheet(spark, root, workbook, sheet)
     rows = smp.scale_units(_renamed_translated(spark, root, (sample_sheet,), id_sheets), factors)
-    value_cols = [f.name for f in schema.fields if f.name in rows.columns]
-    keys = [k for k in ("treatment_number", "date_of_measurement") if k in value_cols]
-    time_col = "time_of_measurement" if "time_of_measurement" in value_cols else None
-    measures = [c for c in value_cols if c not in keys and c != time_col and c != "RP"]
-    summary = smp.summarize_replicates(rows, keys, measures, time_column=time_col)
+    summary, keys = _summarized(rows, schema)
     incoming = conform_to_schema(summary, schema)
     merged = merge_cells(existing, incoming, keys, mode)
     return _publish_sheet(spark, merged, workbook, sheet, keys)
@@ -428,3 +437,51 @@ def import_samples(
     keys = common_keys(existing, incoming, SAMPLE_KEY_ROLES)
     merged = merge_cells(existing, conform_to_schema(incoming, schema), keys, mode)
     return _publish_sheet(spark, merged, workbook, sheet, keys)
+
+
+def import_field_books(
+    spark: SparkSession,
+    root: str,
+    workbook: str = "template_00_00.xlsx",
+    sheet: str = "FINAL_GROWTH",
+    factors: Mapping[str, float] | None = None,
+    id_sheets: Sequence[str] = ID_SHEETS,
+) -> DataFrame:
+    """All sheets of all field books summarised and filled into a template sheet.
+
+    Books count by name and their sheets by name: the first value for a
+    treatment, date and column stays, as if every sheet were imported after
+    the one before. Existing cells are never replaced.
+    """
+    factors = dict(factors or {"plant_ht": 0.01})
+    cells = tables.workbook_cells(spark, root)
+    existing = sheet_table(cells, sheet).where(F.col("workbook") == F.lit(workbook)).drop("workbook", "_row")
+    rows = smp.scale_units(_renamed_translated(spark, root, None, id_sheets), factors)
+    books = ["workbook", "sheet"]
+    summary, keys = _summarized(rows, existing.schema, per=books)
+    values = [c for c in summary.columns if c not in (*books, *keys)]
+    first = summary.groupBy(*keys).agg(
+        *[first_non_null_by(F.col(c), [F.col(b) for b in books]).alias(c) for c in values]
+    )
+    merged = merge_cells(existing, conform_to_schema(first, existing.schema), keys)
+    return _publish_sheet(spark, merged, workbook, sheet, keys)
+
+
+IMPORT_FIELD_BOOKS_SQL = (
+    IMPORT_SAMPLES_SUMMARIZED_SQL.replace(
+        "SELECT ids.tn AS treatment_number,",
+        "SELECT s.workbook, s.sheet, CASE WHEN s.sheet IN ('Straw', 'Height') THEN ids.tn"
+        " ELSE s.treatment_number END AS treatment_number,",
+    )
+    .replace("WHERE s.sheet = 'Height'", "")
+    .replace("), incoming AS (\n  SELECT ", "), per_sheet AS (\n  SELECT workbook, sheet, ")
+    .replace(
+        "GROUP BY treatment_number, date_of_measurement\n)",
+        """GROUP BY workbook, sheet, treatment_number, date_of_measurement
+), incoming AS (
+  SELECT treatment_number, date_of_measurement,
+         arg_min(COLUMNS(* EXCLUDE (workbook, sheet, treatment_number, date_of_measurement)), (workbook, sheet))
+  FROM per_sheet GROUP BY treatment_number, date_of_measurement
+)""",
+    )
+)

@@ -708,3 +708,30 @@ SELECT site_id AS weather_station_id, date AS weather_date,
   arg_min(value, (valuetype_id, rule_idx)) FILTER (WHERE variable = 'evap_sum') AS evap_sum
 FROM daily GROUP BY site_id, date
 """
+
+
+def rule_unit_check(spark: SparkSession, root: str) -> DataFrame:
+    """Export rules whose divisor does not fit the units of both sides."""
+    return rule_ops.rule_unit_conflicts(
+        _rules(spark, root), tables.valuetypes(spark, root), tables.workbook_cells(spark, root)
+    )
+
+
+RULE_UNIT_CHECK_SQL = "WITH" + RULES_CTE + ROUTES_CTE + """, units AS (
+  SELECT n.workbook, n.sheet_idx, n.value AS variable, arg_min_null(u.value, n.col) AS template_unit
+  FROM workbook_cells n LEFT JOIN workbook_cells u
+    ON u.workbook = n.workbook AND u.sheet_idx = n.sheet_idx AND u.col = n.col AND u."row" = 3
+  WHERE n."row" = 4 GROUP BY ALL
+), checked AS (
+  SELECT t.workbook, r.valuetype_id, r.rule_idx, r.variable, t.sheet, v.unit, u.template_unit, r.divisor,
+         CASE WHEN v.unit = '' OR u.template_unit = '' THEN NULL
+              WHEN v.unit = u.template_unit THEN 1.0::DOUBLE
+              WHEN v.unit = '%' AND u.template_unit = 'm3/m3' THEN 100.0
+              WHEN v.unit = 'hPa' AND u.template_unit = 'kPa' THEN 10.0
+              WHEN v.unit = 'W/m2' AND u.template_unit = 'MJ/m2' THEN 11.574 END AS expected_divisor
+  FROM rules r JOIN valuetypes v USING (valuetype_id) JOIN routes t ON t.variable = r.variable
+  LEFT JOIN units u ON u.workbook = t.workbook AND u.sheet_idx = t.sheet_idx AND u.variable = r.variable
+  WHERE r.problem IS NULL
+)
+SELECT * FROM checked WHERE expected_divisor IS NULL OR coalesce(divisor, 1) <> expected_divisor
+"""

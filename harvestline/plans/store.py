@@ -12,6 +12,7 @@ from harvestline.operators import records as rec_ops
 from harvestline.operators.observations import observations
 from harvestline.sources import publish as pub
 from harvestline.sources import tables
+from harvestline.streaming.records import buckets_for, read_store, upsert_into_store
 
 
 def normalize_missing(spark: SparkSession, root: str) -> DataFrame:
@@ -115,29 +116,20 @@ GROUP BY dataset_id
 """
 
 
-def merge_batch_into_store(
-    spark: SparkSession, store_root: str, batch: DataFrame, name: str = "records"
-) -> str:
-    """Publish a new store version holding ``batch`` merged into the latest one.
-
-    The earlier version stays readable. Merging is the latest-value rule of
-    :func:`records.latest_per_key`, so re-running a batch changes nothing.
-    """
-    current = pub.read_latest(spark, store_root, name)
-    merged = rec_ops.latest_per_key(current.unionByName(batch.select(*current.columns)))
-    return pub.publish(spark, merged, store_root, name)
-
-
 def records_upsert(
     spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00"
 ) -> DataFrame:
-    """Build a store from rows loaded before ``cutoff`` and merge the rest in."""
+    """Build a store from rows loaded before ``cutoff`` and merge the rest in.
+
+    The store is kept by day, so the merge rewrites only the days it touches.
+    """
     records = tables.records(spark, root)
     c = F.lit(cutoff).cast("timestamp_ntz")
-    store_root = new_work_dir(spark, "records_upsert")
-    pub.publish(spark, rec_ops.latest_per_key(records.where(F.col("loaded_at") < c)), store_root, "records")
-    merge_batch_into_store(spark, store_root, records.where(F.col("loaded_at") >= c))
-    return pub.read_latest(spark, store_root, "records")
+    store = new_work_dir(spark, "records_upsert")
+    buckets = buckets_for(spark, tables.table_path(root, "records"), days=183)
+    upsert_into_store(spark, records.where(F.col("loaded_at") < c), store, buckets)
+    upsert_into_store(spark, records.where(F.col("loaded_at") >= c), store, buckets)
+    return read_store(spark, store)
 
 
 RECORDS_UPSERT_SQL = """

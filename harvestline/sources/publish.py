@@ -12,8 +12,11 @@ local folders and cluster storage.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from harvestline.functions.missing import nan_to_null
@@ -71,6 +74,52 @@ def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_version(spark, root, name, done[-1])
 
 
+# ------------------------------------------------- tables kept by partition
+
+# What Spark names the folder of a NULL partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_folder(by: Sequence[str]) -> Column:
+    parts = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION))) for c in by]
+    return F.concat_ws("/", *parts).alias("partition")
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, by: Sequence[str]) -> None:
+    """Replace the partitions of ``table`` that ``rows`` touch, keep all others.
+
+    The rows go to a folder of their own. Only then does a new version of the
+    manifest, which names the current folder of every partition, switch
+    readers over. A job that dies earlier leaves the table as it was.
+    """
+    run = f"run={uuid.uuid4().hex}"
+    rows.repartition(*by).write.partitionBy(*by).parquet(f"{table}/data/{run}")
+    written = spark.read.parquet(f"{table}/data/{run}").select(*by).distinct()
+    manifest = written.select(_partition_folder(by), F.lit(run).alias("run"))
+    if completed_versions(spark, table, "manifest"):
+        held = read_latest(spark, table, "manifest")
+        manifest = manifest.unionByName(held.join(manifest, "partition", "left_anti"))
+    publish(spark, manifest.coalesce(1), table, "manifest")
+
+
+def read_partitions(
+    spark: SparkSession, table: str, touched: DataFrame | None = None
+) -> DataFrame | None:
+    """Current rows of a table kept by :func:`replace_partitions`.
+
+    With ``touched`` (distinct values of the partition columns), only those
+    partitions are read. ``None`` if there is nothing to read. The driver
+    handles the folder names, as for any file listing.
+    """
+    if not completed_versions(spark, table, "manifest"):
+        return None
+    manifest = read_latest(spark, table, "manifest")
+    if touched is not None:
+        manifest = manifest.join(touched.select(_partition_folder(touched.columns)), "partition", "left_semi")
+    paths = [f"{table}/data/{r['run']}/{r['partition']}" for r in manifest.collect()]
+    return spark.read.option("basePath", f"{table}/data").parquet(*paths) if paths else None
+
+
 # ------------------------------------------------------------- CSV records
 
 RECORDS_CSV_SCHEMA = StructType(

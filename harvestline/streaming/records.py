@@ -8,9 +8,9 @@ exactly what it wrote before.
 
 Tables are partitioned by the reading's calendar date (the store also by a
 hash bucket of the key), so a micro-batch only rewrites the partitions it
-touches; a late row rewrites its own day's bucket. Before a partition is
-overwritten the merged rows are checkpointed, which cuts the lineage to the
-files being replaced.
+touches; a late row rewrites its own day's bucket. Rewritten partitions go
+to new folders before a manifest switches readers to them, so a job that
+dies in between loses nothing.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
-from harvestline.config import materialize
 from harvestline.functions.missing import nan_to_null
 from harvestline.functions.timeofday import day_of
 from harvestline.operators import records as rec_ops
+from harvestline.sources import publish as pub
 
 RECORDS_SCHEMA = StructType(
     [
@@ -57,21 +57,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and len(fs.listStatus(p)) > 0
 
 
-def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, by=("date",)) -> None:
-    """Overwrite the partitions present in ``rows``, keep all others.
-
-    Rows are clustered by the partition columns first, so each partition is
-    written by one task as one file instead of one file per task.
-    """
-    cut = materialize(rows)
-    (
-        cut.repartition(*by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(table)
-    )
-
-
 def _bucket(n: int = STORE_BUCKETS):
     return F.pmod(F.xxhash64("dataset_id", "time"), F.lit(n)).cast("int")
 
@@ -89,11 +74,6 @@ def buckets_for(spark: SparkSession, source: str, days: int) -> int:
     return max(1, int(-(-per_day // TARGET_PARTITION_BYTES)))
 
 
-def _touched_days(df: DataFrame) -> list:
-    """Calendar days a micro-batch touches (a handful per batch)."""
-    return [r["date"] for r in df.select("date").distinct().collect()]
-
-
 def upsert_into_store(
     spark: SparkSession, batch: DataFrame, table: str, buckets: int = STORE_BUCKETS
 ) -> None:
@@ -102,22 +82,18 @@ def upsert_into_store(
     Only the ``(date, bucket)`` partitions holding a key of the batch are
     read and rewritten.
     """
-    b = rec_ops.latest_per_key(batch).withColumn("date", day_of("time")).withColumn("bucket", _bucket(buckets))
-    touched = b.select("date", "bucket").distinct().collect()
-    if not touched:
-        return
-    merged = b.drop("date", "bucket")
-    if _exists(spark, table):
-        pairs = spark.createDataFrame(touched, "date date, bucket int")
-        current = (
-            spark.read.parquet(table)
-            .where(F.col("date").isin(sorted({r[0] for r in touched})) & F.col("bucket").isin(sorted({r[1] for r in touched})))
-            .join(F.broadcast(pairs), ["date", "bucket"], "left_semi")
-            .select(*RECORDS_SCHEMA.names)
-        )
-        merged = merged.unionByName(current)
-    out = rec_ops.latest_per_key(merged).withColumn("date", day_of("time")).withColumn("bucket", _bucket(buckets))
-    _replace_partitions(spark, out, table, ("date", "bucket"))
+    place = {"date": day_of("time"), "bucket": _bucket(buckets)}
+    latest = rec_ops.latest_per_key(batch).persist()
+    try:
+        if latest.isEmpty():
+            return
+        merged = latest
+        current = pub.read_partitions(spark, table, latest.select(*[c.alias(n) for n, c in place.items()]).distinct())
+        if current is not None:
+            merged = rec_ops.latest_per_key(latest.unionByName(current.select(*RECORDS_SCHEMA.names)))
+        pub.replace_partitions(spark, merged.withColumns(place), table, list(place))
+    finally:
+        latest.unpersist()
 
 
 def start_upsert(
@@ -143,7 +119,8 @@ def start_upsert(
 
 
 def read_store(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*RECORDS_SCHEMA.names)
+    rows = pub.read_partitions(spark, table)
+    return spark.createDataFrame([], RECORDS_SCHEMA) if rows is None else rows.select(*RECORDS_SCHEMA.names)
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -186,19 +163,18 @@ def replace_daily_rows(spark: SparkSession, updated: DataFrame, table: str) -> N
         "first_time",
         "last_time",
     )
-    days = _touched_days(rows)
-    if not days:
-        return
-    merged = rows
-    if _exists(spark, table):
-        kept = (
-            spark.read.parquet(table)
-            .where(F.col("date").isin(days))
-            .join(rows.select("dataset_id", "date"), ["dataset_id", "date"], "left_anti")
-            .select(*DAILY_COLUMNS)
-        )
-        merged = rows.unionByName(kept)
-    _replace_partitions(spark, merged, table)
+    rows = rows.persist()
+    try:
+        if rows.isEmpty():
+            return
+        merged = rows
+        current = pub.read_partitions(spark, table, rows.select("date").distinct())
+        if current is not None:
+            kept = current.join(rows.select("dataset_id", "date"), ["dataset_id", "date"], "left_anti")
+            merged = rows.unionByName(kept.select(*DAILY_COLUMNS))
+        pub.replace_partitions(spark, merged, table, ["date"])
+    finally:
+        rows.unpersist()
 
 
 def start_daily(
@@ -217,7 +193,11 @@ def start_daily(
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*DAILY_COLUMNS)
+    """The daily table; it exists once a reading has arrived."""
+    rows = pub.read_partitions(spark, table)
+    if rows is None:
+        raise FileNotFoundError(f"no daily statistics under {table}")
+    return rows.select(*DAILY_COLUMNS)
 
 
 def pass_first_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
@@ -227,28 +207,31 @@ def pass_first_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, ta
     its own output and compares only against earlier batches, on the days
     it touches.
     """
-    firsts = rec_ops.first_arrivals(batch).withColumn("date", day_of("time"))
-    days = _touched_days(firsts)
-    if not days:
-        return
-    new = firsts
-    if _exists(spark, table):
-        seen = (
-            spark.read.parquet(table)
-            .where((F.col("batch") < F.lit(batch_id)) & F.col("date").isin(days))
-            .select("dataset_id", "time", "value")
-        )
-        cond = (
-            firsts["dataset_id"].eqNullSafe(seen["dataset_id"])
-            & firsts["time"].eqNullSafe(seen["time"])
-            & firsts["value"].eqNullSafe(seen["value"])
+    firsts = rec_ops.first_arrivals(batch).withColumn("date", day_of("time")).persist()
+    try:
+        days = [r["date"] for r in firsts.select("date").distinct().collect()]
+        if not days:
+            return
+        new = firsts
+        if _exists(spark, table):
+            seen = (
+                spark.read.parquet(table)
+                .where((F.col("batch") < F.lit(batch_id)) & F.col("date").isin(days))
+                .select("dataset_id", "time", "value")
+            )
+            cond = (
+                firsts["dataset_id"].eqNullSafe(seen["dataset_id"])
+                & firsts["time"].eqNullSafe(seen["time"])
+                & firsts["value"].eqNullSafe(seen["value"])
+            )
+            new = firsts.join(seen, cond, "left_anti")
+        (
+            new.write.mode("overwrite")
+            .partitionBy("date")
+            .parquet(f"{table.rstrip('/')}/batch={batch_id}")
         )
-        new = firsts.join(seen, cond, "left_anti")
-    (
-        new.write.mode("overwrite")
-        .partitionBy("date")
-        .parquet(f"{table.rstrip('/')}/batch={batch_id}")
-    )
+    finally:
+        firsts.unpersist()
 
 
 def start_dedup(

@@ -240,7 +240,8 @@ def test_logger_scan_fails_on_malformed_line(spark):
     bad = _logger(spark).union(spark.createDataFrame([("f1", 8, '"2026-05-14 10:0')], "source_file string, line_no long, line string"))
     with pytest.raises(Exception, match="f1 line 8"):
         lg.logger_scan(bad).count()
-    assert lg.logger_scan(bad, strict=False).count() == 3
+    assert lg.logger_scan(bad, strict=False, channels=TWO).count() == 3
+    assert lg.logger_scan(bad, strict=False).isEmpty()  # the file lacks ten channels
     reasons = rows(lg.logger_bad_lines(bad), "line_no", "reason")
     assert (8, "field_count") in reasons and (2, "missing_column") in reasons
 

@@ -55,6 +55,10 @@ CASES = [
     (workbooks.template_gap_report, workbooks.TEMPLATE_GAP_REPORT_SQL),
     (workbooks.glossary_unit_conflicts, workbooks.GLOSSARY_UNIT_CONFLICTS_SQL),
     (workbooks.publish_table, workbooks.PUBLISH_TABLE_SQL),
+    (workbooks.merge_workbooks, workbooks.MERGE_WORKBOOKS_SQL),
+    (sensor.rule_unit_check, sensor.RULE_UNIT_CHECK_SQL),
+    (samples.import_field_books, samples.IMPORT_FIELD_BOOKS_SQL),
+    (export.export_station_sheet, export.EXPORT_STATION_SHEET_SQL),
 ]
 
 
@@ -88,3 +92,11 @@ def test_backfill_matches_single_merge_sql(spark):
     cols, expected = duckdb_rows(export.EXPORT_INCREMENTAL_RERUN_SQL, root)
     assert df.columns == cols
     assert_same_rows(df.collect(), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_single_readings_match_sql(spark, scale):
+    """The SQL states the keys and the exported variable, not the other cells."""
+    root = data_dir(scale)
+    cols, expected = duckdb_rows(export.EXPORT_SINGLE_READINGS_SQL, root)
+    assert_same_rows(export.export_single_readings(spark, root).select(*cols).collect(), expected)

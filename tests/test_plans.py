@@ -1,5 +1,5 @@
-"""Physical plans: filters reach the scan, lookups are broadcast, and only
-workbook decoding runs Python on the executors."""
+"""Physical plans: filters reach the scan, lookups are broadcast, logger lines
+are split once, and no Python runs on the executors."""
 
 from harvestline.plans import loggers, sensor, store, workbooks
 from tests.compare import data_dir
@@ -36,3 +36,9 @@ def test_no_python_on_executors(spark):
     ):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_logger_lines_are_split_once(spark):
+    df = loggers.unpivot_channels(spark, data_dir("sf0.01"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
