@@ -90,15 +90,17 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, by: Seq
 
     The rows go to a folder of their own. Only then does a new version of the
     manifest, which names the current folder of every partition, switch
-    readers over. A job that dies earlier leaves the table as it was.
+    readers over. A job that dies earlier leaves the table as it was. The
+    driver handles the names of folders, as for any file listing.
     """
     run = f"run={uuid.uuid4().hex}"
     rows.repartition(*by).write.partitionBy(*by).parquet(f"{table}/data/{run}")
-    written = spark.read.parquet(f"{table}/data/{run}").select(*by).distinct()
-    manifest = written.select(_partition_folder(by), F.lit(run).alias("run"))
+    files = spark.read.parquet(f"{table}/data/{run}").inputFiles()
+    current = {}
     if completed_versions(spark, table, "manifest"):
-        held = read_latest(spark, table, "manifest")
-        manifest = manifest.unionByName(held.join(manifest, "partition", "left_anti"))
+        current = {r["partition"]: r["run"] for r in read_latest(spark, table, "manifest").collect()}
+    current |= {f.split(f"/{run}/")[1].rsplit("/", 1)[0]: run for f in files}
+    manifest = spark.createDataFrame(list(current.items()), "partition string, run string")
     publish(spark, manifest.coalesce(1), table, "manifest")
 
 
