@@ -152,13 +152,14 @@ def links(members: DataFrame, similarity: float) -> DataFrame:
     """Links ``(a, b)`` that connect all similar sets of each family.
 
     ``members`` has ``id``, ``family``, ``size`` and ``runs``. Large families
-    are dealt into blocks and every two blocks of a family and size band meet.
+    are dealt into blocks and every two blocks of a family and size band meet;
+    a family that fits one block is compared as it is.
     """
     percent = round(100 * similarity)
     band = size_band(F.col("size"), similarity)
-    banded = members.select(
-        "id", "family", F.explode(F.array(band, band + 1)).alias("band")
-    )
+    fits = members.groupBy("family").agg((F.count("*") <= BLOCK).alias("fits"))
+    bands = F.when(F.col("fits"), F.array(F.lit(0))).otherwise(F.array(band, band + 1))
+    banded = members.join(fits, "family").select("id", "family", F.explode(bands).alias("band"))
     blocks = (
         banded.groupBy("family", "band")
         .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
@@ -212,7 +213,10 @@ def near_duplicates(
     )
     representatives = stored(groups, "representatives")
     family = stored(families(representatives.drop("key"), similarity), "families")
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(family, "id")
+    # Families grow with the corpus, so they are never broadcast.
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(
+        family.hint("merge"), "id"
+    )
     members = (
         texts.dropDuplicates(["id"])
         .withColumn("runs", full_set(F.col("text"), words))
