@@ -5,6 +5,10 @@ share of all slots) releases block ``k`` at slot ``floor(k / w)`` and wants it
 placed before slot ``ceil((k + 1) / w)``. Filling every slot with the released
 block of the earliest deadline keeps each source within one block of its exact
 share at all times, as long as it has blocks left.
+
+Long runs are planned in stretches, side by side. How many blocks each source
+has placed where two stretches meet is found by filling the stretch before from
+a state that can be stated directly; both sides then keep to these numbers.
 """
 
 from __future__ import annotations
@@ -14,11 +18,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestline.config import sized_broadcast
 from harvestline.llm.columns import let
+from harvestline.llm.storage import stored
 
-# Slots after which the schedule repeats; weights are rounded to whole slots.
-PERIOD = 1000
 BLOCK_DOCUMENTS = 64
+# Weights are whole numbers of about this sum, so that slots are computed exactly.
+PARTS = 1 << 32
+# Fewest slots of a stretch that is planned by itself.
+STRETCH = 1000
+# Slots that are listed together before they join the others of their stretch.
+LISTED = 256
+NEVER = (1 << 63) - 1
 
 
 def target_weights(docs: DataFrame, source: str, damping: float) -> DataFrame:
@@ -31,81 +42,143 @@ def target_weights(docs: DataFrame, source: str, damping: float) -> DataFrame:
     )
 
 
-def _earliest_deadline_first(quotas: Column, period: int) -> Column:
-    """The source (its place in ``quotas``) that each slot of a period goes to.
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
+
+
+def _due(parts: Column, whole: Column, i: Column, block: Column) -> Column:
+    """The slot before which source ``i`` wants its ``block`` placed."""
+    return _div((block + 1) * whole + parts[i] - 1, parts[i])
+
 
-    ``quotas`` holds every source's slots per period; they add up to ``period``.
+def _state_at(slot: Column, parts: Column, whole: Column) -> Column:
+    """Blocks of each source that are placed before ``slot`` in some valid mix.
+
+    All blocks that are due are placed, and so are as many of the next
+    deadlines as there are slots left.
     """
 
-    def fill(state: Column, slot: Column) -> Column:
-        ready = F.transform(
-            quotas,
-            lambda quota, i: F.when(
-                F.floor(state["done"][i] * period / quota) <= slot,
-                F.struct(F.ceil((state["done"][i] + 1) * period / quota).alias("due"), i.alias("i")),
+    def with_next(placed: Column) -> Column:
+        begun = F.filter(
+            F.transform(
+                placed,
+                lambda k, i: F.when(k * whole < parts[i] * slot, F.struct(_due(parts, whole, i, k).alias("due"), i.alias("i"))),
+            ),
+            lambda x: x.isNotNull(),
+        )
+        left = slot - F.aggregate(placed, F.lit(0).cast("long"), lambda a, k: a + k)
+        return let(
+            F.get(F.sort_array(begun), (left - 1).cast("int")),
+            lambda last: F.transform(
+                placed,
+                lambda k, i: k
+                + F.when(
+                    (k * whole < parts[i] * slot)
+                    & (F.struct(_due(parts, whole, i, k).alias("due"), i.alias("i")) <= last),
+                    1,
+                ).otherwise(0),
             ),
         )
+
+    return let(F.transform(parts, lambda q: _div(q * slot, whole)), with_next)
+
+
+def _filled(
+    placed: Column, goal: Column | None, first: Column, end: Column, parts: Column, whole: Column
+) -> Column:
+    """``struct<next, slots>`` after the slots from ``first`` to before ``end``.
+
+    ``placed`` holds the blocks that each source has placed before, ``next``
+    the block that follows for each, and ``slots`` the block of each slot.
+    No source goes beyond its number in ``goal``.
+    """
+
+    def job(i: Column, k: Column) -> Column:
+        release = _div(k * whole, parts[i])
+        if goal is not None:
+            release = F.when(k < goal[i], release).otherwise(F.lit(NEVER))
+        return F.struct(
+            _due(parts, whole, i, k).alias("due"), i.alias("i"), k.alias("k"), release.alias("release")
+        )
+
+    def fill(state: Column, slot: Column) -> Column:
         return let(
-            F.array_min(F.filter(ready, lambda r: r.isNotNull()))["i"],
+            F.array_min(F.filter(state["next"], lambda x: x["release"] <= slot)),
             lambda chosen: F.struct(
                 F.transform(
-                    state["done"], lambda n, i: n + F.when(i == chosen, 1).otherwise(0)
-                ).alias("done"),
-                F.concat(state["slots"], F.array(chosen)).alias("slots"),
+                    state["next"],
+                    lambda x: F.when(x["i"] == chosen["i"], job(x["i"], x["k"] + 1)).otherwise(x),
+                ).alias("next"),
+                F.concat(state["slots"], F.array(F.struct(chosen["i"].alias("i"), chosen["k"].alias("k")))).alias("slots"),
+            ),
+        )
+
+    def fill_some(state: Column, start: Column) -> Column:
+        none = F.array().cast("array<struct<i:int,k:bigint>>")
+        return let(
+            F.aggregate(
+                F.sequence(start, F.least(start + LISTED, end) - 1),
+                F.struct(state["next"].alias("next"), none.alias("slots")),
+                fill,
+            ),
+            lambda some: F.struct(
+                some["next"].alias("next"), F.concat(state["slots"], F.array(some["slots"])).alias("slots")
             ),
         )
 
-    start = F.struct(
-        F.transform(quotas, lambda _: F.lit(0)).alias("done"),
-        F.array().cast("array<int>").alias("slots"),
+    begin = F.struct(
+        F.transform(placed, lambda k, i: job(i, k)).alias("next"),
+        F.array().cast("array<array<struct<i:int,k:bigint>>>").alias("slots"),
     )
-    return F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill, lambda s: s["slots"])
+    return F.aggregate(F.sequence(first, end - 1, F.lit(LISTED).cast("long")), begin, fill_some)
 
 
-def schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """``(source, slots)``: the slots of one period that belong to each source.
+def schedule(weights: DataFrame) -> DataFrame:
+    """``(_source, _block, _slot)``: the slot of every block of every source.
 
-    Every source gets at least one slot, and the largest remainders share what
-    rounding leaves, so there can be at most ``period`` sources.
+    ``weights`` has ``_source``, a positive ``_weight`` and ``_blocks``. Slots
+    of sources that have run out stay empty.
     """
-    listed = weights.agg(
-        F.sort_array(F.collect_list(F.struct("_source", "_weight"))).alias("_all")
-    ).where(F.size("_all") > 0)
     total = F.aggregate("_all", F.lit(0.0), lambda a, x: a + x["_weight"])
-    listed = listed.withColumn("_total", total).withColumn(
-        "_free",
-        F.when(F.size("_all") <= period, period - F.size("_all")).otherwise(
-            F.raise_error(F.lit(f"more than {period} sources: choose a longer period"))
-        ),
+    listed = (
+        weights.agg(F.sort_array(F.collect_list(F.struct("_source", "_weight", "_blocks"))).alias("_all"))
+        .where(F.size("_all") > 0)
+        .withColumn("_total", total)
+        .withColumn(
+            "_parts",
+            F.transform("_all", lambda x: F.greatest(F.round(x["_weight"] / F.col("_total") * PARTS), F.lit(1)).cast("long")),
+        )
+        .withColumn("_whole", F.aggregate("_parts", F.lit(0).cast("long"), lambda a, q: a + q))
     )
-    exact = listed.select(
-        F.posexplode("_all").alias("_i", "_one"), F.col("_free"), F.col("_total")
-    ).withColumn("_share", F.col("_one._weight") / F.col("_total") * F.col("_free"))
-    quotas = exact.agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct("_i", "_one._source", (1 + F.floor("_share")).cast("int").alias("quota"),
-                         (F.col("_share") - F.floor("_share")).alias("rest"))
-            )
-        ).alias("_q")
-    ).where(F.size("_q") > 0)
-    left = period - F.aggregate("_q", F.lit(0), lambda a, q: a + q["quota"])
-    by_rest = F.transform(
-        F.sort_array(F.transform("_q", lambda q: F.struct(-q["rest"], q["_i"].alias("i")))),
-        lambda r: r["i"],
+    parts, whole = F.col("_parts"), F.col("_whole")
+    ends = F.transform("_all", lambda x, i: _due(parts, whole, i, x["_blocks"] - 1))
+    # Every source has a block in each stretch, so none is ahead of the next one.
+    length = F.greatest(_div(whole, F.array_min(parts)) + 1, F.lit(STRETCH))
+    stretches = (
+        listed.withColumn("_end", F.array_max(ends))
+        .withColumn("_length", F.least(length, F.col("_end")))
+        .select("_all", "_parts", "_whole", "_length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_end") - 1, F.col("_length"))).alias("_first"))
+        .repartition(weights.sparkSession.sparkContext.defaultParallelism, "_first")
     )
-    quotas = quotas.withColumn("_extra", F.slice(by_rest, F.lit(1), left)).withColumn(
-        "_quotas",
-        F.transform(
-            "_q", lambda q: q["quota"] + F.array_contains("_extra", q["_i"]).cast("int")
-        ),
+    first, length = F.col("_first"), F.col("_length")
+
+    def placed_after(start: Column) -> Column:
+        state = let(
+            _state_at(start, parts, whole),
+            lambda placed: _filled(placed, None, start, start + length, parts, whole),
+        )
+        return F.transform(state["next"], lambda x: x["k"])
+
+    before = F.when(first == 0, F.transform(parts, lambda _: F.lit(0).cast("long"))).otherwise(placed_after(first - length))
+    slots = let(
+        F.struct(before.alias("before"), placed_after(first).alias("after")),
+        lambda s: _filled(s["before"], s["after"], first, first + length, parts, whole)["slots"],
     )
     return (
-        quotas.withColumn("_slots", _earliest_deadline_first(F.col("_quotas"), period))
-        .select(F.posexplode("_slots").alias("_slot", "_i"), "_q")
-        .groupBy("_i", F.col("_q")[F.col("_i")]["_source"].alias("_source"))
-        .agg(F.sort_array(F.collect_list("_slot")).alias("_slots"))
-        .select("_source", "_slots")
+        stretches.select("_all", "_first", F.posexplode(F.flatten(slots)).alias("_at", "_one"))
+        .withColumn("_of", F.col("_all")[F.col("_one.i")])
+        .where("_one.k < _of._blocks")
+        .select("_of._source", F.col("_one.k").alias("_block"), (F.col("_first") + F.col("_at")).alias("_slot"))
     )
 
 
@@ -114,7 +187,6 @@ def mix_sources(
     weights: Mapping[str, float] | None = None,
     damping: float = 0.5,
     block_documents: int = BLOCK_DOCUMENTS,
-    period: int = PERIOD,
     source: str = "source",
     key: str = "doc_id",
 ) -> DataFrame:
@@ -123,12 +195,14 @@ def mix_sources(
     Reading the rows by ``mix_slot`` takes each source at its weight until it
     runs out, after which the others keep their proportions. ``weights`` maps
     sources to weights; without it (or for sources it lacks, at the smallest
-    given weight) they follow the document counts, damped. No row is dropped or
+    given weight) they follow the document counts, damped. Weights are positive. No row is dropped or
     repeated. Rows fall into a source's blocks by a hash of ``key``, so blocks
     hold ``block_documents`` rows on average, equal keys share a block, and the
     largest source needs no ordering of its own. A null source is one more
     source; existing columns of the two names are replaced.
     """
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights of sources must be positive")
     docs = docs.drop("mix_slot", "mix_block")
     found = target_weights(docs, source, damping)
     if weights:
@@ -137,26 +211,15 @@ def mix_sources(
             "_weight",
             F.coalesce(given[F.coalesce("_source", F.lit(""))], F.lit(min(weights.values()))),
         )
-    # One row per source; schedule() fails beyond `period` sources.
-    plan = schedule(found, period).join(
-        found.select(F.col("_source").alias("_name"), "_documents"),
-        F.col("_source").eqNullSafe(F.col("_name")),
-    )
-    blocks = F.ceil(F.col("_documents") / block_documents)
-    block = F.pmod(F.xxhash64(F.col(key)), blocks)
-    quota = F.size("_slots")
+    found = stored(found.withColumn("_blocks", F.ceil(F.col("_documents") / block_documents)), "sources")
+    plan = sized_broadcast(stored(schedule(found), "mix"))
     names = docs.columns
+    blocks = found.select(F.col("_source").alias("_name"), "_blocks")
     return (
-        docs.join(
-            F.broadcast(plan.select("_source", "_slots", "_documents")),
-            docs[source].eqNullSafe(F.col("_source")),
-        )
-        .withColumn("mix_block", block)
-        .withColumn(
-            "mix_slot",
-            F.floor(F.col("mix_block") / quota) * period
-            + F.col("_slots")[F.pmod("mix_block", quota).cast("int")],
-        )
+        docs.join(F.broadcast(blocks), docs[source].eqNullSafe(F.col("_name")))
+        .withColumn("mix_block", F.pmod(F.xxhash64(F.col(key)), F.col("_blocks")))
+        .join(plan, F.col("_name").eqNullSafe(F.col("_source")) & (F.col("mix_block") == F.col("_block")))
+        .withColumn("mix_slot", F.col("_slot"))
         .select(*names, "mix_slot", "mix_block")
     )
 

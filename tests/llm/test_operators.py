@@ -174,16 +174,40 @@ def test_fingerprints_estimate_similarity(spark):
 def test_mix_stays_within_one_block_of_the_weights(spark):
     data = [(i, None, None, "big" if i % 3 else f"s{i % 5}") for i in range(6000)] + [(6000, None, None, None)]
     weights = {"big": 3.0, "s0": 1.0, "s1": 2.0, "s2": 1.0}
-    found = mixing.mix_sources(frame(spark, data), weights, block_documents=10, period=100).collect()
+    found = mixing.mix_sources(frame(spark, data), weights, block_documents=10).collect()
     assert sorted(r.doc_id for r in found) == list(range(6001))
     assert len({r.mix_slot for r in found}) == len({(r.source, r.mix_block) for r in found})
-    plan = mixing.schedule(
-        spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 1.0), (None, 1.0)], "_source string, _weight double"), 100
-    ).collect()
-    assert sorted(s for r in plan for s in r._slots) == list(range(100))
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [
+        [5.0, 3.0, 1.0, 1.0],
+        [19**0.5 * 3] + [1.0] * 19,
+        [1.0] * 40 + [0.013, 7.7, 90.0],
+        [(i + 1) ** -1.5 for i in range(60)],
+    ],
+)
+def test_every_prefix_keeps_the_exact_weights(spark, monkeypatch, weights):
+    monkeypatch.setattr(mixing, "STRETCH", 10)
+    shares = np.array(weights) / sum(weights)
+    slots = max(4000, int(3.5 / shares.min()))
+    data = [(f"s{i}" if i else None, w, int(np.ceil(slots * w / sum(weights))) + 1) for i, w in enumerate(weights)]
+    plan = mixing.schedule(spark.createDataFrame(data, "_source string, _weight double, _blocks long")).collect()
+    assert Counter(r._source for r in plan) == {s: n for s, _, n in data}
+    placed = np.zeros((slots, len(weights)))
     for r in plan:
-        for t in range(1, 101):
-            assert abs(sum(s < t for s in r._slots) - len(r._slots) * t / 100) < 1
+        if r._slot < slots:
+            placed[r._slot, int(r._source[1:]) if r._source else 0] += 1
+    assert (placed.sum(axis=1) == 1).all()
+    off = placed.cumsum(axis=0) - np.arange(1, slots + 1)[:, None] * shares
+    assert abs(off).max() < 1 + 1e-5
+
+
+def test_more_sources_than_a_stretch_has_slots(spark):
+    data = [(i, None, None, f"s{i % 1100}") for i in range(2200)]
+    found = mixing.mix_sources(frame(spark, data), block_documents=1).collect()
+    assert sorted(r.doc_id for r in found) == list(range(2200))
 
 
 def test_languages_on_held_out_texts(spark):
