@@ -28,6 +28,8 @@ UNSEEN = 0.05
 # Mean score that a text needs in its best language. Ordinary prose scores above
 # 0 and text of unknown letters or signs near -3.
 MIN_SCORE = -1.0
+# Places that a hash deals texts to when a sample is drawn.
+HASHES = 1 << 40
 
 
 def _trigrams(text: str) -> np.ndarray:
@@ -59,16 +61,24 @@ def fit(
     max_documents: int = 20_000,
     min_documents: int = 5,
 ) -> TextModel:
-    """Fit the text model on at most about ``max_documents`` labelled rows.
+    """Fit the text model on at most about ``max_documents`` rows of each label.
 
-    The rows are chosen by a hash of their text. Labels with fewer than
-    ``min_documents`` of them are left out.
+    The rows are chosen by a hash of their text, so a label is as well known
+    in a large table as in a small one. Labels that fewer than
+    ``min_documents`` rows of the whole table have are left out.
     """
+    place = F.pmod(F.xxhash64(text), F.lit(HASHES)) / HASHES
     rows = labelled.where(F.col(label).isNotNull() & (F.length(F.trim(text)) > 0)).select(
-        F.lower(label).alias("label"), F.col(text).alias("text")
+        F.lower(label).alias("label"), F.col(text).alias("text"), place.alias("place")
     )
-    share = min(1.0, max_documents / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The first place is always in: a label of few, often repeated texts stays.
+    limits = (
+        rows.groupBy("label")
+        .agg(F.count("*").alias("documents"), F.min("place").alias("first"))
+        .where(F.col("documents") >= min_documents)
+        .select("label", F.greatest("first", max_documents / F.col("documents")).alias("last"))
+    )
+    sample = rows.join(F.broadcast(limits), "label").where("place <= last").select("label", "text")
 
     def count(batches):
         for batch in batches:
@@ -79,9 +89,9 @@ def fit(
                 places = np.flatnonzero(counts)
                 yield pa.record_batch(
                     {
-                        "label": pa.array([str(one)] * (len(places) + 1)),
-                        "bucket": pa.array(np.r_[-1, places], pa.int32()),
-                        "n": pa.array(np.r_[len(own), counts[places]], pa.int64()),
+                        "label": pa.array([str(one)] * len(places)),
+                        "bucket": pa.array(places, pa.int32()),
+                        "n": pa.array(counts[places], pa.int64()),
                     }
                 )
 
@@ -96,10 +106,9 @@ def fit(
     tables = {}
     for row in found:
         counts = {c["bucket"]: c["n"] for c in row["counts"]}
-        if counts.pop(-1) >= min_documents:
-            seen = np.zeros(BUCKETS)
-            seen[list(counts)] = list(counts.values())
-            tables[row["label"]] = np.log((1 - UNSEEN) * seen / seen.sum() + UNSEEN / BUCKETS)
+        seen = np.zeros(BUCKETS)
+        seen[list(counts)] = list(counts.values())
+        tables[row["label"]] = np.log((1 - UNSEEN) * seen / seen.sum() + UNSEEN / BUCKETS)
     names = tuple(sorted(tables))
     weights = np.stack([tables[n] for n in names], axis=1) if names else np.empty((BUCKETS, 0))
     return TextModel(names, weights.astype(np.float32))

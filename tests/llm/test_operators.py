@@ -223,6 +223,14 @@ def test_languages_on_held_out_texts(spark):
     assert found[900].language == "aa"
 
 
+def test_rare_languages_stay_in_a_large_table(spark):
+    data = [(i, prose(20, i), "aa", None) for i in range(2000)]
+    data += [(2000 + i, f"fluss stein morgen brief {i}", "bb", None) for i in range(6)]
+    data += [(3000 + i, "río piedra mañana", "cc", None) for i in range(300)]
+    data += [(4000 + i, f"sten flod {i}", "dd", None) for i in range(4)]
+    assert languages.fit(frame(spark, data), max_documents=100).languages == ("aa", "bb", "cc")
+
+
 def test_empty_tables_give_empty_results(spark):
     none, path = frame(spark, []), vocabulary_path("byte_bpe_50k.tiktoken")
     model = languages.fit(none)
