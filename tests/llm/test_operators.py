@@ -259,3 +259,16 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     kept = {r.doc_id for r in found}
     assert all(r.lossless for r in found)
     assert set(range(10, 22)) <= kept and len(kept & {6, 7, 8}) == 1
+
+
+def test_token_table_keeps_the_mix(spark):
+    import corpus_pipeline
+
+    data = [(i, f"text {i}", None, "big" if i % 5 else "small") for i in range(3000)]
+    docs = frame(spark, data).repartition(7)
+    slots = {r.doc_id: r.mix_slot for r in mixing.mix_sources(docs).collect()}
+    for _, stage in corpus_pipeline.STAGES[-2:]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "tested")
+    assert {r.doc_id: r.mix_slot for r in docs.collect()} == slots
+    written = [r.mix_slot for r in corpus_pipeline.tokenized(spark, docs.withColumn("text", F.lit("a")), "").collect()]
+    assert written == sorted(written)
