@@ -252,13 +252,22 @@ def test_empty_tables_give_empty_results(spark):
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
-    frame(spark, [r for r in rows()[:-1]]).withColumn(
+    frame(spark, rows()).withColumn(
         "n_chars", F.char_length("text").cast("long")
     ).write.parquet(str(tmp_path / "documents.parquet"))
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     kept = {r.doc_id for r in found}
     assert all(r.lossless for r in found)
-    assert set(range(10, 22)) <= kept and len(kept & {6, 7, 8}) == 1
+    assert set(range(10, 22)) <= kept and sum(r.doc_id in (6, 7, 8) for r in found) == 1
+
+
+def test_one_row_of_each_group_stays(spark):
+    import corpus_pipeline
+
+    a, b, c = prose(50, 1), prose(50, 2), prose(50, 3)
+    data = [(1, a, None, None), (1, a, None, None), (1, b, None, None), (None, c, None, None), (None, c, None, None)]
+    found = corpus_pipeline.one_of_each_group(spark, frame(spark, data), "").collect()
+    assert sorted(r.text for r in found) == sorted([a, b, c])
 
 
 def test_token_table_keeps_the_mix(spark):
