@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from harvestline.llm import (
     bpe,
+    clusters,
     fingerprints,
     languages,
     lines,
     mixing,
     near_duplicates,
+    packing,
     personal_data,
+    phrases,
     repeats,
     token_counts,
     top_k,
@@ -140,3 +143,29 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
     pages = languages.page_columns(read_table(spark, root, "pages"))
     found = languages.identify(pages, model, declared="declared", levels=["suffix", "domain", "host"])
     return found.select("page_id", "host", "declared", "language", "probability", "recognized")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its cluster, its distance and its centroid's digest."""
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", top_k.scaled_components(F.col("embedding"), 64).alias("vector")
+    )
+    assigned, centroids = clusters.cluster_vectors(vectors, clusters=16, rounds=3, key="vec_id")
+    digests = F.array([F.sha2(F.lit(",".join(map(str, c))), 256) for c in centroids]).cast("array<string>")
+    return clusters.with_inertia(assigned).withColumn("centroid_sha256", F.get(digests, F.col("cluster")))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    docs = read_table(spark, root, "documents").select("lang", "text")
+    return phrases.best_collocations(phrases.collocations(docs), 2000).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score"
+    )
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every part of every document lies in sequences of at most 4096 tokens."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, vocabulary_path("word_bpe_49k.json")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset")
+    )

@@ -1,13 +1,17 @@
-"""Byte-level BPE vocabularies, loaded once per Python worker."""
+"""Vocabularies of public tokenizers, loaded once per Python worker."""
 
 from __future__ import annotations
 
 import base64
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
+import tokenizers
 
 # Split pattern of the byte-level vocabularies: contractions, letters, digits
 # and other signs with an optional leading blank, then runs of white space.
@@ -81,3 +85,58 @@ def is_stable_cut(text: str, i: int) -> bool:
     match of the split pattern, whatever stands further left or right.
     """
     return text[i] in " \n" and not text[i - 1].isspace() and text[i - 1] > " "
+
+
+class WordEncoder:
+    """Token ids of whole texts from a ``.json`` vocabulary that ignores white space.
+
+    Blanks and line ends always part two tokens, and so does the end of a
+    word before a punctuation mark. The library therefore only encodes the
+    distinct strings between them, and the texts are put together from these.
+    """
+
+    # Characters of the strings that are remembered; all are forgotten beyond it.
+    REMEMBERED = 4_000_000
+    # Texts are cut up as long as they hold fewer characters than this together.
+    AT_ONCE = 1 << 20
+
+    def __init__(self, path: str) -> None:
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._library = tokenizers.Tokenizer.from_file(path)
+        self._known, self._size = {"": b""}, 0
+
+    def _learn(self, strings: set[str]) -> None:
+        new, whole = set(), []
+        for s in strings:
+            word = s.rstrip(".,;:!?")
+            if word and word[-1].isalpha() and word != s:
+                whole.append((s, word))
+                new |= {word, s[len(word) :]} - self._known.keys()
+            else:
+                new.add(s)
+        listed = list(new)
+        for s, found in zip(listed, self._library.encode_batch_fast(listed, add_special_tokens=False)):
+            self._known[s] = np.array(found.ids, "<u4").tobytes()
+        for s, word in whole:
+            self._known[s] = self._known[word] + self._known[s[len(word) :]]
+        self._size += sum(map(len, listed)) + sum(len(s) for s, _ in whole)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, four little-endian bytes each; null is empty."""
+        held, size = [], 0
+        for value in texts:
+            text = (value.as_py() or "").replace("\n", " ")
+            held.append(text.split(" "))
+            size += len(text)
+            if size >= self.AT_ONCE:
+                yield from self._joined(held)
+                held, size = [], 0
+        yield from self._joined(held)
+
+    def _joined(self, held: list[list[str]]) -> Iterator[bytes]:
+        if self._size > self.REMEMBERED:
+            self._known, self._size = {"": b""}, 0
+        self._learn({s for strings in held for s in strings} - self._known.keys())
+        for strings in held:
+            yield b"".join(map(self._known.__getitem__, strings))
