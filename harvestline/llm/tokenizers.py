@@ -5,10 +5,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 import tokenizers
@@ -87,6 +87,10 @@ def is_stable_cut(text: str, i: int) -> bool:
     return text[i] in " \n" and not text[i - 1].isspace() and text[i - 1] > " "
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Token ids of whole texts from a ``.json`` vocabulary that ignores white space.
 
@@ -104,6 +108,7 @@ class WordEncoder:
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._library = tokenizers.Tokenizer.from_file(path)
+        self._model = self._library.model
         self._known, self._size = {"": b""}, 0
 
     def _learn(self, strings: set[str]) -> None:
@@ -112,15 +117,20 @@ class WordEncoder:
             word = s.rstrip(".,;:!?")
             if word and word[-1].isalpha() and word != s:
                 whole.append((s, word))
-                new |= {word, s[len(word) :]} - self._known.keys()
+                new.update((word, s[len(word) :]))
             else:
                 new.add(s)
-        listed = list(new)
-        for s, found in zip(listed, self._library.encode_batch_fast(listed, add_special_tokens=False)):
-            self._known[s] = np.array(found.ids, "<u4").tobytes()
+        new -= {s for s in new if s in self._known}
+        # Letters alone are one word whatever the split pattern is.
+        plain = [s for s in new if s.isascii() and s.isalpha()]
+        for s in plain:
+            self._known[s] = _packed([t.id for t in self._model.tokenize(s.lower())])
+        other = list(new.difference(plain))
+        for s, found in zip(other, self._library.encode_batch_fast(other, add_special_tokens=False)):
+            self._known[s] = _packed(found.ids)
         for s, word in whole:
             self._known[s] = self._known[word] + self._known[s[len(word) :]]
-        self._size += sum(map(len, listed)) + sum(len(s) for s, _ in whole)
+        self._size += sum(map(len, new)) + sum(len(s) for s, _ in whole)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, four little-endian bytes each; null is empty."""
@@ -137,6 +147,6 @@ class WordEncoder:
     def _joined(self, held: list[list[str]]) -> Iterator[bytes]:
         if self._size > self.REMEMBERED:
             self._known, self._size = {"": b""}, 0
-        self._learn({s for strings in held for s in strings} - self._known.keys())
+        self._learn({s for strings in held for s in strings if s not in self._known})
         for strings in held:
             yield b"".join(map(self._known.__getitem__, strings))
