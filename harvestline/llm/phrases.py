@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,10 @@ from harvestline.llm.storage import stored
 # Phrases in a leaf before it bursts, and in a whole trie before it is written out.
 LEAF = 1 << 14
 TRIE = 1 << 19
+# Phrases that are counted together before they enter the trie.
+RECENT = 1 << 16
+# Words after which a task looks whether its trie is full.
+STEP = 1 << 13
 # Rows that a task hands on at a time.
 ROWS = 1 << 15
 # Bits of a filter for each phrase in it, and at most. Phrases that pass by
@@ -37,6 +42,7 @@ BITMAP = 1 << 15
 
 _to_lower = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _piece = re.compile(rb"[^.,;:!?\n-\r]+")
+_passed = re.compile(rb"\x01+")
 
 
 class Leaf(dict):
@@ -109,80 +115,94 @@ class PhraseFilter:
         return self._bits[place >> 3] >> (place & 7) & 1 == 1
 
 
+class Numbers(dict):
+    """The number of every word in a task, four bytes each, given when first seen."""
+
+    def __init__(self) -> None:
+        self.words: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> bytes:
+        found = self[word] = len(self.words).to_bytes(4, "little")
+        self.words.append(word)
+        return found
+
+    def of(self, phrase: bytes) -> list[bytes]:
+        return [self.words[int.from_bytes(phrase[i : i + 4], "little")] for i in range(0, len(phrase), 4)]
+
+
+class Passes(dict):
+    """Whether phrases of one language are in a filter, remembered by phrase."""
+
+    def __init__(self, known: PhraseFilter, lang: bytes) -> None:
+        self._known, self._lang = known, lang
+
+    def __missing__(self, phrase: bytes) -> bool:
+        found = self[phrase] = self._known(self._lang, phrase)
+        return found
+
+    def stretches(self, words: list[bytes], width: int) -> Iterator[list[bytes]]:
+        """The longest stretches of ``words`` whose parts of ``width`` words all pass."""
+        parts = words if width == 1 else map(b" ".join, zip(*[words[i:] for i in range(width)]))
+        for run in _passed.finditer(bytes(map(self.__getitem__, parts))):
+            yield words[run.start() : run.end() + width - 1]
+
+
+def _batches(rows: Iterator[tuple[bytes, bytes, int]]) -> Iterator[pa.RecordBatch]:
+    while held := sorted(islice(rows, ROWS)):
+        lang, phrase, n = zip(*held)
+        texts = [pa.array(x, pa.binary()).cast("string") for x in (lang, phrase)]
+        yield pa.record_batch([*texts, pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+
+
 def _counter(shortest: int, longest: int, known: PhraseFilter | None) -> Callable:
     """Runs of ``(lang, phrase, n)`` of the phrases in a task's texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, numbers, words = PhraseTrie(), {}, []
-        passes: dict[bytes, dict[bytes, bool]] = {}
-
-        def number(word: bytes) -> bytes:
-            found = numbers.get(word)
-            if found is None:
-                found = numbers[word] = len(words).to_bytes(4, "little")
-                words.append(word)
-            return found
+        trie, numbers = PhraseTrie(), Numbers()
+        passes: dict[bytes, Passes] = {}
+        # Phrases that are not in the trie yet, by language.
+        recent: defaultdict[bytes, Counter[bytes]] = defaultdict(Counter)
+
+        def settle() -> None:
+            for lang, found in recent.items():
+                first = numbers[lang]
+                for phrase, n in found.items():
+                    trie.add(first + phrase, n)
+            recent.clear()
 
         def spilled() -> Iterator[pa.RecordBatch]:
-            rows = []
-            for key, n in trie.spill():
-                lang, *phrase = (words[int.from_bytes(key[i : i + 4], "little")] for i in range(0, len(key), 4))
-                rows.append((lang, b" ".join(phrase), n))
-                if len(rows) == ROWS:
-                    yield batch(rows)
-                    rows = []
-            if rows:
-                yield batch(rows)
+            settle()
+            phrases = ((numbers.of(key), n) for key, n in trie.spill())
+            yield from _batches((words[0], b" ".join(words[1:]), n) for words, n in phrases)
             numbers.clear()
-            words.clear()
+            numbers.words.clear()
             passes.clear()
 
-        def batch(rows: list[tuple[bytes, bytes, int]]) -> pa.RecordBatch:
-            lang, phrase, n = zip(*sorted(rows))
-            return pa.record_batch(
-                [pa.array(lang, pa.binary()).cast("string"), pa.array(phrase, pa.binary()).cast("string"), pa.array(n, pa.int64())],
-                ["lang", "phrase", "n"],
-            )
-
-        def stretches(lang: bytes, found: list[bytes]) -> Iterator[list[bytes]]:
-            """The longest stretches whose parts of ``shortest - 1`` words all pass."""
-            if known is None:
-                yield found
-                return
-            width, seen, start = shortest - 1, passes.setdefault(lang, {}), 0
-            parts = found if width == 1 else map(b" ".join, zip(*[found[i:] for i in range(width)]))
-            at = -1
-            for at, part in enumerate(parts):
-                fine = seen.get(part)
-                if fine is None:
-                    fine = seen[part] = known(lang, part)
-                if not fine:
-                    if at > start:
-                        yield found[start : at + width - 1]
-                    start = at + 1
-            if at >= start:
-                yield found[start : at + width]
+        def full() -> bool:
+            if sum(map(len, recent.values())) > RECENT:
+                settle()
+            return trie.size > TRIE or len(numbers) > TRIE or sum(map(len, passes.values())) > TRIE
 
+        since = 0
         for given in batches:
             for lang, text in zip(given["lang"], given["text"]):
                 lang, data = lang.as_py().encode(), text.as_py().encode().translate(_to_lower)
-                phrases: Counter[bytes] = Counter()
-                first = number(lang)
                 for piece in _piece.finditer(data):
-                    for stretch in stretches(lang, piece.group().split()):
-                        ids = b"".join(map(number, stretch))
+                    stretches = [piece.group().split()]
+                    if known is not None:
+                        if lang not in passes:
+                            passes[lang] = Passes(known, lang)
+                        stretches = passes[lang].stretches(stretches[0], shortest - 1)
+                    for part in (s[i : i + STEP + longest - 1] for s in stretches for i in range(0, len(s), STEP)):
+                        ids = b"".join(map(numbers.__getitem__, part))
                         for length in range(4 * shortest, 4 * longest + 1, 4):
-                            phrases.update([ids[i : i + length] for i in range(0, len(ids) - length + 1, 4)])
-                    if len(phrases) > TRIE or len(passes.get(lang, ())) > TRIE:
-                        for phrase, n in phrases.items():
-                            trie.add(first + phrase, n)
-                        phrases.clear()
-                        yield from spilled()
-                        first = number(lang)
-                for phrase, n in phrases.items():
-                    trie.add(first + phrase, n)
-                if trie.size > TRIE or len(words) > TRIE or len(passes.get(lang, ())) > TRIE:
-                    yield from spilled()
+                            starts = range(0, min(4 * STEP, len(ids) - length + 1), 4)
+                            recent[lang].update([ids[i : i + length] for i in starts])
+                        since += len(part)
+                        if since >= STEP:
+                            since = 0
+                            if full():
+                                yield from spilled()
         yield from spilled()
 
     return count

@@ -47,6 +47,8 @@ def texts():
 def test_collocations_match_plain_counting(spark, monkeypatch, trie, leaf, absorbed):
     monkeypatch.setattr(phrases, "TRIE", trie)
     monkeypatch.setattr(phrases, "LEAF", leaf)
+    monkeypatch.setattr(phrases, "RECENT", leaf)
+    monkeypatch.setattr(phrases, "STEP", leaf)
     docs = frame(spark, texts()).withColumn("n", F.lit("clash")).repartition(3)
     found = phrases.collocations(docs, min_count=7, longest=5, absorbed=absorbed).collect()
     assert {(r.lang, r.phrase): (r.a, r.l, r.r, r.n, r.score) for r in found} == expected(texts(), 7, 5, absorbed)
