@@ -1,10 +1,10 @@
 """Phrases whose words occur together more often than chance would have them.
 
-Phrases are counted in a trie of word numbers. It is shallow: a leaf is a hash
-table of all phrases that begin alike, and bursts into one leaf for each next
-word when it grows too large. A task whose trie is full writes it out, subtree
-after subtree, as runs of phrases with their counts. The runs are then merged
-by ranges of the alphabet, so that a frequent beginning is spread over tasks.
+Phrases are counted in a trie of word numbers, which is as deep as the longest
+phrase and is built level by level. A task whose trie is full writes it out,
+subtree after subtree, as runs of phrases with their counts. The runs are then
+merged by ranges of the alphabet: a range holds phrases that begin alike, and a
+frequent beginning is spread over several.
 
 A phrase is never more frequent than its parts. Words are counted first, then
 pairs of frequent words, then longer phrases made of frequent pairs.
@@ -14,26 +14,19 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestline.config import sized_broadcast
 from harvestline.llm.storage import stored
 
-# Phrases in a leaf before it bursts, and in a whole trie before it is written out.
-LEAF = 1 << 14
-TRIE = 1 << 19
-# Phrases that are counted together before they enter the trie.
-RECENT = 1 << 16
-# Words after which a task looks whether its trie is full.
-STEP = 1 << 13
-# Rows that a task hands on at a time.
-ROWS = 1 << 15
+# Words that go through one trie.
+BLOCK = 1 << 21
 # Bits of a filter for each phrase in it, and at most. Phrases that pass by
 # mistake are counted in vain, so a full filter costs time but changes nothing.
 BITS_EACH, MOST_BITS = 16, 1 << 30
@@ -41,54 +34,7 @@ BITS_EACH, MOST_BITS = 16, 1 << 30
 BITMAP = 1 << 15
 
 _to_lower = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-_piece = re.compile(rb"[^.,;:!?\n-\r]+")
-_passed = re.compile(rb"\x01+")
-
-
-class Leaf(dict):
-    """Counts of phrases by what follows the words on the way to the leaf."""
-
-
-class PhraseTrie:
-    """Counts of phrases, each given as its word numbers, four bytes a word."""
-
-    def __init__(self) -> None:
-        self._root, self.size = Leaf(), 0
-
-    def add(self, phrase: bytes, n: int = 1) -> None:
-        above, node, at = None, self._root, 0
-        while type(node) is dict:
-            above, word = node, phrase[at : at + 4]
-            at += 4
-            node = node.get(word)
-            if node is None:
-                node = above[word] = Leaf()
-        rest = phrase[at:]
-        if rest in node:
-            node[rest] += n
-            return
-        node[rest] = n
-        self.size += 1
-        if len(node) > LEAF:
-            burst: dict[bytes, Leaf] = {}
-            for key, count in node.items():
-                burst.setdefault(key[:4], Leaf())[key[4:]] = count
-            if above is None:
-                self._root = burst
-            else:
-                above[phrase[at - 4 : at]] = burst
-
-    def spill(self) -> Iterator[tuple[bytes, int]]:
-        """All phrases with their counts, one subtree after the other, and an
-        empty trie."""
-        waiting, self._root, self.size = [(b"", self._root)], Leaf(), 0
-        while waiting:
-            start, node = waiting.pop()
-            for key in sorted(node, reverse=type(node) is dict):
-                if type(node) is dict:
-                    waiting.append((start + key, node[key]))
-                else:
-                    yield start + key, node[key]
+_breaks = re.compile(rb"[.,;:!?\n-\r]+")
 
 
 def _phrase_key(lang: Column, phrase: Column) -> Column:
@@ -105,104 +51,100 @@ class PhraseFilter:
         found = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
         )
-        self._bits = bytearray((self._mask + 1) // 8)
+        self._bits = np.zeros((self._mask + 1) // 8, np.uint8)
         size = BITMAP // 8
         for row in found.toLocalIterator():
-            self._bits[(row["part"] - 1) * size : row["part"] * size] = row["bits"]
+            self._bits[(row["part"] - 1) * size : row["part"] * size] = np.frombuffer(row["bits"], np.uint8)
 
-    def __call__(self, lang: bytes, phrase: bytes) -> bool:
-        place = zlib.crc32(lang + b"\n" + phrase) & self._mask
+    def holds(self, lang: pa.Array, phrase: pa.Array) -> np.ndarray:
+        keys = pc.binary_join_element_wise(lang, phrase, "\n").cast("binary").to_pylist()
+        place = np.fromiter(map(zlib.crc32, keys), np.int64, len(keys)) & self._mask
         return self._bits[place >> 3] >> (place & 7) & 1 == 1
 
 
 class Numbers(dict):
-    """The number of every word in a task, four bytes each, given when first seen."""
+    """A number for every word of one language, taken from a shared list."""
 
-    def __init__(self) -> None:
-        self.words: list[bytes] = []
+    def __init__(self, lang: bytes, words: list[tuple[bytes, bytes]]) -> None:
+        self._lang, self._words = lang, words
+        # A full stop stands for every break between phrases.
+        self[b"."] = 0
 
-    def __missing__(self, word: bytes) -> bytes:
-        found = self[word] = len(self.words).to_bytes(4, "little")
-        self.words.append(word)
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = len(self._words)
+        self._words.append((self._lang, word))
         return found
 
-    def of(self, phrase: bytes) -> list[bytes]:
-        return [self.words[int.from_bytes(phrase[i : i + 4], "little")] for i in range(0, len(phrase), 4)]
 
+def trie_levels(
+    words: np.ndarray,
+    starts: int,
+    names: list[tuple[bytes, bytes]],
+    shortest: int,
+    longest: int,
+    known: PhraseFilter | None,
+) -> Iterator[pa.RecordBatch]:
+    """The phrases that begin at the first ``starts`` places of ``words``.
 
-class Passes(dict):
-    """Whether phrases of one language are in a filter, remembered by phrase."""
-
-    def __init__(self, known: PhraseFilter, lang: bytes) -> None:
-        self._known, self._lang = known, lang
-
-    def __missing__(self, phrase: bytes) -> bool:
-        found = self[phrase] = self._known(self._lang, phrase)
-        return found
-
-    def stretches(self, words: list[bytes], width: int) -> Iterator[list[bytes]]:
-        """The longest stretches of ``words`` whose parts of ``width`` words all pass."""
-        parts = words if width == 1 else map(b" ".join, zip(*[words[i:] for i in range(width)]))
-        for run in _passed.finditer(bytes(map(self.__getitem__, parts))):
-            yield words[run.start() : run.end() + width - 1]
-
-
-def _batches(rows: Iterator[tuple[bytes, bytes, int]]) -> Iterator[pa.RecordBatch]:
-    while held := sorted(islice(rows, ROWS)):
-        lang, phrase, n = zip(*held)
-        texts = [pa.array(x, pa.binary()).cast("string") for x in (lang, phrase)]
-        yield pa.record_batch([*texts, pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+    Every level of the trie numbers its nodes by parent and next word, and so
+    comes out sorted, one subtree after the other.
+    """
+    first_lang, first_text = (pa.array(x, pa.binary()).cast("string") for x in zip(*names))
+    lang, text, width = first_lang, first_text, shortest - 1
+    # The node of the phrase that begins at each place; 0 where there is none.
+    nodes = last = words
+    for size in range(1, longest + 1):
+        if size > 1:
+            n = max(0, len(words) - size + 1)
+            following = last[size - width :][:n] if size > width else words[size - 1 :]
+            places = np.flatnonzero((nodes[:n] > 0) & (following > 0))
+            keys = nodes[places] << 32 | words[places + size - 1]
+            found, node = np.unique(keys, return_inverse=True)
+            above, word = pa.array(found >> 32), pa.array(found & 0xFFFFFFFF)
+            none = pa.array([""])
+            lang = pa.concat_arrays([none, lang.take(above)])
+            text = pa.concat_arrays([none, pc.binary_join_element_wise(text.take(above), first_text.take(word), " ")])
+            nodes = np.zeros(n, np.int64)
+            nodes[places] = node + 1
+        if size == width:
+            nodes = np.where(known.holds(lang, text)[nodes], nodes, 0)
+            last = nodes
+        if size >= shortest:
+            counts = np.bincount(nodes[:starts], minlength=1)
+            counts[0] = 0
+            seen = np.flatnonzero(counts)
+            chosen = pa.array(seen)
+            yield pa.record_batch([lang.take(chosen), text.take(chosen), pa.array(counts[seen])], ["lang", "phrase", "n"])
 
 
 def _counter(shortest: int, longest: int, known: PhraseFilter | None) -> Callable:
     """Runs of ``(lang, phrase, n)`` of the phrases in a task's texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, numbers = PhraseTrie(), Numbers()
-        passes: dict[bytes, Passes] = {}
-        # Phrases that are not in the trie yet, by language.
-        recent: defaultdict[bytes, Counter[bytes]] = defaultdict(Counter)
-
-        def settle() -> None:
-            for lang, found in recent.items():
-                first = numbers[lang]
-                for phrase, n in found.items():
-                    trie.add(first + phrase, n)
-            recent.clear()
+        names: list[tuple[bytes, bytes]] = [(b"", b"")]
+        numbers: dict[bytes, Numbers] = {}
+        held: list[np.ndarray] = []
 
         def spilled() -> Iterator[pa.RecordBatch]:
-            settle()
-            phrases = ((numbers.of(key), n) for key, n in trie.spill())
-            yield from _batches((words[0], b" ".join(words[1:]), n) for words, n in phrases)
+            words = np.concatenate([np.zeros(1, np.int64), *held])
+            for start in range(0, len(words), BLOCK):
+                yield from trie_levels(words[start : start + BLOCK + longest - 1], BLOCK, names, shortest, longest, known)
+            del names[1:]
             numbers.clear()
-            numbers.words.clear()
-            passes.clear()
-
-        def full() -> bool:
-            if sum(map(len, recent.values())) > RECENT:
-                settle()
-            return trie.size > TRIE or len(numbers) > TRIE or sum(map(len, passes.values())) > TRIE
+            held.clear()
 
-        since = 0
+        size = 0
         for given in batches:
             for lang, text in zip(given["lang"], given["text"]):
-                lang, data = lang.as_py().encode(), text.as_py().encode().translate(_to_lower)
-                for piece in _piece.finditer(data):
-                    stretches = [piece.group().split()]
-                    if known is not None:
-                        if lang not in passes:
-                            passes[lang] = Passes(known, lang)
-                        stretches = passes[lang].stretches(stretches[0], shortest - 1)
-                    for part in (s[i : i + STEP + longest - 1] for s in stretches for i in range(0, len(s), STEP)):
-                        ids = b"".join(map(numbers.__getitem__, part))
-                        for length in range(4 * shortest, 4 * longest + 1, 4):
-                            starts = range(0, min(4 * STEP, len(ids) - length + 1), 4)
-                            recent[lang].update([ids[i : i + length] for i in starts])
-                        since += len(part)
-                        if since >= STEP:
-                            since = 0
-                            if full():
-                                yield from spilled()
+                lang = lang.as_py().encode()
+                if lang not in numbers:
+                    numbers[lang] = Numbers(lang, names)
+                words = _breaks.sub(b" . ", text.as_py().encode().translate(_to_lower) + b".").split()
+                held.append(np.fromiter(map(numbers[lang].__getitem__, words), np.int64, len(words)))
+                size += len(words)
+                if size >= BLOCK:
+                    yield from spilled()
+                    size = 0
         yield from spilled()
 
     return count

@@ -42,13 +42,10 @@ def texts():
     return data + [(300, None, "en", None), (301, "", None, None), (302, " \t\n.,", "de", None), (303, "x " * 5000, "en", None), data[0]]
 
 
-@pytest.mark.parametrize("trie, leaf", [(1 << 19, 1 << 14), (300, 20)])
+@pytest.mark.parametrize("block", [1 << 20, 300])
 @pytest.mark.parametrize("absorbed", [100, 60])
-def test_collocations_match_plain_counting(spark, monkeypatch, trie, leaf, absorbed):
-    monkeypatch.setattr(phrases, "TRIE", trie)
-    monkeypatch.setattr(phrases, "LEAF", leaf)
-    monkeypatch.setattr(phrases, "RECENT", leaf)
-    monkeypatch.setattr(phrases, "STEP", leaf)
+def test_collocations_match_plain_counting(spark, monkeypatch, block, absorbed):
+    monkeypatch.setattr(phrases, "BLOCK", block)
     docs = frame(spark, texts()).withColumn("n", F.lit("clash")).repartition(3)
     found = phrases.collocations(docs, min_count=7, longest=5, absorbed=absorbed).collect()
     assert {(r.lang, r.phrase): (r.a, r.l, r.r, r.n, r.score) for r in found} == expected(texts(), 7, 5, absorbed)
@@ -71,14 +68,5 @@ def test_a_full_filter_changes_nothing(spark, monkeypatch):
     assert {(r.lang, r.phrase) for r in found} == set(expected(texts(), 7, 5))
 
 
-def test_trie_keeps_every_count():
-    trie, want = phrases.PhraseTrie(), Counter()
-    for i in range(60_000):
-        key = b"".join((i * k % 97).to_bytes(4, "little") for k in range(1, 2 + i % 4))
-        trie.add(key)
-        want[key] += 1
-    assert trie.size == len(want) and dict(trie.spill()) == want and trie.size == 0
-
-
 def test_no_texts_give_no_phrases(spark):
     assert phrases.collocations(frame(spark, [])).count() == 0
