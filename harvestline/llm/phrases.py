@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +82,7 @@ def trie_levels(
     names: list[tuple[bytes, bytes]],
     shortest: int,
     longest: int,
-    known: PhraseFilter | None,
+    known: Sequence[PhraseFilter],
 ) -> Iterator[pa.RecordBatch]:
     """The phrases that begin at the first ``starts`` places of ``words``.
 
@@ -96,7 +96,7 @@ def trie_levels(
     for size in range(1, longest + 1):
         if size > 1:
             n = max(0, len(words) - size + 1)
-            following = last[size - width :][:n] if size > width else words[size - 1 :]
+            following = last[size - min(size - 1, width) :][:n]
             places = np.flatnonzero((nodes[:n] > 0) & (following > 0))
             keys = nodes[places] << 32 | words[places + size - 1]
             found, node = np.unique(keys, return_inverse=True)
@@ -106,9 +106,8 @@ def trie_levels(
             text = pa.concat_arrays([none, pc.binary_join_element_wise(text.take(above), first_text.take(word), " ")])
             nodes = np.zeros(n, np.int64)
             nodes[places] = node + 1
-        if size == width:
-            nodes = np.where(known.holds(lang, text)[nodes], nodes, 0)
-            last = nodes
+        if size <= width:
+            nodes = last = np.where(known[size - 1].holds(lang, text)[nodes], nodes, 0)
         if size >= shortest:
             counts = np.bincount(nodes[:starts], minlength=1)
             counts[0] = 0
@@ -117,7 +116,7 @@ def trie_levels(
             yield pa.record_batch([lang.take(chosen), text.take(chosen), pa.array(counts[seen])], ["lang", "phrase", "n"])
 
 
-def _counter(shortest: int, longest: int, known: PhraseFilter | None) -> Callable:
+def _counter(shortest: int, longest: int, known: Sequence[PhraseFilter]) -> Callable:
     """Runs of ``(lang, phrase, n)`` of the phrases in a task's texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,10 +149,15 @@ def _counter(shortest: int, longest: int, known: PhraseFilter | None) -> Callabl
     return count
 
 
-def count_phrases(texts: DataFrame, shortest: int, longest: int, known: PhraseFilter | None = None) -> DataFrame:
+def count_phrases(
+    texts: DataFrame, shortest: int, longest: int, known: Sequence[PhraseFilter] = ()
+) -> DataFrame:
     """``(lang, phrase, n)`` of all phrases of ``texts(lang, text)`` with
-    ``shortest`` to ``longest`` words whose parts of one word less than
-    ``shortest`` are all ``known``."""
+    ``shortest`` to ``longest`` words.
+
+    ``known`` holds the words, pairs and so on that may be part of them, up to
+    one word less than ``shortest``.
+    """
     runs = texts.mapInArrow(_counter(shortest, longest, known), "lang string, phrase string, n long")
     merged = stored(runs, "runs").repartitionByRange("lang", "phrase").groupBy("lang", "phrase")
     return merged.agg(F.sum("n").alias("n"))
@@ -218,10 +222,11 @@ def collocations(
     )
     words = stored(count_phrases(texts, 1, 1), "words")
     enough = F.col("n") >= min_count
-    levels = [words.where(enough)]
+    levels, known = [words.where(enough)], []
     for shortest, last in ((2, 2), (3, longest)):
         if shortest <= last <= longest:
-            counted = count_phrases(texts, shortest, last, PhraseFilter(levels[-1]))
+            known.append(PhraseFilter(levels[-1]))
+            counted = count_phrases(texts, shortest, last, known)
             levels.append(stored(counted.where(enough), "phrases"))
     frequent = levels[0]
     for level in levels[1:]:
