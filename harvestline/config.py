@@ -65,6 +65,14 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared work folder, for results of any size that
+    several later steps read."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A location no earlier run used, below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/work/{name}/{uuid.uuid4().hex}"

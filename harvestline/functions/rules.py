@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prefix that introduces a rule in a comment.
-RULE_PREFIX = "ICASA:"
-
 # One rule: variable (group 1), optional factor (group 2), optional
 # aggregate (group 3), then only blanks up to the end of the line. ``(?m)``
 # lets ``$`` stop before a line feed; ``(?d)`` makes the line feed the only

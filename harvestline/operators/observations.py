@@ -9,9 +9,9 @@ reduces inside each task before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestline.config import sized_broadcast
@@ -153,33 +153,67 @@ def _rule_frame(spark, rows: list[tuple]) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, RULE_SCHEMA))
 
 
-def _convert(obs: DataFrame, rule_rows: list[tuple]) -> DataFrame:
-    """Readings of the rules' value types, once per rule, divided by its factor."""
+def _convert(obs: DataFrame, rule_rows: list[tuple], pooled: Collection[str] = ()) -> DataFrame:
+    """Readings of the rules' value types, once per rule, divided by its factor.
+
+    Readings for a variable in ``pooled`` lose their level.
+    """
     vts = sorted({r[0] for r in rule_rows})
     sel = obs.where(F.col("valuetype_id").isin(vts))
     joined = sel.join(_rule_frame(obs.sparkSession, rule_rows), "valuetype_id", "inner")
+    if pooled:
+        joined = joined.withColumn("level", F.when(~F.col("variable").isin(*pooled), F.col("level")))
     return joined.withColumn(
         "value", F.col("value") / F.coalesce(F.col("divisor"), F.lit(1.0))
     )
 
 
-def convert_by_rules(obs: DataFrame, rules: DataFrame) -> DataFrame:
+def convert_by_rules(
+    obs: DataFrame, rules: DataFrame | list[tuple], pooled: Collection[str] = ()
+) -> DataFrame:
     """Every rule's copy of its value type's readings, divided by its factor.
 
-    Each rule starts from the raw readings; a NULL divisor means 1.
+    Each rule starts from the raw readings; a NULL divisor means 1, and
+    variables in ``pooled`` have no level.
     """
     rows = collect_rules(rules)
     if not rows:
         return obs.limit(0).join(
             obs.sparkSession.createDataFrame([], RULE_SCHEMA), "valuetype_id"
         )
-    return _convert(obs, rows)
+    return _convert(obs, rows, pooled)
+
+
+def pair_readings(
+    readings: DataFrame, variables: Sequence[str], place: Sequence[str], pick: Column, numbered: bool = False
+) -> DataFrame:
+    """One row per ``place``, exact ``time`` and, with ``numbered``, repeat.
+
+    ``readings`` has ``variable`` and ``value``; each variable is a column that
+    holds the non-null value with the largest ``pick``. With ``numbered`` the
+    first readings that several rules have of one instant share a row, then the
+    second ones and so on, so none is lost. All steps share one shuffle.
+    """
+    at = [*place, "time"]
+    dealt = readings.repartition(*at)
+    if numbered:
+        order = ("dataset_id", "loaded_at", "value")
+        same = Window.partitionBy("valuetype_id", "rule_idx", *at).orderBy(*order)
+        dealt = dealt.withColumn("repeat", F.row_number().over(same))
+        at = [*at, "repeat"]
+
+    def chosen(variable: str) -> Column:
+        wanted = (F.col("variable") == F.lit(variable)) & F.col("value").isNotNull()
+        return F.max_by("value", F.when(wanted, pick)).alias(variable)
+
+    return dealt.groupBy(*at).agg(*map(chosen, variables)).drop("repeat")
 
 
 def apply_rules_daily(
     obs: DataFrame,
-    rules: DataFrame,
+    rules: DataFrame | list[tuple],
     keys: Sequence[str] = DAILY_KEYS,
+    pooled: Collection[str] = (),
 ) -> DataFrame:
     """All rules in one pass.
 
@@ -187,7 +221,8 @@ def apply_rules_daily(
     aggregate is picked per group from the rule, and only the aggregates the
     rules name are evaluated. Rules without one give a row per reading.
     Each branch reads only the value types its rules need, and a branch
-    without rules is not planned at all.
+    without rules is not planned at all. Variables in ``pooled`` have no level,
+    so rules at different levels of detail share the pass.
     Output: ``valuetype_id, rule_idx, variable, *keys, time_of_day_us, value``.
     """
     rows = collect_rules(rules)
@@ -201,14 +236,14 @@ def apply_rules_daily(
         # Exact medians in two map-side passes, safe for a hot series.
         parts.append(
             exact_median(
-                _convert(obs, medians), [*rule_cols, *keys], extra={"time_of_day_us": _mean_time_of_day()}
+                _convert(obs, medians, pooled), [*rule_cols, *keys], extra={"time_of_day_us": _mean_time_of_day()}
             ).select(*rule_cols, *keys, "time_of_day_us", F.col("median").alias("value"))
         )
     if aggregated:
         names = sorted({r[4] for r in aggregated})
         order = [F.col(c) for c in READING_ORDER]
         parts.append(
-            _convert(obs, aggregated)
+            _convert(obs, aggregated, pooled)
             .groupBy(*rule_cols, "aggregation", *keys)
             .agg(
                 _mean_time_of_day().alias("time_of_day_us"),
@@ -217,7 +252,7 @@ def apply_rules_daily(
             .select(*out_cols)
         )
     if raw_rules:
-        parts.append(_convert(obs, raw_rules).select(*out_cols))
+        parts.append(_convert(obs, raw_rules, pooled).select(*out_cols))
     if not parts:
         return obs.limit(0).select(
             F.lit(None).cast("bigint").alias("valuetype_id"),

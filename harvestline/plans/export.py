@@ -11,13 +11,13 @@ as a new version; rules that cannot be exported are reported with a reason.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestline.config import new_work_dir
-from harvestline.functions.timeofday import format_hms, within_days
+from harvestline.config import new_work_dir, write_once
+from harvestline.functions.timeofday import day_of, format_hms, time_of_day_us, within_days
 from harvestline.operators import observations as obs_ops
 from harvestline.plans import sensor
 from harvestline.plans.workbooks import sheet_cells_sql, sheet_time_us
@@ -25,117 +25,116 @@ from harvestline.operators import rules as rule_ops
 from harvestline.operators.merge import MODES, common_keys, merge_cells, order_by_keys
 from harvestline.sources import publish as pub
 from harvestline.sources import tables
-from harvestline.sources.sheets import NAME_ROW, row_cells, sheet_table
+from harvestline.sources.sheets import NAME_ROW, default_cell_type, row_cells, sheet_table
 
-# Candidate template names per role, in preference order.
-SITE_COLUMNS = ("sampling_location_number", "weather_station_id")
-DATE_COLUMNS = ("date_of_measurement", "weather_date")
-TIME_COLUMN = "time_of_measurement"
-LEVEL_COLUMN = "layer_top_depth"
+# Template names that the key columns of a sheet can have, in preference order.
+KEY_COLUMNS = {
+    "site_id": ("sampling_location_number", "weather_station_id"),
+    "date": ("date_of_measurement", "weather_date"),
+    "time": ("time_of_measurement",),
+    "level": ("layer_top_depth",),
+}
+KEY_TYPES = {"site_id": "bigint", "date": "date", "time": "string", "level": "double"}
+SITE_COLUMNS, DATE_COLUMNS = KEY_COLUMNS["site_id"], KEY_COLUMNS["date"]
 
 
-def _sheet_roles(header: list[str]) -> dict[str, str] | None:
+def _sheet_roles(header: list[str], names: Mapping[str, Sequence[str]]) -> dict[str, str] | None:
     """Template names of the roles a sheet has; ``None`` without a date."""
-    site = next((c for c in SITE_COLUMNS if c in header), None)
-    date = next((c for c in DATE_COLUMNS if c in header), None)
-    if date is None:
-        return None
-    roles = {"date": date} if site is None else {"site_id": site, "date": date}
-    if LEVEL_COLUMN in header:
-        roles["level"] = LEVEL_COLUMN
-    if TIME_COLUMN in header:
-        roles["time"] = TIME_COLUMN
-    return roles
-
-
-def export_rules(
+    found = {role: next((c for c in given if c in header), None) for role, given in names.items()}
+    return {role: c for role, c in found.items() if c} if found["date"] else None
+
+
+def export_sheets(
     obs: DataFrame,
     rules: DataFrame,
     cells: DataFrame,
     workbook: str,
     mode: str = "fill",
     time_in_key: bool = True,
-) -> dict[str, DataFrame]:
-    """Merged table per target sheet of ``workbook``.
+    key_columns: Mapping[str, Sequence[str]] | None = None,
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Merged table per target sheet of ``workbook``, and the rules left out.
 
+    ``key_columns`` names the columns that stand for ``site_id``, ``date``,
+    ``time`` and ``level``, where they differ from ``KEY_COLUMNS``.
     Sheets without a level column pool levels; with a time column and
     ``time_in_key`` the rule's mean time of day is part of the merge key.
     A sheet without a site column merges on the keys it has, each site's
     values staying rows of their own.
     Several rules feeding one variable are applied in ``(valuetype_id,
     rule_idx)`` order: the first non-null value wins under fill, the last
-    under overwrite. Rules without an aggregate are merged after the others,
-    one by one, and keep every reading as a row.
+    under overwrite. Rules without an aggregate keep every reading as a row;
+    readings of several such rules share it if place and instant are the same.
+
+    All aggregated rules of all sheets share one grouping. The observations are
+    read once: where more than one step needs them, they are written down first.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
+    names = {**KEY_COLUMNS, **(key_columns or {})}
     wb_cells = cells.where(F.col("workbook") == F.lit(workbook))
-    usable = rules.where(F.col("problem").isNull())
-    routes = rule_ops.route_variable(usable, wb_cells).select("variable", "sheet_idx", "sheet").collect()
-    headers = {}
+    usable = obs_ops.collect_rules(rules)
+    headers: dict[int, list[tuple[int, str]]] = {}
     for r in row_cells(wb_cells, NAME_ROW).select("sheet_idx", "col", "value").collect():
         headers.setdefault(r["sheet_idx"], []).append((r["col"], r["value"]))
-    by_sheet: dict[tuple[int, str], list[str]] = {}
-    for r in routes:
-        by_sheet.setdefault((r["sheet_idx"], r["sheet"]), []).append(r["variable"])
+    routes = rule_ops.route_variable(rules.where(F.col("problem").isNull()), wb_cells)
+    targets: dict[tuple[int, str], list[str]] = {}
+    for r in routes.select("variable", "sheet_idx", "sheet").collect():
+        targets.setdefault((r["sheet_idx"], r["sheet"]), []).append(r["variable"])
+    sheets = {}
+    for (sheet_idx, sheet), variables in sorted(targets.items()):
+        header = [v for _, v in sorted(headers.get(sheet_idx, []))]
+        roles = _sheet_roles(header, names)
+        if roles is not None:
+            sheets[sheet] = roles, [v for v in header if v in variables]
+    pooled = {v for roles, variables in sheets.values() if "level" not in roles for v in variables}
+
+    single = [r for r in usable if r[4] is None]
+    grouped = [r for r in usable if r[4] is not None]
+    if (single and grouped) or any(r[4] == "median" for r in grouped):
+        obs = write_once(obs, "observations")
+    daily = write_once(obs_ops.apply_rules_daily(obs, grouped, pooled=pooled), "daily")
+    readings = obs_ops.convert_by_rules(obs, single, pooled)
 
     out = {}
-    for (sheet_idx, sheet), variables in sorted(by_sheet.items()):
-        header = [v for _, v in sorted(headers.get(sheet_idx, []))]
-        roles = _sheet_roles(header)
-        if roles is None:
-            continue
-        variables = [v for v in header if v in variables]
-        sheet_rules = usable.where(F.col("variable").isin(*variables))
-        keys = [k for k in ("site_id", "level", "date") if k in roles or k == "site_id"]
-        daily = obs_ops.apply_rules_daily(obs, sheet_rules, keys=keys)
-        named = daily.select(
-            "valuetype_id",
-            "rule_idx",
-            "variable",
-            "value",
-            *[F.col(k).alias(roles.get(k, k)) for k in keys],
-            *(
-                [format_hms("time_of_day_us").alias(roles["time"])]
-                if "time" in roles and time_in_key
-                else []
-            ),
-        )
-        key_cols = [roles[k] for k in keys if k in roles]
-        key_cols += [roles["time"]] if "time" in roles and time_in_key else []
-        single = sheet_rules.where(F.col("aggregation").isNull()).select("valuetype_id", "rule_idx", "variable")
-        single = single.orderBy("valuetype_id", "rule_idx").collect()
+    for sheet, (roles, variables) in sheets.items():
+        clock = "time" in roles and time_in_key
+        keys = [roles[k] for k in ("site_id", "level", "date") if k in roles]
+        keys += [roles["time"]] if clock else []
+
+        def keyed(values: DataFrame) -> DataFrame:
+            named = [F.col(k).alias(roles.get(k, k)) for k in ("site_id", "level", "date")]
+            named += [format_hms("time_of_day_us").alias(roles["time"])] if clock else []
+            rest = [c for c in values.columns if c not in ("site_id", "level", "date", "time_of_day_us")]
+            return values.select(*named, *rest)
+
+        kinds = {roles[role]: kind for role, kind in KEY_TYPES.items() if role in roles}
+        existing = sheet_table(wb_cells, sheet, cell_type=lambda c: kinds.get(c) or default_cell_type(c))
+        existing = existing.drop("workbook", "_row")
         order = [F.col("valuetype_id"), F.col("rule_idx")]
         pick = rule_ops.first_non_null_by if mode == "fill" else rule_ops.last_non_null_by
-        by_rule = [
-            (F.col("valuetype_id") == r["valuetype_id"]) & (F.col("rule_idx") == r["rule_idx"]) for r in single
-        ]
-        pooled = named.where(~reduce(lambda a, b: a | b, by_rule, F.lit(False)))
-        wide = pooled.groupBy(*{*key_cols, *([] if "site_id" in roles else ["site_id"])}).agg(
-            *[pick(F.when(F.col("variable") == F.lit(v), F.col("value")), order).alias(v) for v in variables]
+        wide = (
+            keyed(daily.where(F.col("variable").isin(variables)))
+            .groupBy(*{*keys, roles.get("site_id", "site_id")})
+            .agg(*[pick(F.when(F.col("variable") == F.lit(v), F.col("value")), order).alias(v) for v in variables])
         )
-        existing = (
-            sheet_table(wb_cells, sheet).where(F.col("workbook") == F.lit(workbook)).drop("workbook", "_row")
-        )
-        merged = merge_cells(existing, wide, key_cols, mode)
-        for rule, own in zip(single, by_rule):
-            readings = named.where(own).select(*key_cols, F.col("value").alias(rule["variable"]))
-            merged = merge_cells(merged, readings, key_cols, mode)
-        out[sheet] = order_by_keys(merged, key_cols)
-    return out
+        merged = merge_cells(existing, wide, keys, mode)
+        own = [v for v in variables if any(r[2] == v for r in single)]
+        if own:
+            first = F.struct(*[-c for c in order]) if mode == "fill" else F.struct(*order)
+            paired = obs_ops.pair_readings(
+                readings.where(F.col("variable").isin(own)), own, ("site_id", "level"), first, numbered=True
+            )
+            timed = paired.withColumns({"date": day_of("time"), "time_of_day_us": time_of_day_us("time")})
+            merged = merge_cells(merged, keyed(timed.drop("time")), keys, mode)
+        out[sheet] = order_by_keys(merged, keys)
+    with_data = daily.select("valuetype_id").union(readings.select("valuetype_id")).distinct()
+    return out, rule_ops.skipped_rules(rules, with_data, cells, workbook, names["date"])
 
 
-def skipped_for(
-    spark: SparkSession,
-    root: str,
-    rules: DataFrame,
-    obs: DataFrame,
-    workbook: str,
-    date_columns=DATE_COLUMNS,
-) -> DataFrame:
-    """The export's rules that would be skipped, with the reason."""
-    with_data = obs.select("valuetype_id").distinct()
-    return rule_ops.skipped_rules(rules, with_data, tables.workbook_cells(spark, root), workbook, date_columns)
+def export_rules(*args, **options) -> dict[str, DataFrame]:
+    """The merged sheets of :func:`export_sheets` alone."""
+    return export_sheets(*args, **options)[0]
 
 
 def publish_export(
@@ -170,8 +169,13 @@ def export_by_valuetype(
     workbook: str = "template_00_01.xlsx",
     mode: str = "fill",
     time_in_key: bool = True,
+    key_columns: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """One quantity of all sites of a project exported into template sheets."""
+    """One quantity of all sites of a project exported into template sheets.
+
+    ``key_columns`` are the sheets' names for site, date, time and level, as in
+    :func:`export_sheets`.
+    """
     rules = rule_ops.extract_rules(tables.valuetypes(spark, root)).where(
         F.col("valuetype_id") == F.lit(valuetype_id)
     )
@@ -179,8 +183,9 @@ def export_by_valuetype(
         tables.records(spark, root), tables.datasets(spark, root), first_day, last_day,
         valuetype_id=valuetype_id, project_id=project_id,
     )
-    merged = export_rules(obs, rules, tables.workbook_cells(spark, root), workbook, mode, time_in_key)
-    skipped = skipped_for(spark, root, rules, obs, workbook)
+    merged, skipped = export_sheets(
+        obs, rules, tables.workbook_cells(spark, root), workbook, mode, time_in_key, key_columns
+    )
     return publish_export(spark, merged, new_work_dir(spark, "export"), workbook, skipped)
 
 
@@ -194,19 +199,22 @@ def export_by_site(
     workbook: str = "template_00_01.xlsx",
     mode: str = "fill",
     time_in_key: bool = True,
+    key_columns: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """All quantities of one site exported into template sheets.
 
     Every dataset of the site is kept (each depth its own group) and every
-    rule starts from the raw readings.
+    rule starts from the raw readings. ``key_columns`` are the sheets' names
+    for site, date, time and level, as in :func:`export_sheets`.
     """
     rules = rule_ops.extract_rules(tables.valuetypes(spark, root))
     obs = obs_ops.observations(
         tables.records(spark, root), tables.datasets(spark, root), first_day, last_day,
         site_id=site_id, project_id=project_id,
     )
-    merged = export_rules(obs, rules, tables.workbook_cells(spark, root), workbook, mode, time_in_key)
-    skipped = skipped_for(spark, root, rules, obs, workbook)
+    merged, skipped = export_sheets(
+        obs, rules, tables.workbook_cells(spark, root), workbook, mode, time_in_key, key_columns
+    )
     return publish_export(spark, merged, new_work_dir(spark, "export"), workbook, skipped)
 
 
@@ -308,6 +316,88 @@ FROM existing e FULL JOIN incoming i
 """
 
 
+# Variable, value type and divisor of quantities that are exported together.
+SOIL_PROBE = (("soil_moist", 1, 100.0), ("soil_temp", 2, 1.0), ("sw_tension", 12, 10.0))
+
+
+def export_paired_readings(
+    spark: SparkSession,
+    root: str,
+    quantities: Sequence[tuple[str, int, float]] = SOIL_PROBE,
+    first_day: str = "2024-04-01",
+    last_day: str = "2024-09-30",
+    workbook: str = "template_00_00.xlsx",
+    sheet: str = "SOIL_LAYERS",
+    site: str = "sampling_location_number",
+    date: str = "date_of_measurement",
+    time: str = "time_of_measurement",
+    level: str = "layer_top_depth",
+) -> DataFrame:
+    """Readings of several quantities, one row for each place and instant.
+
+    Quantities that were read at the same site, level and exact time share a
+    row, so their number never multiplies rows, even in a sheet without a time
+    column. A reading that was received again counts once, as it came last.
+    ``site``, ``date``, ``time`` and ``level`` name the sheet's key columns;
+    times are microseconds since midnight. Existing values win.
+    """
+    datasets = tables.datasets(spark, root).where(F.col("valuetype_id").isin([q[1] for q in quantities]))
+    obs = obs_ops.observations(
+        tables.records(spark, root), datasets, first_day, last_day, dataset_ids=obs_ops.selected_ids(datasets)
+    )
+    rules = [(valuetype, 0, variable, divisor, None) for variable, valuetype, divisor in quantities]
+    paired = obs_ops.pair_readings(
+        obs_ops.convert_by_rules(obs, rules), [q[0] for q in quantities], ("site_id", "level"), F.struct("loaded_at", "value")
+    )
+    incoming = paired.select(
+        F.col("site_id").alias(site),
+        day_of("time").alias(date),
+        time_of_day_us("time").alias(time),
+        F.col("level").alias(level),
+        *[q[0] for q in quantities],
+    )
+    existing = _existing_rows(spark, root, workbook, sheet)
+    if time in existing.columns:
+        existing = existing.withColumn(time, sheet_time_us(F.col(time)))
+    keys = common_keys(existing, incoming, [site, date, time, level])
+    existing = existing.select(*keys, *[c for c in existing.columns if c not in keys])
+    return _published(spark, merge_cells(existing, incoming, keys), keys, workbook, sheet)
+
+
+EXPORT_PAIRED_READINGS_SQL = "WITH " + sheet_cells_sql("SOIL_LAYERS", "AND c.workbook = 'template_00_00.xlsx'") + """,
+texts AS (
+  SELECT f."row", max(value) FILTER (name = 'sampling_location_number') AS site,
+         max(value) FILTER (name = 'date_of_measurement') AS day, max(value) FILTER (name = 'time_of_measurement') AS clock,
+         max(value) FILTER (name = 'layer_top_depth') AS level, max(value) FILTER (name = 'soil_moist') AS moist,
+         max(value) FILTER (name = 'soil_temp') AS temp, max(value) FILTER (name = 'sw_tension') AS tension
+  FROM filled f LEFT JOIN cells c ON c.workbook = f.workbook AND c."row" = f."row"
+  WHERE f.workbook = 'template_00_00.xlsx' GROUP BY f."row"
+), existing AS (
+  SELECT TRY_CAST(site AS BIGINT) AS s, TRY_CAST(day AS DATE) AS d, epoch_us(TRY_CAST(clock AS TIME)) AS t,
+         TRY_CAST(level AS DOUBLE) AS l, TRY_CAST(moist AS DOUBLE) AS moist, TRY_CAST(temp AS DOUBLE) AS temp,
+         TRY_CAST(tension AS DOUBLE) AS tension
+  FROM texts
+), readings AS (
+  SELECT d.site_id, d.level, r.time, d.valuetype_id AS q, CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS v, r.loaded_at
+  FROM records r JOIN datasets d USING (dataset_id)
+  WHERE d.valuetype_id IN (1, 2, 12) AND r.time >= TIMESTAMP '2024-04-01' AND r.time < TIMESTAMP '2024-10-01'
+), incoming AS (
+  SELECT site_id AS s, CAST(time AS DATE) AS d, epoch_us(time) - epoch_us(CAST(CAST(time AS DATE) AS TIMESTAMP)) AS t, level AS l,
+         arg_max(v, (loaded_at, v)) FILTER (q = 1 AND v IS NOT NULL) / 100 AS moist,
+         arg_max(v, (loaded_at, v)) FILTER (q = 2 AND v IS NOT NULL) AS temp,
+         arg_max(v, (loaded_at, v)) FILTER (q = 12 AND v IS NOT NULL) / 10 AS tension
+  FROM readings GROUP BY site_id, level, time
+)
+SELECT coalesce(e.s, i.s) AS sampling_location_number, coalesce(e.d, i.d) AS date_of_measurement,
+       coalesce(e.t, i.t) AS time_of_measurement, coalesce(e.l, i.l) AS layer_top_depth,
+       coalesce(e.moist, i.moist) AS soil_moist, coalesce(e.temp, i.temp) AS soil_temp,
+       coalesce(e.tension, i.tension) AS sw_tension
+FROM existing e FULL JOIN incoming i
+  ON e.s IS NOT DISTINCT FROM i.s AND e.d IS NOT DISTINCT FROM i.d
+ AND e.t IS NOT DISTINCT FROM i.t AND e.l IS NOT DISTINCT FROM i.l
+"""
+
+
 def export_station_sheet(
     spark: SparkSession,
     root: str,

@@ -526,19 +526,24 @@ m AS (
 EXTRACT_RULES_SQL = "WITH" + RULES_CTE + "\nSELECT * FROM rules"
 
 
-def converted_rules_sql(where: str) -> str:
-    return "WITH" + RULES_CTE + f""", o AS (
+def converted_rules_sql(where: str, own: str = "", level: str = "o.level", before: str = "") -> str:
+    """Converted readings ``c`` and their ``daily`` values.
+
+    ``own`` names further keys of a daily value, each with a comma; ``level`` may
+    pool levels, with the help of the tables in ``before``.
+    """
+    return "WITH" + RULES_CTE + before + f""", o AS (
   SELECT d.valuetype_id, d.site_id, d.level, r.dataset_id, r.time, r.loaded_at, CAST(r.time AS DATE) AS date,
          epoch_us(r.time) - epoch_us(CAST(CAST(r.time AS DATE) AS TIMESTAMP)) AS tod,
          CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS v
   FROM records r JOIN datasets d ON r.dataset_id = d.dataset_id
   WHERE {where}
 ), c AS (
-  SELECT u.valuetype_id, u.rule_idx, u.variable, u.aggregation, o.site_id, o.level, o.date, o.tod,
+  SELECT u.valuetype_id, u.rule_idx, u.variable, u.aggregation, o.site_id, {level} AS level, o.date, o.tod,
          o.time, o.dataset_id, o.loaded_at, o.v / coalesce(u.divisor, 1.0) AS x
   FROM o JOIN rules u ON o.valuetype_id = u.valuetype_id WHERE u.problem IS NULL
 ), daily AS (
-  SELECT valuetype_id, rule_idx, variable, site_id, level, date,
+  SELECT valuetype_id, rule_idx, variable, {own}site_id, level, date,
     CAST(floor(sum(tod) / count(*)) AS BIGINT) AS time_of_day_us,
     CASE aggregation WHEN 'mean' THEN avg(x) WHEN 'min' THEN min(x) WHEN 'max' THEN max(x)
       WHEN 'sum' THEN coalesce(sum(x), 0.0) WHEN 'median' THEN median(x) WHEN 'std' THEN stddev_samp(x)
@@ -548,9 +553,9 @@ def converted_rules_sql(where: str) -> str:
       WHEN 'first' THEN arg_min(x, (time, dataset_id, loaded_at, x))
       WHEN 'last' THEN arg_max(x, (time, dataset_id, loaded_at, -x)) END AS value
   FROM c WHERE aggregation IS NOT NULL
-  GROUP BY valuetype_id, rule_idx, variable, aggregation, site_id, level, date
+  GROUP BY valuetype_id, rule_idx, variable, aggregation, {own}site_id, level, date
   UNION ALL
-  SELECT valuetype_id, rule_idx, variable, site_id, level, date, tod, x FROM c WHERE aggregation IS NULL
+  SELECT valuetype_id, rule_idx, variable, {own}site_id, level, date, tod, x FROM c WHERE aggregation IS NULL
 )"""
 
 

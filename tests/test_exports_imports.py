@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows, data_dir
 T = dt.datetime(2024, 5, 1, 10, 0, 0)
 
 
-def _export(spark, columns, comment, times, mode):
+def _export(spark, columns, comment, times, mode, **options):
     """Invented readings of one series, exported into a sheet with one row."""
     records = spark.createDataFrame(
         [(7, t, float(i), T) for i, t in enumerate(times)],
@@ -29,14 +29,15 @@ def _export(spark, columns, comment, times, mode):
     rules = rule_ops.extract_rules(
         spark.createDataFrame([(1, "x", "u", comment)], "valuetype_id long, name string, unit string, comment string")
     )
-    kinds = {"sampling_location_number": "1", "date_of_measurement": "2024-04-01", "soil_moist": "5"}
+    kinds = {"sampling_location_number": "1", "date_of_measurement": "2024-04-01", "soil_moist": "5", "soil_temp": "6"}
+    kinds |= {"time_of_measurement": "10:00:00", "plot": "1", "day": "2024-04-01"}
     rows = [("w", 1, "S", 4, i + 1, "text", c) for i, c in enumerate(columns)]
     rows += [("w", 1, "S", 5, i + 1, "date" if "date" in c else "number", kinds[c]) for i, c in enumerate(columns)]
     cells = spark.createDataFrame(
         rows, "workbook string, sheet_idx int, sheet string, row int, col int, kind string, value string"
     )
     obs = obs_ops.observations(records, datasets, "2024-05-01", "2024-05-02")
-    return export.export_rules(obs, rules, cells, "w", mode)["S"].collect()
+    return export.export_rules(obs, rules, cells, "w", mode, **options)["S"].collect()
 
 
 @pytest.mark.parametrize("mode", ["fill", "overwrite"])
@@ -49,6 +50,37 @@ def test_rule_without_aggregate_keeps_every_reading(spark, mode, step):
     assert len(rows) == 4
 
 
+@pytest.mark.parametrize("mode", ["fill", "overwrite"])
+@pytest.mark.parametrize("clock", [[], ["time_of_measurement"]])
+def test_rules_without_aggregate_share_the_rows_of_their_readings(spark, mode, clock):
+    columns = ["sampling_location_number", "date_of_measurement", *clock, "soil_moist", "soil_temp"]
+    times = [T + i * dt.timedelta(milliseconds=90) for i in range(10)] + [T]
+    rows = _export(spark, columns, "ICASA: soil_moist\nICASA: soil_temp*2", times, mode)
+    found = sorted((r.soil_moist, r.soil_temp) for r in rows if r.date_of_measurement == T.date())
+    assert found == [(float(i), i / 2) for i in range(11)]
+
+
+def test_export_under_other_column_names(spark):
+    columns = ["plot", "day", "soil_moist"]
+    names = {"site_id": ["plot"], "date": ["day"]}
+    rows = _export(spark, columns, "ICASA: soil_moist, max", [T, T], "fill", key_columns=names)
+    assert [(r["plot"], r["day"], r.soil_moist) for r in rows][-1] == (100, T.date(), 1.0)
+
+
+def test_site_export_reads_the_records_once(spark, tmp_path, monkeypatch):
+    """Only the table that is written first depends on the records."""
+    scans = []
+    original = export.write_once
+
+    def watched(df, name):
+        scans.append(df._jdf.queryExecution().executedPlan().toString().count("/records.parquet"))
+        return original(df, name)
+
+    monkeypatch.setattr(export, "write_once", watched)
+    export.export_by_site(spark, data_dir("sf0.001")).collect()
+    assert sum(scans) == 1
+
+
 def test_sheet_without_site_column_merges_on_the_date(spark):
     rows = _export(spark, ["date_of_measurement", "soil_moist"], "ICASA: soil_moist, mean", [T, T], "fill")
     assert [(r.date_of_measurement, r.soil_moist) for r in rows][-1] == (T.date(), 0.5)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from harvestline.plans import export, loggers, samples, sensor, store, workbooks
+from harvestline.plans import export, loggers, reviews, samples, sensor, store, workbooks
 from tests.compare import assert_same_rows, data_dir, duckdb_rows
 
 CASES = [
@@ -59,6 +59,9 @@ CASES = [
     (sensor.rule_unit_check, sensor.RULE_UNIT_CHECK_SQL),
     (samples.import_field_books, samples.IMPORT_FIELD_BOOKS_SQL),
     (export.export_station_sheet, export.EXPORT_STATION_SHEET_SQL),
+    (reviews.export_preview, reviews.EXPORT_PREVIEW_SQL),
+    (reviews.export_revisions, reviews.EXPORT_REVISIONS_SQL),
+    (reviews.sensor_agreement, reviews.SENSOR_AGREEMENT_SQL),
 ]
 
 
@@ -95,8 +98,12 @@ def test_backfill_matches_single_merge_sql(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_single_readings_match_sql(spark, scale):
-    """The SQL states the keys and the exported variable, not the other cells."""
+@pytest.mark.parametrize("job,sql", [
+    (export.export_single_readings, export.EXPORT_SINGLE_READINGS_SQL),
+    (export.export_paired_readings, export.EXPORT_PAIRED_READINGS_SQL),
+], ids=["single", "paired"])
+def test_single_readings_match_sql(spark, job, sql, scale):
+    """The SQL states the keys and the exported variables, not the other cells."""
     root = data_dir(scale)
-    cols, expected = duckdb_rows(export.EXPORT_SINGLE_READINGS_SQL, root)
-    assert_same_rows(export.export_single_readings(spark, root).select(*cols).collect(), expected)
+    cols, expected = duckdb_rows(sql, root)
+    assert_same_rows(job(spark, root).select(*cols).collect(), expected)
