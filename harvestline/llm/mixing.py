@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestline.config import sized_broadcast
@@ -182,6 +182,30 @@ def schedule(weights: DataFrame) -> DataFrame:
     )
 
 
+def numbered(docs: DataFrame, source: str, key: str) -> DataFrame:
+    """Add ``_number``: 0, 1, ... for the rows of each source, in the order of a
+    hash of ``key``.
+
+    The rows are sorted over all tasks. Each task counts its rows of each source,
+    and the counts of the tasks before it give the number of its first one, so
+    a source may fill many tasks. Rows with one key may swap their numbers.
+    """
+    order = [F.col(source), F.xxhash64(key), F.col(key), F.col("_at")]
+    rows = docs.withColumn("_at", F.monotonically_increasing_id()).repartitionByRange(*order)
+    rows = stored(rows.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    task = F.shiftright("_at", 33)
+    before = Window.partitionBy("_name").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    shift = (
+        rows.groupBy(F.col(source).alias("_name"), task.alias("_task"))
+        .agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+        .select("_name", "_task", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    )
+    same = F.col(source).eqNullSafe(F.col("_name")) & (task == F.col("_task"))
+    return rows.join(sized_broadcast(shift), same).select(
+        *docs.columns, (F.col("_at") + F.col("_shift")).alias("_number")
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str, float] | None = None,
@@ -195,11 +219,11 @@ def mix_sources(
     Reading the rows by ``mix_slot`` takes each source at its weight until it
     runs out, after which the others keep their proportions. ``weights`` maps
     sources to weights; without it (or for sources it lacks, at the smallest
-    given weight) they follow the document counts, damped. Weights are positive. No row is dropped or
-    repeated. Rows fall into a source's blocks by a hash of ``key``, so blocks
-    hold ``block_documents`` rows on average, equal keys share a block, and the
-    largest source needs no ordering of its own. A null source is one more
-    source; existing columns of the two names are replaced.
+    given weight) they follow the document counts, damped. Weights are positive.
+    No row is dropped or repeated. The rows of a source are shuffled by a hash
+    of ``key`` and dealt into blocks of exactly ``block_documents``, but for the
+    last, so the same rows get the same places however they are stored. A null
+    source is one more source; existing columns of the two names are replaced.
     """
     if weights and min(weights.values()) <= 0:
         raise ValueError("weights of sources must be positive")
@@ -213,15 +237,9 @@ def mix_sources(
         )
     found = stored(found.withColumn("_blocks", F.ceil(F.col("_documents") / block_documents)), "sources")
     plan = sized_broadcast(stored(schedule(found), "mix"))
-    names = docs.columns
-    blocks = found.select(F.col("_source").alias("_name"), "_blocks")
-    return (
-        docs.join(F.broadcast(blocks), docs[source].eqNullSafe(F.col("_name")))
-        .withColumn("mix_block", F.pmod(F.xxhash64(F.col(key)), F.col("_blocks")))
-        .join(plan, F.col("_name").eqNullSafe(F.col("_source")) & (F.col("mix_block") == F.col("_block")))
-        .withColumn("mix_slot", F.col("_slot"))
-        .select(*names, "mix_slot", "mix_block")
-    )
+    dealt = numbered(docs, source, key).withColumn("mix_block", _div(F.col("_number"), F.lit(block_documents)))
+    placed = dealt[source].eqNullSafe(plan["_source"]) & (dealt["mix_block"] == plan["_block"])
+    return dealt.join(plan, placed).select(*docs.columns, F.col("_slot").alias("mix_slot"), "mix_block")
 
 
 def written_in_mix_order(mixed: DataFrame) -> DataFrame:

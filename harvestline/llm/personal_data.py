@@ -6,6 +6,7 @@ words around a span raise its score. All positions count code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -122,61 +123,76 @@ KINDS = (
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 CONTEXT_CHARS = 40
+# Matches that are gone through together; the spans found join the others then.
+TOGETHER = 256
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """``array<struct<start, end, match>>`` of all matches, in order.
+def _confirmed(pairs: Column, confirm: Callable[[Column], Column] | None) -> Column:
+    """``array<struct<start, end, i>>`` of the matches that hold, in order.
 
-    The text between matches gives the distance from one to the next.
+    ``pairs`` holds every match, the ``hit``, with the text since the one before,
+    the ``gap``; their lengths add up to the positions.
     """
-
-    def place(hits: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        start = F.struct(
-            F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("found")
+    none = F.array().cast("array<struct<start:int,end:int,i:int>>")
+
+    def step(state: Column, pair: Column) -> Column:
+        first = state["at"] + F.char_length(pair["gap"])
+        last = first + F.char_length(pair["hit"])
+        holds = (pair["hit"] != "") & (confirm(pair["hit"]) if confirm else F.lit(True))
+        span = F.struct(first.alias("start"), last.alias("end"), state["i"].alias("i"))
+        found = F.when(holds, F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        return F.struct(last.alias("at"), (state["i"] + 1).alias("i"), found.alias("found"))
+
+    def several(state: Column, first: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), first.alias("i"), none.alias("found"))
+        return let(
+            F.aggregate(F.slice(pairs, first + 1, F.lit(TOGETHER)), begin, step),
+            lambda s: F.struct(s["at"].alias("at"), F.concat(state["found"], F.array(s["found"])).alias("found")),
         )
 
-        def step(state: Column, pair: Column) -> Column:
-            first = state["at"] + F.char_length(pair["gap"])
-            last = first + F.char_length(pair["hit"])
-            return F.struct(
-                last.alias("at"),
-                F.concat(
-                    state["found"],
-                    F.array(F.struct(first.alias("start"), last.alias("end"), pair["hit"].alias("match"))),
-                ).alias("found"),
-            )
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,i:int>>>").alias("found"))
+    firsts = F.sequence(F.lit(0), F.size(pairs) - 1, F.lit(TOGETHER))
+    return F.aggregate(firsts, start, several, lambda s: F.flatten(s["found"]))
+
 
-        pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(hits)).alias("gap"), hits.alias("hit"))
-        return F.aggregate(pairs, start, step, lambda s: s["found"])
+def _around(pairs: Column, i: Column) -> Column:
+    """The text next to match ``i``, from as many neighbours as that may take."""
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
+    def joined(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda p: F.concat(p["gap"], p["hit"])), "")
+
+    n = F.lit(CONTEXT_CHARS)
+    before = joined(F.slice(pairs, F.greatest(i - n, F.lit(0)) + 1, F.least(i, n)))
+    after = joined(F.slice(pairs, i + 2, n))
+    return F.concat_ws(" ", F.right(F.concat(before, F.get(pairs, i)["gap"]), n), F.left(after, n))
 
 
 def spans_of(text: Column, kind: Kind) -> Column:
-    """Confirmed spans of one kind, each with its score."""
-    found = _matches(text, kind.pattern)
-    if kind.confirm:
-        found = F.filter(found, lambda m: kind.confirm(m["match"]))
-
-    def scored(m: Column) -> Column:
-        before = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-        around = F.concat_ws(
-            " ",
-            F.substr(text, before + 1, m["start"] - before),
-            F.substr(text, m["end"] + 1, F.lit(CONTEXT_CHARS)),
-        )
-        near = around.rlike(rf"(?i)\b(?:{kind.context})")
-        return F.struct(
-            F.lit(kind.name).alias("kind"),
-            m["start"].alias("start"),
-            m["end"].alias("end"),
-            (F.lit(kind.score) + F.when(near, 0.2).otherwise(0.0)).alias("score"),
+    """Confirmed spans of one kind, each with its score.
+
+    The time grows in proportion to the text, however many matches it has.
+    """
+
+    def scored(pairs: Column) -> Column:
+        def span(m: Column) -> Column:
+            near = _around(pairs, m["i"]).rlike(rf"(?i)\b(?:{kind.context})")
+            return F.struct(
+                F.lit(kind.name).alias("kind"),
+                m["start"].alias("start"),
+                m["end"].alias("end"),
+                (F.lit(kind.score) + F.when(near, 0.2).otherwise(0.0)).alias("score"),
+            )
+
+        return F.transform(_confirmed(pairs, kind.confirm), span)
+
+    def paired(hits: Column) -> Column:
+        gaps = F.split(text, kind.pattern, -1)
+        return F.transform(
+            gaps, lambda gap, i: F.struct(gap.alias("gap"), F.coalesce(F.get(hits, i), F.lit("")).alias("hit"))
         )
 
-    return F.when(text.rlike(kind.hint), F.transform(found, scored)).otherwise(
-        F.array()
-    ).cast(SPANS)
+    pairs = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), paired)
+    return F.when(text.rlike(kind.hint), let(pairs, scored)).otherwise(F.array()).cast(SPANS)
 
 
 def find_personal_data(docs: DataFrame, min_score: float = 0.5, text: str = "text") -> DataFrame:

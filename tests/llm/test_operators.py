@@ -157,6 +157,13 @@ def test_personal_data_matches_the_plain_patterns(spark):
         assert sum(s.kind == "iban" for s in r.spans) == (2 if r.doc_id == 3 else 0)
 
 
+def test_personal_data_in_a_text_full_of_numbers(spark):
+    # The address is made up for the test.
+    text = "17 x 4093, " * 100_000 + "a@b.co"
+    [row] = personal_data.find_personal_data(frame(spark, [(1, text, None, None)])).collect()
+    assert [(s.kind, s.start, s.end) for s in row.spans] == [("email", len(text) - 6, len(text))]
+
+
 def test_fingerprints_estimate_similarity(spark):
     rows_ = frame(spark).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     paired = fingerprints.with_next(fingerprints.with_fingerprints(rows_), "doc_id", ["doc_id", "text", "fingerprint"])
@@ -179,6 +186,25 @@ def test_mix_stays_within_one_block_of_the_weights(spark):
     assert len({r.mix_slot for r in found}) == len({(r.source, r.mix_block) for r in found})
 
 
+def test_documents_keep_the_weights_over_a_long_run(spark):
+    """Counted in documents, no source is ever a block off, hot sources included."""
+    n, block = 1_000_000, 64
+    source = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), (F.col("id") % 4).cast("string")))
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), source.alias("source"))
+    weights = {"hot": 4.0, "s0": 2.0, "s1": 2.0, "s2": 1.5, "s3": 0.5}
+    mixed = mixing.mix_sources(docs, weights, block_documents=block)
+    per_slot = mixed.groupBy("mix_slot", "source").count().orderBy("mix_slot").collect()
+    assert sum(r["count"] for r in per_slot) == n
+    placed, whole = Counter(), sum(weights.values())
+    for r in per_slot:
+        if r["count"] < block:
+            break
+        placed[r.source] += r["count"]
+        total = placed.total()
+        assert all(abs(placed[s] - total * w / whole) < block for s, w in weights.items())
+    assert placed.total() > n / 3
+
+
 @pytest.mark.parametrize(
     "weights",
     [
