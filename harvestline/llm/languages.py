@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestline.config import sized_broadcast
+from harvestline.llm.columns import keeps_columns
+from harvestline.llm.storage import stored
 
 BUCKETS = 1 << 15
 # Trigrams that count as independent evidence: neighbours overlap, and a long
@@ -135,8 +137,8 @@ def _from_logs(logs: Column) -> Column:
     return _normalized(F.transform(logs, lambda x: F.exp(x - F.array_max(logs))))
 
 
-def _sums(count: int) -> Column:
-    return F.array(*[F.sum(F.col("_by_text")[i]) for i in range(count)])
+def _sums(values: str, count: int) -> Column:
+    return F.array(*[F.sum(F.col(values)[i]) for i in range(count)])
 
 
 def with_place_prior(
@@ -146,16 +148,18 @@ def with_place_prior(
 
     ``levels`` name columns from the widest place to the narrowest. Each level
     counts as ``strength`` rows of evidence for the next. A row does not vouch
-    for itself, and a null place adds nothing.
+    for itself, and a null place adds nothing. The texts are scored once for the
+    sums of all levels together, and once more for the rows.
     """
-    overall = scored.agg(_sums(count).alias("s")).first()["s"]
+    narrowest = stored(scored.groupBy(*levels).agg(_sums("_by_text", count).alias("_sum")), "places")
+    overall = narrowest.agg(_sums("_sum", count).alias("s")).first()["s"]
     total = sum(x or 0 for x in overall)
     base = [((x or 0) + 1) / (total + count) for x in overall]
     rows = scored.withColumn("_prior", F.array(*map(F.lit, base)))
     for i in range(len(levels)):
         keys = list(levels[: i + 1])
         counted = sized_broadcast(
-            scored.where(F.col(keys[-1]).isNotNull()).groupBy(*keys).agg(_sums(count).alias("_seen"))
+            narrowest.where(F.col(keys[-1]).isNotNull()).groupBy(*keys).agg(_sums("_sum", count).alias("_seen"))
         ).select(*[F.col(k).alias(f"_key{j}") for j, k in enumerate(keys)], "_seen")
         same = [F.col(k).eqNullSafe(F.col(f"_key{j}")) for j, k in enumerate(keys)]
         others = F.zip_with("_seen", "_by_text", lambda n, own: F.greatest(n - own, F.lit(0.0)))
@@ -168,6 +172,7 @@ def with_place_prior(
     return rows
 
 
+@keeps_columns
 def identify(
     docs: DataFrame,
     model: TextModel,

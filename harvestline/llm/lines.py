@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestline.llm.columns import ascii_lower, content_key
+from harvestline.llm.columns import ascii_lower, content_key, keeps_columns
 from harvestline.llm.storage import stored
 
 BLANKS = " \t\n\x0b\f\r"
@@ -16,6 +16,7 @@ def line_key(line: Column) -> Column:
     return ascii_lower(F.btrim(line, F.lit(BLANKS)))
 
 
+@keeps_columns
 def drop_frequent_lines(
     docs: DataFrame, min_documents: int = 10, min_chars: int = 1, text: str = "text"
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestline.config import sized_broadcast
-from harvestline.llm.columns import let
+from harvestline.llm.columns import keeps_columns, let
 from harvestline.llm.storage import stored
 
 BLOCK_DOCUMENTS = 64
@@ -206,6 +206,7 @@ def numbered(docs: DataFrame, source: str, key: str) -> DataFrame:
     )
 
 
+@keeps_columns
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str, float] | None = None,

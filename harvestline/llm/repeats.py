@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestline.config import sized_broadcast
+from harvestline.llm.columns import keeps_columns
 from harvestline.llm.hashing import SliceHashes, window_minima
 from harvestline.llm.storage import stored
 
@@ -283,6 +284,7 @@ def _without(text: Column, spans: Column) -> Column:
     return cut.asNondeterministic()(text, spans)
 
 
+@keeps_columns
 def remove_repeats(
     docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:

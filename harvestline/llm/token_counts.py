@@ -39,7 +39,7 @@ def _batches(texts: pa.Array) -> Iterator[tuple[list[int], list[str]]]:
         for piece in pieces(value.as_py() or ""):
             rows.append(row)
             held.append(piece)
-            size += len(piece)
+            size += len(piece.encode())
             if size >= BATCH_BYTES:
                 yield rows, held
                 rows, held, size = [], [], 0

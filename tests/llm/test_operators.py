@@ -275,6 +275,24 @@ def test_empty_tables_give_empty_results(spark):
         assert found.count() == 0
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lines.drop_frequent_lines,
+        repeats.remove_repeats,
+        mixing.mix_sources,
+        lambda docs: languages.identify(docs, languages.fit(docs), levels=["_name"]),
+    ],
+    ids=["lines", "repeats", "mixing", "languages"],
+)
+def test_columns_with_names_of_the_operators_come_back(spark, operator):
+    own = {c: F.col("doc_id") * 2 for c in ("_row", "_name", "_scores", "_at", "_number")}
+    docs = frame(spark).where("doc_id < 20 AND doc_id <> 6").withColumns(own)
+    found = operator(docs).collect()
+    assert len(found) == docs.count()
+    assert all(r[c] == r.doc_id * 2 for r in found for c in own)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
