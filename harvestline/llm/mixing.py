@@ -182,27 +182,40 @@ def schedule(weights: DataFrame) -> DataFrame:
     )
 
 
-def numbered(docs: DataFrame, source: str, key: str) -> DataFrame:
-    """Add ``_number``: 0, 1, ... for the rows of each source, in the order of a
-    hash of ``key``.
+def _place(key: str) -> Column:
+    """Where a row stands in the shuffled order of its source, from 0 to 2**63."""
+    return F.shiftrightunsigned(F.xxhash64(key), 1)
 
-    The rows are sorted over all tasks. Each task counts its rows of each source,
-    and the counts of the tasks before it give the number of its first one, so
-    a source may fill many tasks. Rows with one key may swap their numbers.
+
+def _cell(place: Column, blocks: Column) -> Column:
+    """One of at least as many equal parts of all places as there are ``blocks``."""
+    bits = F.ceil(F.log2(blocks.cast("double"))).cast("int")
+    return F.call_function("shiftright", place, F.lit(63) - bits)
+
+
+def block_ranges(docs: DataFrame, source: str, key: str, block_documents: int) -> DataFrame:
+    """``(_source, _block, _from, _until)``: the places that each block holds.
+
+    Only the places are sorted, over all tasks. Each task counts its rows of each
+    source, and the counts of the tasks before it give the number of its first
+    one, so a source may fill many tasks.
     """
-    order = [F.col(source), F.xxhash64(key), F.col(key), F.col("_at")]
-    rows = docs.withColumn("_at", F.monotonically_increasing_id()).repartitionByRange(*order)
-    rows = stored(rows.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "numbered")
-    task = F.shiftright("_at", 33)
+    order = ("_source", "_at")
+    rows = docs.select(F.col(source).alias("_source"), _place(key).alias("_at")).repartitionByRange(*order, F.rand(1))
+    rows = stored(rows.sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()), "places")
+    task = F.shiftright("_row", 33)
     before = Window.partitionBy("_name").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     shift = (
-        rows.groupBy(F.col(source).alias("_name"), task.alias("_task"))
-        .agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+        rows.groupBy(F.col("_source").alias("_name"), task.alias("_task"))
+        .agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
         .select("_name", "_task", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
     )
-    same = F.col(source).eqNullSafe(F.col("_name")) & (task == F.col("_task"))
-    return rows.join(sized_broadcast(shift), same).select(
-        *docs.columns, (F.col("_at") + F.col("_shift")).alias("_number")
+    numbered = rows.join(
+        sized_broadcast(shift), F.col("_source").eqNullSafe(F.col("_name")) & (task == F.col("_task"))
+    ).select(*order, (F.col("_row") + F.col("_shift")).alias("_number"))
+    firsts = numbered.groupBy(*order).agg(F.min("_number").alias("_number"))
+    return firsts.groupBy("_source", _div(F.col("_number"), F.lit(block_documents)).alias("_block")).agg(
+        F.min("_at").alias("_from"), F.max("_at").alias("_until")
     )
 
 
@@ -223,8 +236,9 @@ def mix_sources(
     given weight) they follow the document counts, damped. Weights are positive.
     No row is dropped or repeated. The rows of a source are shuffled by a hash
     of ``key`` and dealt into blocks of exactly ``block_documents``, but for the
-    last, so the same rows get the same places however they are stored. A null
-    source is one more source; existing columns of the two names are replaced.
+    last, so the same rows get the same places however they are stored; only rows
+    with one key share a block in any number. A null source is one more source;
+    existing columns of the two names are replaced.
     """
     if weights and min(weights.values()) <= 0:
         raise ValueError("weights of sources must be positive")
@@ -237,10 +251,27 @@ def mix_sources(
             F.coalesce(given[F.coalesce("_source", F.lit(""))], F.lit(min(weights.values()))),
         )
     found = stored(found.withColumn("_blocks", F.ceil(F.col("_documents") / block_documents)), "sources")
-    plan = sized_broadcast(stored(schedule(found), "mix"))
-    dealt = numbered(docs, source, key).withColumn("mix_block", _div(F.col("_number"), F.lit(block_documents)))
-    placed = dealt[source].eqNullSafe(plan["_source"]) & (dealt["mix_block"] == plan["_block"])
-    return dealt.join(plan, placed).select(*docs.columns, F.col("_slot").alias("mix_slot"), "mix_block")
+    ranges = block_ranges(docs, source, key, block_documents).withColumnRenamed("_source", "_name")
+    sizes = sized_broadcast(found.select(F.col("_source").alias("_own"), F.col("_blocks").alias("_all")))
+    plan = (
+        schedule(found)
+        .withColumnRenamed("_block", "_nth")
+        .join(ranges, F.col("_source").eqNullSafe(F.col("_name")) & (F.col("_nth") == F.col("_block")))
+        .join(sizes, F.col("_source").eqNullSafe(F.col("_own")))
+        .select(
+            "_source", "_block", "_slot", "_from", "_until",
+            F.explode(F.sequence(_cell(F.col("_from"), F.col("_all")), _cell(F.col("_until"), F.col("_all")))).alias("_part"),
+        )
+    )
+    dealt = docs.join(sizes, docs[source].eqNullSafe(F.col("_own"))).withColumn("_at", _place(key))
+    placed = (
+        F.col("_own").eqNullSafe(F.col("_source"))
+        & (_cell(F.col("_at"), F.col("_all")) == F.col("_part"))
+        & F.col("_at").between(F.col("_from"), F.col("_until"))
+    )
+    return dealt.join(sized_broadcast(stored(plan, "mix")), placed).select(
+        *docs.columns, F.col("_slot").alias("mix_slot"), F.col("_block").alias("mix_block")
+    )
 
 
 def written_in_mix_order(mixed: DataFrame) -> DataFrame:
