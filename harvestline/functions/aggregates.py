@@ -100,3 +100,12 @@ def aggregate_by_name(
             else result.when(name_col == F.lit(name), expr)
         )
     return result if result is not None else F.lit(None).cast("double")
+
+
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation; null if either side never changes.
+
+    ``corr`` fails on such groups where divisions by zero are errors.
+    """
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varied, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

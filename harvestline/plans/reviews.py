@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestline.config import sized_broadcast, write_once
+from harvestline.functions.aggregates import correlation
 from harvestline.operators import observations as obs_ops
 from harvestline.operators import rules as rule_ops
 from harvestline.plans import sensor
@@ -199,7 +200,6 @@ def sensor_agreement(spark: SparkSession, root: str) -> DataFrame:
     place = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("variable", "site_id", "level", "date")]
     pairs = a.join(b, [*place, F.col("a.dataset_id") < F.col("b.dataset_id")])
     x, y = F.col("a.value"), F.col("b.value")
-    varied = (F.count("*") >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return pairs.groupBy(
         F.col("a.variable").alias("variable"),
         F.col("a.dataset_id").alias("dataset_a"),
@@ -209,7 +209,7 @@ def sensor_agreement(spark: SparkSession, root: str) -> DataFrame:
     ).agg(
         F.count("*").alias("n_days"),
         F.avg(y - x).alias("mean_difference"),
-        F.when(varied, F.corr(x, y)).alias("correlation"),
+        F.when(F.count("*") >= 3, correlation(x, y)).alias("correlation"),
     )
 
 

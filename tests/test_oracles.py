@@ -2,7 +2,7 @@
 
 import pytest
 
-from harvestline.plans import export, loggers, reviews, samples, sensor, store, workbooks
+from harvestline.plans import export, loggers, quality, reviews, samples, sensor, store, workbooks
 from tests.compare import assert_same_rows, data_dir, duckdb_rows
 
 CASES = [
@@ -62,6 +62,8 @@ CASES = [
     (reviews.export_preview, reviews.EXPORT_PREVIEW_SQL),
     (reviews.export_revisions, reviews.EXPORT_REVISIONS_SQL),
     (reviews.sensor_agreement, reviews.SENSOR_AGREEMENT_SQL),
+    (quality.quarantine_spikes, quality.QUARANTINE_SPIKES_SQL),
+    (quality.complete_weather_series, quality.COMPLETE_WEATHER_SERIES_SQL),
 ]
 
 
