@@ -60,8 +60,8 @@ def _runs(text, n):
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize("similarity, words", [(0.85, 3), (0.8, 5)])
-def test_near_duplicates_match_all_pairs(spark, similarity, words):
+@pytest.mark.parametrize("similarity, words, exact", [(0.85, 3, False), (0.8, 5, False), (0.8, 5, True)])
+def test_near_duplicates_match_all_pairs(spark, similarity, words, exact):
     sets = {r[0]: _runs(r[1], words) for r in rows()}
     smallest = {i: i for i in sets}
     for _ in sets:
@@ -69,7 +69,7 @@ def test_near_duplicates_match_all_pairs(spark, similarity, words):
             for b in sets:
                 if sets[a] and len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
                     smallest[a] = smallest[b] = min(smallest[a], smallest[b])
-    found = near_duplicates.near_duplicates(frame(spark), similarity, words).collect()
+    found = near_duplicates.near_duplicates(frame(spark), similarity, words, exact=exact).collect()
     assert len(found) == len(rows())
     for r in found:
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), smallest[r.doc_id])
@@ -83,6 +83,24 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def test_families_need_enough_collisions(spark):
+    """Chains of signatures: neighbours agree in just enough coordinates, or in three fewer."""
+    needed = near_duplicates.needed_matches(0.8)
+    size = near_duplicates.COORDINATES
+
+    def chain(shared, first):
+        signatures = np.arange(4 * size).reshape(4, size) + 1000 * first
+        for i in range(3):
+            own = slice(shared * (i % 2), shared * (i % 2 + 1))
+            signatures[i + 1, own] = signatures[i, own]
+        return [(first + i, 100, s.tolist(), bytearray(s.astype(np.uint8).tobytes())) for i, s in enumerate(signatures)]
+
+    rows = chain(needed, 0) + chain(needed - 3, 10)
+    table = spark.createDataFrame(rows, "id long, size long, signature array<int>, coordinates binary")
+    found = {tuple(r) for r in near_duplicates.families(table, 0.8).collect()}
+    assert found == {(i, 0) for i in range(4)}
+
+
 @pytest.mark.parametrize("many", [500, 1])
 def test_repeats_match_every_window(spark, monkeypatch, many):
     monkeypatch.setattr(repeats, "MANY_ZONES", many)
