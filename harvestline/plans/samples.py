@@ -177,14 +177,20 @@ def template_sheet(
     return existing, existing.schema
 
 
-def _renamed_translated(spark: SparkSession, root: str, sheets, id_sheets=ID_SHEETS) -> DataFrame:
+def _renamed_translated(
+    spark: SparkSession, root: str, sheets, id_sheets=ID_SHEETS, rename: bool = True
+) -> DataFrame:
     """Sample rows with standard names; own ids are translated on ``id_sheets``
-    and the other sheets keep the treatment number that they carry."""
+    and the other sheets keep the treatment number that they carry.
+
+    Without ``rename``, the columns have standard names already.
+    """
     rows = tables.field_samples(spark, root)
     if sheets is not None:
         rows = rows.where(F.col("sheet").isin(*sheets))
-    renamed = smp.rename_by_mapping(rows, smp.aliases_resolved(tables.variable_aliases(spark, root)))
-    carried = renamed.withColumn("_carried", F.col("treatment_number"))
+    if rename:
+        rows = smp.rename_by_mapping(rows, smp.aliases_resolved(tables.variable_aliases(spark, root)))
+    carried = rows.withColumn("_carried", F.col("treatment_number"))
     translated = smp.translate_ids(carried, smp.ids_resolved(tables.plot_ids(spark, root)))
     number = F.when(F.col("sheet").isin(*id_sheets), F.col("treatment_number")).otherwise(F.col("_carried"))
     return translated.withColumn("treatment_number", number).drop("_carried")
@@ -281,14 +287,16 @@ def import_samples_summarized(
     factors: Mapping[str, float] | None = None,
     mode: str = "fill",
     id_sheets: Sequence[str] = ID_SHEETS,
+    rename: bool = True,
 ) -> DataFrame:
     """Replicates of one sample sheet summarised and merged into a template sheet.
 
-    The merged sheet is published as a new version and read back.
+    Columns are renamed first, unless they have standard names and ``rename``
+    is off. The merged sheet is published as a new version and read back.
     """
     factors = dict(factors or {"plant_ht": 0.01})
     existing, schema = template_sheet(spark, root, workbook, sheet)
-    rows = smp.scale_units(_renamed_translated(spark, root, (sample_sheet,), id_sheets), factors)
+    rows = smp.scale_units(_renamed_translated(spark, root, (sample_sheet,), id_sheets, rename), factors)
     summary, keys = _summarized(rows, schema)
     incoming = conform_to_schema(summary, schema)
     merged = merge_cells(existing, incoming, keys, mode)
@@ -423,16 +431,17 @@ def import_samples(
     factors: Mapping[str, float] | None = None,
     mode: str = "fill",
     id_sheets: Sequence[str] = ID_SHEETS,
+    rename: bool = True,
 ) -> DataFrame:
     """One sample sheet copied row by row into a template sheet.
 
-    Columns are renamed, ids translated and units scaled, then the rows are
+    Columns are renamed (with ``rename``), ids translated and units scaled, then the rows are
     merged by treatment, date and replicate where the template has them.
     The merged sheet is published as a new version and read back.
     """
     factors = dict(factors or {"plant_ht": 0.01})
     existing, schema = template_sheet(spark, root, workbook, sheet)
-    rows = smp.scale_units(_renamed_translated(spark, root, (sample_sheet,), id_sheets), factors)
+    rows = smp.scale_units(_renamed_translated(spark, root, (sample_sheet,), id_sheets, rename), factors)
     incoming = project_common_columns(rows, [*schema.names, "RP"])
     keys = common_keys(existing, incoming, SAMPLE_KEY_ROLES)
     merged = merge_cells(existing, conform_to_schema(incoming, schema), keys, mode)
@@ -446,17 +455,19 @@ def import_field_books(
     sheet: str = "FINAL_GROWTH",
     factors: Mapping[str, float] | None = None,
     id_sheets: Sequence[str] = ID_SHEETS,
+    rename: bool = True,
 ) -> DataFrame:
     """All sheets of all field books summarised and filled into a template sheet.
 
     Books count by name and their sheets by name: the first value for a
     treatment, date and column stays, as if every sheet were imported after
-    the one before. Existing cells are never replaced.
+    the one before. Existing cells are never replaced. Without ``rename``, the
+    books use standard column names already.
     """
     factors = dict(factors or {"plant_ht": 0.01})
     cells = tables.workbook_cells(spark, root)
     existing = sheet_table(cells, sheet).where(F.col("workbook") == F.lit(workbook)).drop("workbook", "_row")
-    rows = smp.scale_units(_renamed_translated(spark, root, None, id_sheets), factors)
+    rows = smp.scale_units(_renamed_translated(spark, root, None, id_sheets, rename), factors)
     books = ["workbook", "sheet"]
     summary, keys = _summarized(rows, existing.schema, per=books)
     values = [c for c in summary.columns if c not in (*books, *keys)]

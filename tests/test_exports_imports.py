@@ -114,6 +114,15 @@ def test_imports_keep_carried_treatments(spark, sheet):
         assert carried <= found
 
 
+@pytest.mark.parametrize("job", [samples.import_samples, samples.import_samples_summarized, samples.import_field_books])
+def test_sheets_with_standard_names_need_no_renaming(spark, tmp_path, job):
+    root = data_dir("sf0.001")
+    for name in ("workbook_cells", "plot_ids"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{root}/{name}.parquet")
+    samples.rename_by_mapping(spark, root).write.parquet(str(tmp_path / "field_samples.parquet"))
+    assert_same_rows(job(spark, str(tmp_path), rename=False).collect(), job(spark, root).collect())
+
+
 def test_median_of_mostly_equal_values(spark):
     n = quantiles.SMALL_GROUP * 2
     values = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(5.0).cast("double")
