@@ -1,11 +1,11 @@
 """Health and maintenance of the record store.
 
 The store is ``records(dataset_id, time, value, loaded_at)``: it holds exact
-repeats, re-uploads, corrections and late rows. The reports group with
-map-side partial aggregation, so repeated rows and hot series are reduced
-inside each task before a shuffle; exact distinct counts are built from a
-pre-reduced ``(dataset_id, date, time)`` table instead of
-``count(DISTINCT ...)`` so no row is expanded per distinct column.
+repeats, re-uploads, corrections and late rows. Reports per day group with
+map-side partial aggregation, so hot series are reduced inside each task
+before a shuffle; exact distinct counts are built from a pre-reduced
+``(dataset_id, date, time)`` table instead of ``count(DISTINCT ...)`` so no
+row is expanded per distinct column.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestline.config import sized_broadcast
+from harvestline.config import partitions_for, sized_broadcast
 from harvestline.functions.missing import nan_to_null
 from harvestline.functions.timeofday import MICROS_PER_DAY, day_of
 
@@ -43,14 +43,19 @@ def daily_rollup(records: DataFrame) -> DataFrame:
 def dataset_coverage(records: DataFrame, datasets: DataFrame) -> DataFrame:
     """How much data the store holds for every catalogued series.
 
-    Three reductions: per reading time, per day, per series. Only the first
-    shuffle carries full-size data, and it is keyed by time as well, so a
-    hot series spreads over all tasks; the later ones move map-side partial
-    aggregates. Series without records get zero counts.
+    Three reductions: per reading time, per day, per series. Nearly every
+    reading has a time of its own, so nothing is gained by grouping times
+    before the shuffle, and a table of them would fill the memory of each
+    reading task. The rows are shared out by series and day instead, over
+    partitions that grow in number with the store. Both first reductions
+    happen there. Series without records get zero counts.
     """
     v = nan_to_null("value")
-    per_time = records.groupBy("dataset_id", day_of("time").alias("date"), "time").agg(
-        F.count(F.lit(1)).alias("n"), F.count(v).alias("nv")
+    rows = records.select("dataset_id", day_of("time").alias("date"), "time", v.isNotNull().alias("usable"))
+    per_time = (
+        rows.repartition(partitions_for(records), "dataset_id", "date")
+        .groupBy("dataset_id", "date", "time")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("usable").alias("nv"))
     )
     per_day = per_time.groupBy("dataset_id", "date").agg(
         F.sum("n").alias("n"),

@@ -1,6 +1,9 @@
 """Physical plans: filters reach the scan, lookups are broadcast, logger lines
 are split once, and no Python runs on the executors."""
 
+import re
+
+from harvestline import config
 from harvestline.plans import loggers, sensor, store, workbooks
 from tests.compare import data_dir
 
@@ -42,3 +45,10 @@ def test_logger_lines_are_split_once(spark):
     df = loggers.unpivot_channels(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_coverage_groups_in_more_tasks_when_the_store_grows(spark, monkeypatch):
+    monkeypatch.setattr(config, "ROWS_PER_TASK", 1000)
+    plan = _plan(store.dataset_coverage(spark, data_dir("sf0.01")))
+    shuffles = re.findall(r"hashpartitioning\(dataset_id#\d+L?, date#\d+, (\d+)\)", plan)
+    assert shuffles == ["65"]
