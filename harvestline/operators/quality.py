@@ -2,47 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from harvestline.config import write_once
 from harvestline.functions.aggregates import correlation
-from harvestline.functions.timeofday import day_of
 
-# Successive readings of a series that one window task sorts.
-BLOCK = 50_000
+# Successive readings that one task judges.
+BLOCK = 500_000
 # Makes the median deviation of normally distributed values their standard deviation.
 NORMAL = 1.4826
 
 
-def _in_blocks(readings: DataFrame, reach: int) -> DataFrame:
-    """Add ``at``, a reading's number in its series, and ``block``.
+def _middle(near: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Median of the ``n`` values in each row, which are followed by NaN once sorted."""
+    near.sort(axis=1)
+    rows = np.arange(len(n))
+    return (near[rows, (n - 1) // 2] + near[rows, n // 2]) / 2
 
-    Readings within ``reach`` of a block's border are there once more for the
-    neighbouring block, with ``own`` false. Days are counted first, so a long
-    series is numbered without being sorted in one place.
-    """
-    days = readings.groupBy("dataset_id", "date").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("dataset_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.select(
-        "dataset_id", "date", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
-    )
-    in_day = F.row_number().over(Window.partitionBy("dataset_id", "date").orderBy("time"))
-    numbered = readings.withColumn("in_day", in_day).join(offsets, ["dataset_id", "date"])
-    at = F.col("before") + F.col("in_day") - 1
-    numbered = numbered.select("dataset_id", "time", "value", at.alias("at"))
-    first, last = F.floor((F.col("at") - reach) / BLOCK), F.floor((F.col("at") + reach) / BLOCK)
-    return numbered.withColumn("block", F.explode(F.sequence(first, last))).withColumn(
-        "own", F.col("block") == F.floor(F.col("at") / BLOCK)
-    )
 
+def _judge(rows: pa.Table, first: int, last: int, reach: int, limit: float) -> pa.Table:
+    """Spikes among rows ``first`` to ``last`` (exclusive) of a table ordered by series and time."""
+    ids, values = rows["dataset_id"].to_numpy(), rows["value"].to_numpy()
+    series = np.concatenate(([0], np.cumsum(ids[1:] != ids[:-1])))
+    width = 2 * reach + 1
+    same = sliding_window_view(np.pad(series, reach, constant_values=-1), width)[first:last] == series[first:last, None]
+    near = np.where(same, sliding_window_view(np.pad(values, reach), width)[first:last], np.nan)
+    n = same.sum(axis=1)
+    median = _middle(near, n)
+    spread = _middle(np.abs(near - median[:, None]), n)
+    spike = (spread > 0) & (np.abs(values[first:last] - median) > limit * spread)
+    found = rows.select(["dataset_id", "time", "value"]).slice(first, last - first).filter(pa.array(spike))
+    return found.append_column("median", pa.array(median[spike])).append_column("spread", pa.array(spread[spike]))
 
-def _median(values: Column) -> Column:
-    """Median of an array without nulls; of the middle two, their mean."""
-    ordered, n = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+def _judge_inside(batches: Iterable[pa.RecordBatch], reach: int, limit: float) -> Iterator[pa.RecordBatch]:
+    """Spikes of one partition ordered by series and time, and the rows at its borders.
+
+    The first and last ``reach`` rows have neighbours in other partitions. They
+    come out with ``open`` true and without a median, and as many rows next to
+    them, which are their neighbours here, with ``open`` false.
+    """
+    held = head = None
+    at = 0  # Place of the first held row in the partition.
+    for batch in batches:
+        new = pa.Table.from_batches([batch])
+        held = new if held is None else pa.concat_tables([held, new])
+        if held.num_rows > 2 * reach:
+            found = _judge(held, reach, held.num_rows - reach, reach, limit)
+            yield from found.append_column("open", pa.array(np.zeros(found.num_rows, bool))).to_batches()
+        if at == 0:
+            head = held.slice(0, 2 * reach)
+        passed = max(0, held.num_rows - 2 * reach)
+        held, at = held.slice(passed), at + passed
+    if held is None:
+        return
+    n = at + held.num_rows
+    tail = held.slice(max(0, head.num_rows - at))
+    place = np.concatenate((np.arange(head.num_rows), np.arange(n - tail.num_rows, n)))
+    border = pa.concat_tables([head, tail])
+    for name in ("median", "spread"):
+        border = border.append_column(name, pa.nulls(len(place), pa.float64()))
+    yield from border.append_column("open", pa.array((place < reach) | (place >= n - reach))).to_batches()
 
 
 def spikes(readings: DataFrame, reach: int = 12, deviations: float = 3.0) -> DataFrame:
@@ -52,21 +80,27 @@ def spikes(readings: DataFrame, reach: int = 12, deviations: float = 3.0) -> Dat
     left out. The neighbourhood is the reading itself and up to ``reach``
     readings on either side, however far apart. ``spread`` is the median
     distance from the neighbourhood's median. Where it is 0, nothing stands out.
+
+    All readings are ordered by series and time over many partitions, which are
+    judged on their own. The few readings at their borders are judged afterwards.
     """
-    known = readings.where("value IS NOT NULL").select("dataset_id", "time", "value", day_of("time").alias("date"))
-    near = Window.partitionBy("dataset_id", "block").orderBy("at").rowsBetween(-reach, reach)
-    around = (
-        _in_blocks(known, reach)
-        .withColumn("around", F.collect_list("value").over(near))
-        .where("own")
-        .withColumn("median", _median(F.col("around")))
-    )
-    distances = F.transform("around", lambda v: F.abs(v - F.col("median")))
-    return (
-        around.withColumn("spread", _median(distances))
-        .where((F.col("spread") > 0) & (F.abs(F.col("value") - F.col("median")) > deviations * NORMAL * F.col("spread")))
-        .select("dataset_id", "time", "value", "median", "spread")
+    limit = deviations * NORMAL
+    known = readings.select("dataset_id", "time", F.col("value").cast("double").alias("value")).dropna()
+    n = max(readings.sparkSession.sparkContext.defaultParallelism, -(-readings.count() // BLOCK))
+    ordered = known.repartitionByRange(n, "dataset_id", "time").sortWithinPartitions("dataset_id", "time")
+    result = StructType([*known.schema, StructField("median", DoubleType()), StructField("spread", DoubleType())])
+    judged = ordered.mapInArrow(
+        lambda batches: _judge_inside(batches, reach, limit), StructType([*result, StructField("open", BooleanType())])
     )
+    judged = write_once(judged, "judged_readings")
+
+    def judge_border(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("time")
+        found = _judge(rows, 0, rows.num_rows, reach, limit)
+        return found.filter(pc.is_in(found["time"], rows.filter(rows["open"])["time"].combine_chunks()))
+
+    border = judged.where("median IS NULL").groupBy("dataset_id").applyInArrow(judge_border, result)
+    return judged.where("median IS NOT NULL").select(*result.names).unionByName(border)
 
 
 def _likeness(known: DataFrame, days: int, min_days: int) -> DataFrame:

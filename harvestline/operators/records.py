@@ -168,7 +168,8 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     The winner has the latest ``loaded_at``; a tie goes to the larger value,
     with NULL lowest. NaN is stored as NULL. The rule is associative and
     idempotent, so batches can be merged in any order and any number of
-    times.
+    times. Few readings repeat, so the rows are brought together as they are
+    and ordered once, instead of before and after the shuffle.
     """
     v = nan_to_null("value")
     winner = F.max_by(
@@ -179,7 +180,7 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
             F.coalesce(v, F.lit(0.0)).alias("v"),
         ),
     )
-    return rows.groupBy("dataset_id", "time").agg(winner.alias("w")).select(
+    return rows.repartition("dataset_id", "time").groupBy("dataset_id", "time").agg(winner.alias("w")).select(
         "dataset_id", "time", F.col("w.value").alias("value"), F.col("w.loaded_at").alias("loaded_at")
     )
 

@@ -29,6 +29,34 @@ def test_neighbours_reach_across_blocks_and_days(spark, monkeypatch):
     assert want and {tuple(r) for r in found.collect()} == want
 
 
+def test_every_reading_is_judged_once_whatever_the_batches(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK", 400)
+    # Made-up readings: a long series with spikes, then short ones.
+    rows = [(1, START + timedelta(minutes=i), (i * i * 7 % 11) + (90.0 if i % 17 == 0 else 0.0)) for i in range(3000)]
+    rows += [(s, START + timedelta(minutes=i), 50.0 if i == s else i % 3.0) for s in range(2, 40) for i in range(s)]
+    readings = spark.createDataFrame(rows, "dataset_id long, time timestamp_ntz, value double")
+    want = set()
+    for s in range(1, 40):
+        own = [(t, v) for k, t, v in rows if k == s]
+        for i, (t, v) in enumerate(own):
+            near = [x for _, x in own[max(0, i - 12) : i + 13]]
+            spread = median(abs(x - median(near)) for x in near)
+            if spread > 0 and abs(v - median(near)) > 3 * 1.4826 * spread:
+                want.add((s, t, v, median(near), spread))
+    for size in ("7", "10000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            found = [tuple(r) for r in quality.spikes(readings).collect()]
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert want and sorted(found) == sorted(want)
+
+
+def test_neighbourhoods_are_not_collected_row_by_row(spark):
+    judged = quality.spikes(spark.createDataFrame([(1, START, 1.0)], "dataset_id long, time timestamp_ntz, value double"))
+    assert "Window" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cleaned_store_holds_all_other_readings(spark, tmp_path):
     root = data_dir("sf0.001")
     spiked = {(r.dataset_id, r.time) for r in quarantine_spikes(spark, root, str(tmp_path)).collect()}
