@@ -10,6 +10,8 @@ row is expanded per distinct column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,7 +164,7 @@ def orphan_records(records: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
+def latest_per_key(rows: DataFrame, place: Sequence[str] = ()) -> DataFrame:
     """One row per ``(dataset_id, time)``: the latest received value.
 
     The winner has the latest ``loaded_at``; a tie goes to the larger value,
@@ -170,6 +172,9 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     idempotent, so batches can be merged in any order and any number of
     times. Few readings repeat, so the rows are brought together as they are
     and ordered once, instead of before and after the shuffle.
+
+    ``place`` names columns that follow from series and time. They are kept, and
+    rows are brought together by them, as a table partitioned by them needs.
     """
     v = nan_to_null("value")
     winner = F.max_by(
@@ -180,8 +185,9 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
             F.coalesce(v, F.lit(0.0)).alias("v"),
         ),
     )
-    return rows.repartition("dataset_id", "time").groupBy("dataset_id", "time").agg(winner.alias("w")).select(
-        "dataset_id", "time", F.col("w.value").alias("value"), F.col("w.loaded_at").alias("loaded_at")
+    together = rows.repartition(*(place or ("dataset_id", "time")))
+    return together.groupBy(*place, "dataset_id", "time").agg(winner.alias("w")).select(
+        *place, "dataset_id", "time", F.col("w.value").alias("value"), F.col("w.loaded_at").alias("loaded_at")
     )
 
 

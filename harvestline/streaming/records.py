@@ -80,20 +80,18 @@ def upsert_into_store(
     """Merge one batch into the store: per series and time the latest value wins.
 
     Only the ``(date, bucket)`` partitions holding a key of the batch are
-    read and rewritten.
+    read and rewritten. New and stored rows are shuffled once, straight to the
+    partition that they are written to.
     """
+    if batch.isEmpty():
+        return
     place = {"date": day_of("time"), "bucket": _bucket(buckets)}
-    latest = rec_ops.latest_per_key(batch).persist()
-    try:
-        if latest.isEmpty():
-            return
-        merged = latest
-        current = pub.read_partitions(spark, table, latest.select(*[c.alias(n) for n, c in place.items()]).distinct())
-        if current is not None:
-            merged = rec_ops.latest_per_key(latest.unionByName(current.select(*RECORDS_SCHEMA.names)))
-        pub.replace_partitions(spark, merged.withColumns(place), table, list(place))
-    finally:
-        latest.unpersist()
+    rows = batch.select(*RECORDS_SCHEMA.names)
+    current = pub.read_partitions(spark, table, rows.select(*[c.alias(n) for n, c in place.items()]).distinct())
+    if current is not None:
+        rows = rows.unionByName(current.select(*RECORDS_SCHEMA.names))
+    merged = rec_ops.latest_per_key(rows.withColumns(place), list(place))
+    pub.replace_partitions(spark, merged, table, list(place))
 
 
 def start_upsert(

@@ -4,7 +4,10 @@ are split once, and no Python runs on the executors."""
 import re
 
 from harvestline import config
+from harvestline.functions.timeofday import day_of
+from harvestline.operators.records import latest_per_key
 from harvestline.plans import loggers, sensor, store, workbooks
+from harvestline.sources import tables
 from tests.compare import data_dir
 
 
@@ -52,3 +55,8 @@ def test_coverage_groups_in_more_tasks_when_the_store_grows(spark, monkeypatch):
     plan = _plan(store.dataset_coverage(spark, data_dir("sf0.01")))
     shuffles = re.findall(r"hashpartitioning\(dataset_id#\d+L?, date#\d+, (\d+)\)", plan)
     assert shuffles == ["65"]
+
+
+def test_merged_readings_are_shuffled_once_on_their_way_to_the_store(spark):
+    rows = tables.records(spark, data_dir("sf0.01")).withColumn("date", day_of("time"))
+    assert _plan(latest_per_key(rows, ["date"]).repartition("date")).count("Exchange") == 1
