@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harvestline.llm import phrases
+from harvestline.llm.storage import stored
 from tests.llm.corpus import frame, prose
 
 
@@ -70,3 +71,16 @@ def test_a_full_filter_changes_nothing(spark, monkeypatch):
 
 def test_no_texts_give_no_phrases(spark):
     assert phrases.collocations(frame(spark, [])).count() == 0
+
+
+def test_runs_of_phrases_are_stored_compactly(spark, monkeypatch):
+    written = []
+
+    def keep(*args):
+        written.append(stored(*args))
+        return written[-1]
+
+    monkeypatch.setattr(phrases, "stored", keep)
+    texts = spark.createDataFrame([("en", "a b c")], "lang string, text string")
+    phrases.count_phrases(texts, 1, 1)
+    assert written[0].inputFiles() and all(f.endswith(".zstd.parquet") for f in written[0].inputFiles())
