@@ -67,3 +67,8 @@ def test_packed_sequences_report(spark, tmp_path):
     found = queries.packed_sequences(spark, str(tmp_path)).collect()
     assert sum(r.length for r in found) == found[0].doc_tokens
     assert found[0].asDict().keys() == {"doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"}
+
+
+def test_tasks_of_a_worker_share_what_they_know_of_a_vocabulary():
+    path = vocabulary_path("word_bpe_49k.json")
+    assert tokenizers.word_encoder(path) is tokenizers.word_encoder(path)
